@@ -1,0 +1,26 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup is broadcast only when it is proven to hold at most this many rows.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap on a large table.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if its size is proven small; otherwise unchanged.
+
+    Without the hint the join is planned by size estimates and re-planned by
+    adaptive execution from the real shuffle sizes.
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df
