@@ -67,8 +67,10 @@ def run_order_line_quarantine(spark: SparkSession, root: str, out_dir: str) -> D
     )
     disposition = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     path = f"{out_dir}/order_lines"
-    write_table(classified.withColumn("disposition", disposition), path, partition_by=["disposition"])
-    return spark.read.parquet(f"{path}/disposition=quarantined").select(*classified.columns)
+    marked = classified.withColumn("disposition", disposition)
+    write_table(marked, path, partition_by=["disposition"])
+    stored = spark.read.schema(marked.schema).parquet(path)
+    return stored.where(F.col("disposition") == "quarantined").select(*classified.columns)
 
 
 def order_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
