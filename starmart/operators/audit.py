@@ -160,7 +160,7 @@ def untranslated_categories(products: DataFrame, category_names: DataFrame) -> D
 
 
 def multiset_mismatch(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: rows of either table not matched one-to-one by an identical row of the other.
+    """One row: row counts of both tables and rows of either not matched one-to-one in the other.
 
     Both sides are tagged, unioned and counted per distinct whole row in one
     shuffle; copies must match copies and NULLs compare equal, as in grouping.
@@ -171,4 +171,8 @@ def multiset_mismatch(left: DataFrame, right: DataFrame) -> DataFrame:
     )
     per_row = tagged.groupBy(*cols).agg(F.sum("__l").alias("__l"), F.sum("__r").alias("__r"))
     diff = F.abs(F.col("__l") - F.col("__r"))
-    return per_row.agg(F.coalesce(F.sum(diff), F.lit(0)).cast("bigint").alias("n_mismatched"))
+    return per_row.agg(
+        F.coalesce(F.sum("__l"), F.lit(0)).cast("bigint").alias("n_left"),
+        F.coalesce(F.sum("__r"), F.lit(0)).cast("bigint").alias("n_right"),
+        F.coalesce(F.sum(diff), F.lit(0)).cast("bigint").alias("n_mismatched"),
+    )

@@ -28,7 +28,9 @@ _COMMON = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
+    # Blanks are data: the writer would otherwise trim them by default.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
 }
@@ -40,7 +42,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     ``single_file`` funnels the rows through one task and suits only small reports.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(**_COMMON).option("lineSep", "\n").csv(path)
+    out.write.mode(mode).options(**_COMMON).option("emptyValue", '""').option("lineSep", "\n").csv(path)
     return path
 
 
