@@ -30,7 +30,7 @@ STREAMED = {"shop_orders": ORDER_COLS, "order_items": ITEM_COLS, "order_payments
 _MONEY = T.DecimalType(18, 2)
 
 
-def arrivals(spark: SparkSession, landing: Mapping[str, str], max_files_per_trigger: int = 1) -> DataFrame:
+def arrivals(spark: SparkSession, landing: Mapping[str, str], max_files_per_trigger: int = 64) -> DataFrame:
     """One stream of the three sources, each row tagged with its ``source`` name."""
     streams = []
     for name, cols in STREAMED.items():
@@ -85,7 +85,7 @@ def run_fact_stream(
     landing: Mapping[str, str],
     store_root: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 64,
     partials: Mapping[str, Callable[[DataFrame], DataFrame]] = PARTIALS,
 ) -> FactStore:
     """Process every file available now, merging micro-batches into the store; then stop.

@@ -14,7 +14,7 @@ from starmart.sources.parquet import current_run, publish, write_table
 from starmart.sources.schemas import RAW_SCHEMAS
 
 
-def run_status_counts(spark: SparkSession, orders_landing: str, out_root: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+def run_status_counts(spark: SparkSession, orders_landing: str, out_root: str, checkpoint: str, max_files_per_trigger: int = 64) -> None:
     """Process every orders file available now, then stop; rerun to resume."""
     counts = (
         spark.readStream.schema(RAW_SCHEMAS["shop_orders"])
