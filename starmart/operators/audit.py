@@ -138,13 +138,14 @@ def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column
 
 
 def orphan_reference_audit(catalog: Mapping[str, DataFrame], references=REFERENCES) -> DataFrame:
-    """Orphan counts per ``child.column->parent.column`` relation."""
+    """Orphan counts per ``child.column->parent.column`` relation whose tables are in ``catalog``."""
     return _union(
         [
             orphan_count(catalog[c], cc, catalog[p], pc).select(
                 F.lit(f"{c}.{cc}->{p}.{pc}").alias("relation"), "n_rows", "n_orphans"
             )
             for c, cc, p, pc in references
+            if c in catalog and p in catalog
         ]
     )
 
