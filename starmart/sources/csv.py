@@ -36,6 +36,10 @@ _COMMON = {
 }
 
 
+# Marker for empty unquoted fields on read; a NUL character never occurs in the text.
+_READ_NULL = "\u0000"
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> str:
     """Write ``df`` as a CSV folder at ``path``; ``overwrite`` replaces earlier files.
 
@@ -55,6 +59,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
     return (
         spark.read.schema(schema)
         .options(**_COMMON)
+        # The parser returns this value for an empty unquoted field, which then
+        # reads as NULL; a quoted empty field stays empty text.
+        .option("nullValue", _READ_NULL)
         .option("multiLine", "true" if multiline else "false")
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .csv(path)
