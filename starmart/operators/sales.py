@@ -43,12 +43,22 @@ def top_categories(lines: DataFrame, dim_product: DataFrame, n: int = TOP_N) ->
     ).limit(n)
 
 
-def monthly_trend(lines: DataFrame) -> DataFrame:
-    """Measures per calendar month of purchase, in time order, the NULL-time row first."""
+def monthly_trend(lines: DataFrame, dim_time: DataFrame | None = None) -> DataFrame:
+    """Measures per calendar month of purchase, in time order, the NULL-time row first.
+
+    By default year and month are derived from each line's own timestamp. With
+    ``dim_time`` they are looked up in the time dimension instead (a left join on
+    the exact timestamp); the dimension holds every non-NULL timestamp once, so
+    both give the same rows, and the default avoids a shuffle of the lines.
+    """
     ts = F.col("purchased_at")
+    if dim_time is not None:
+        dated = lines.join(dim_time.select("ts", "year", "month"), lines["purchased_at"] == dim_time["ts"], "left")
+        grouped = dated.groupBy("year", "month")
+    else:
+        grouped = lines.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"))
     return (
-        lines.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"))
-        .agg(*sales_measures())
+        grouped.agg(*sales_measures())
         .select("year", "month", *finish_measures())
         .orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
     )

@@ -144,3 +144,8 @@ def test_payment_reconciliation(cat):
     assert set(got) == {"o1", "o2", "o4", "o5"}
     assert (got["o1"].items_total, got["o1"].paid, got["o1"].gap) == (D("27.50"), D("27.50"), D("0.00"))
     assert got["o4"].items_total is None and got["o4"].paid is None
+
+
+def test_monthly_trend_through_the_time_dimension(cat, lines):
+    via_dim = sales.monthly_trend(lines, star.dim_time(cat["shop_orders"])).collect()
+    assert via_dim == sales.monthly_trend(lines).collect()
