@@ -108,9 +108,7 @@ class FactStore:
         self._write("orders", seq, orders.select(*ORDER_COLS))
         self._write("items", seq, items.select(*ITEM_COLS))
         self._write("payments", seq, payments.select(*PAYMENT_COLS))
-        o_schema = self.spark.read.parquet(self._path("orders", seq)).schema
-        i_schema = self.spark.read.parquet(self._path("items", seq)).schema
-        p_schema = self.spark.read.parquet(self._path("payments", seq)).schema
+        o_schema, i_schema, p_schema = _ORDER_SCHEMA, _ITEM_SCHEMA, _PAYMENT_SCHEMA
         new_orders = self._read("orders", [seq], o_schema)
         all_orders = self._read("orders", prior + [seq], o_schema)
         new_items = self._read("items", [seq], i_schema)
@@ -126,12 +124,37 @@ class FactStore:
         all_payments = self._read("payments", prior + [seq], p_schema)
         rollup = star.payment_rollup(all_payments.join(touched, "order_id", "left_semi"))
         self._write("rollups", seq, rollup)
+        self._commit(state, batch_id, seq, derived)
+        return True
+
+    def _commit(self, state: dict, batch_id, seq: int, derived) -> None:
+        """Write the derived outputs of batch ``seq`` from its stored lines, then commit it."""
         if derived:
-            stored_delta = self._read("lines", [seq], self.spark.read.parquet(self._path("lines", seq)).schema)
+            stored_delta = self._read("lines", [seq], _LINE_SCHEMA)
             for name, fn in derived.items():
                 self._write(f"derived/{name}", seq, fn(stored_delta))
         state["batches"].append([batch_id, seq])
         self.ledger.save(state)
+
+    def append(
+        self,
+        batch_id,
+        lines: DataFrame,
+        rollups: DataFrame,
+        derived: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+    ) -> bool:
+        """Commit already computed new delivered lines and payment rollups as one batch.
+
+        For producers that track order state themselves (a keyed streaming
+        operator); returns False when ``batch_id`` was already applied.
+        """
+        state = self.ledger.load()
+        if any(b == batch_id for b, _ in state["batches"]):
+            return False
+        seq = len(state["batches"])
+        self._write("lines", seq, lines.select(*LINE_COLS))
+        self._write("rollups", seq, rollups.select("order_id", "order_paid", "installments"))
+        self._commit(state, batch_id, seq, derived)
         return True
 
     # -- reading
@@ -142,7 +165,7 @@ class FactStore:
         seqs = self._seqs(state)
         if not seqs:
             return _empty(self.spark, _LINE_SCHEMA)
-        return self._read("lines", seqs, self.spark.read.parquet(self._path("lines", seqs[0])).schema)
+        return self._read("lines", seqs, _LINE_SCHEMA)
 
     def rollups(self) -> DataFrame:
         """The latest payment rollup of each order over committed batches."""
@@ -189,6 +212,15 @@ _LINE_SCHEMA = T.StructType(
         T.StructField("freight", _MONEY),
     ]
 )
+def _project(name: str, cols) -> T.StructType:
+    from starmart.sources.schemas import RAW_SCHEMAS
+
+    return T.StructType([RAW_SCHEMAS[name][c] for c in cols])
+
+
+_ORDER_SCHEMA = _project("shop_orders", ORDER_COLS)
+_ITEM_SCHEMA = _project("order_items", ITEM_COLS)
+_PAYMENT_SCHEMA = _project("order_payments", PAYMENT_COLS)
 _ROLLUP_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.StringType()),

@@ -6,9 +6,11 @@ for tests and command-line runs on one machine.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Keyed streaming state lives in RocksDB, off the JVM heap, so it can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -72,3 +76,31 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED = "starmart.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers, once per session.
+
+    Needed only by the operators that run Python functions inside tasks (the keyed
+    streaming state). The package is zipped in memory, written below the shared
+    checkpoint folder and added with ``addPyFile``, which every executor fetches.
+    """
+    if spark.conf.get(_SHIPPED, "false") == "true":
+        return
+    from starmart.sources.parquet import write_bytes
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    path = f"{new_work_dir(spark, 'pyfiles')}/starmart.zip"
+    write_bytes(spark, path, buf.getvalue())
+    spark.sparkContext.addPyFile(path)
+    spark.conf.set(_SHIPPED, "true")

@@ -40,21 +40,25 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the cluster file system, replacing it atomically.
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file through the cluster file system, replacing it atomically.
 
-    The text goes to a new temporary name first and is then renamed over ``path``.
+    The bytes go to a new temporary name first and are then renamed over ``path``.
     """
     fs, target = _fs(spark, path)
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
+    out.write(bytearray(data))
     out.close()
     if fs.exists(target):
         fs.delete(target, False)
     fs.rename(tmp, target)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, target = _fs(spark, path)
     if not fs.exists(target):

@@ -114,6 +114,47 @@ def run_fact_stream(
     return store
 
 
+def run_fact_state_stream(
+    spark: SparkSession,
+    landing: Mapping[str, str],
+    store_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 64,
+    partials: Mapping[str, Callable[[DataFrame], DataFrame]] = PARTIALS,
+) -> FactStore:
+    """Like :func:`run_fact_stream`, but with order state kept in Spark's state store.
+
+    Each micro-batch costs time in proportion to its own size: the keyed operator of
+    :mod:`starmart.streaming.order_state` completes lines and payment rollups, and the
+    batch only appends them (with the report partials) to the store under its id.
+    """
+    from starmart.session import ship_package
+    from starmart.streaming.order_state import order_events
+
+    ship_package(spark)
+    store = FactStore(spark, store_root)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            lines = batch.where(F.col("kind") == "line")
+            rollups = batch.where(F.col("kind") == "rollup")
+            store.append(batch_id, lines, rollups, partials)
+        finally:
+            batch.unpersist()
+
+    query = (
+        order_events(arrivals(spark, landing, max_files_per_trigger))
+        .writeStream.outputMode("append")
+        .foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return store
+
+
 def customer_profile(store: FactStore) -> DataFrame:
     parts = store.derived("by_customer", PARTIAL_SCHEMAS["by_customer"])
     return parts.groupBy("customer_id").agg(*merge_measures()).select("customer_id", *finish_measures())

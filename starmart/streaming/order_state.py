@@ -1,0 +1,147 @@
+"""Keyed order state for the streamed fact: each micro-batch costs time in its own size.
+
+Orders, lines and payments of one order are grouped by ``order_id`` and handed
+to :func:`advance` together with that order's state from Spark's state store: whether
+the order has arrived, whether it is delivered, its customer and purchase time,
+its running payment total and largest instalment count, and the lines that
+arrived before it. The function emits
+
+* ``line`` rows: delivered lines completed now (a line of a known delivered order,
+  or a waiting line whose delivered order just arrived), and
+* ``rollup`` rows: the order's payment total and largest instalment count whenever
+  a payment arrives.
+
+Lines of orders that turn out not to be delivered are dropped from the state when
+the order arrives. Nothing depends on lateness, so no watermark is used: state is
+one small row per order plus the lines still waiting for their order.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+from starmart.operators.star import DELIVERED
+
+MONEY = T.DecimalType(18, 2)
+
+OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("seller_id", T.StringType()),
+        T.StructField("purchased_at", T.TimestampNTZType()),
+        T.StructField("price", MONEY),
+        T.StructField("freight", MONEY),
+        T.StructField("order_paid", MONEY),
+        T.StructField("installments", T.IntegerType()),
+    ]
+)
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("has_order", T.BooleanType()),
+        T.StructField("delivered", T.BooleanType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("purchased_at", T.TimestampNTZType()),
+        T.StructField("has_payment", T.BooleanType()),
+        T.StructField("paid", T.StringType()),
+        T.StructField("installments", T.IntegerType()),
+        T.StructField("waiting", T.StringType()),
+    ]
+)
+
+def _none(v):
+    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+
+def _money_text(v) -> str | None:
+    v = _none(v)
+    return None if v is None else str(v)
+
+
+def _money(v) -> Decimal | None:
+    return None if v is None else Decimal(v)
+
+
+def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply one micro-batch of events of one order to its state; yield completed rows."""
+    (order_id,) = key
+    if state.exists:
+        has_order, delivered, customer_id, purchased_at, has_payment, paid, installments, waiting = state.get
+        waiting = json.loads(waiting) if waiting else []
+        total = Decimal(paid) if paid is not None else None
+    else:
+        has_order, delivered, customer_id, purchased_at = False, False, None, None
+        has_payment, total, installments, waiting = False, None, None, []
+    new_lines: list[tuple] = []
+    paid_now = False
+    for events in batches:
+        cols = {c: events[c].tolist() for c in events.columns}
+        for i, source in enumerate(cols["source"]):
+            if source == "order_items":
+                new_lines.append(
+                    (_none(cols["product_id"][i]), _none(cols["seller_id"][i]), _money_text(cols["price"][i]), _money_text(cols["freight_value"][i]))
+                )
+            elif source == "order_payments":
+                paid_now = True
+                v = _none(cols["payment_value"][i])
+                if v is not None:
+                    total = (total if total is not None else Decimal("0.00")) + Decimal(v)
+                n = _none(cols["payment_installments"][i])
+                if n is not None:
+                    installments = int(n) if installments is None else max(installments, int(n))
+            elif source == "shop_orders" and not has_order:
+                has_order = True
+                delivered = _none(cols["order_status"][i]) == DELIVERED
+                customer_id = _none(cols["customer_id"][i])
+                ts = _none(cols["order_purchase_timestamp"][i])
+                purchased_at = None if ts is None else pd.Timestamp(ts).to_pydatetime()
+    completed: list[tuple] = []
+    if has_order:
+        if delivered:
+            completed = [tuple(w) for w in waiting] + new_lines
+        waiting = []
+    else:
+        waiting += [list(ln) for ln in new_lines]
+    if paid_now:
+        has_payment = True
+        if total is None:
+            total = Decimal("0.00")
+    state.update(
+        (has_order, delivered, customer_id, purchased_at, has_payment, None if total is None else str(total), installments, json.dumps(waiting) if waiting else None)
+    )
+    n_out = len(completed) + (1 if paid_now else 0)
+    if not n_out:
+        return
+    rollup = [(None, None, None, None)] if paid_now else []
+    rows = completed + rollup
+    yield pd.DataFrame(
+        {
+            "kind": ["line"] * len(completed) + ["rollup"] * len(rollup),
+            "order_id": [order_id] * n_out,
+            "customer_id": [customer_id] * len(completed) + [None] * len(rollup),
+            "product_id": [r[0] for r in rows],
+            "seller_id": [r[1] for r in rows],
+            "purchased_at": pd.Series([purchased_at] * len(completed) + [None] * len(rollup), dtype="datetime64[us]"),
+            "price": [_money(r[2]) for r in rows],
+            "freight": [_money(r[3]) for r in rows],
+            "order_paid": [None] * len(completed) + ([total] if paid_now else []),
+            "installments": pd.array([None] * len(completed) + ([installments] if paid_now else []), dtype="Int32"),
+        }
+    )
+
+
+def order_events(arrivals: DataFrame) -> DataFrame:
+    """Completed delivered lines and payment rollups, from a stream of tagged arrivals."""
+    return arrivals.groupBy("order_id").applyInPandasWithState(
+        advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
+    )

@@ -71,14 +71,20 @@ def _land(spark, cat, landing, part, order_ids):
         df.coalesce(1).write.mode("append").parquet(f"{landing}/{name}/{part}")
 
 
-def test_stream_with_stop_and_resume(spark, cat, tmp_dir):
+@pytest.mark.parametrize("runner", ["run_fact_stream", "run_fact_state_stream"])
+def test_stream_with_stop_and_resume(spark, cat, tmp_dir, runner):
+    run = getattr(fact_stream, runner)
     landing = f"{tmp_dir}/landing"
     paths = {n: f"{landing}/{n}/*/*.parquet" for n in fact_stream.STREAMED}
-    _land(spark, cat, landing, "p0", ["o1", "o2", "o3"])
-    fact_stream.run_fact_stream(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", max_files_per_trigger=1)
-    _land(spark, cat, landing, "p1", ["o4", "o5", "o6", "o7", "o9"])
-    store = fact_stream.run_fact_stream(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", max_files_per_trigger=1)
-    fact = star.fact_sales(cat["order_items"], cat["shop_orders"], cat["order_payments"])
+    _land(spark, cat, landing, "p0", ["o1", "o2", "o3", "o9"])
+    run(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", max_files_per_trigger=1)
+    _land(spark, cat, landing, "p1", ["o4", "o5", "o6", "o7"])
+    # A repeat of o1's payments arrives after the order and its lines were processed.
+    cat["order_payments"].where("order_id = 'o1'").coalesce(1).write.parquet(f"{landing}/order_payments/p2")
+    run(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", max_files_per_trigger=1)
+    store = run(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", max_files_per_trigger=1)
+    payments = cat["order_payments"].unionByName(cat["order_payments"].where("order_id = 'o1'"))
+    fact = star.fact_sales(cat["order_items"], cat["shop_orders"], payments)
     lines = star.delivered_lines(cat["order_items"], cat["shop_orders"])
     assert as_set(store.read()) == as_set(fact)
     assert as_set(fact_stream.customer_profile(store)) == as_set(sales.customer_profile(lines))
