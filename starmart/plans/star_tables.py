@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starmart.operators import star
 from starmart.plans.base import fact, source
 from starmart.session import new_work_dir
-from starmart.sources.parquet import write_table
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -38,15 +37,16 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
 def write_fact_partitioned(fact_df: DataFrame, path: str) -> DataFrame:
     """Store the fact partitioned by purchase year and month; returns rows per partition.
 
-    Each partition's rows are clustered into it by one shuffle on the partition
-    columns, so every task writes few files. ``overwrite`` replaces every partition
-    of an earlier run (static overwrite mode). Lines without a purchase time go to
-    the default NULL partition.
+    Rows are range-partitioned on (year, month, order_id) before the write: a
+    large month is split over several tasks while small months share one, so no
+    task receives a whole month and each partition gets few files.
+    ``overwrite`` replaces every partition of an earlier run (static overwrite
+    mode). Lines without a purchase time go to the default NULL partition.
     """
     ts = F.col("purchased_at")
     keyed = fact_df.withColumn("year", F.year(ts)).withColumn("month", F.month(ts))
     (
-        keyed.repartition("year", "month")
+        keyed.repartitionByRange("year", "month", "order_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("year", "month")

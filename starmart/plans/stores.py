@@ -6,9 +6,11 @@ re-applying a committed batch is a no-op, and a batch that stopped part-way is
 invisible until it is re-applied, which overwrites its own folders.
 
 :class:`FactStore` is merge-on-read. Each batch appends, in folders of its own,
-the received rows, the delivered lines the batch makes complete, and fresh payment
-rollups of the orders its payments touch. The fact is those lines joined with the
-latest rollup of each order. A merge writes only what the batch changes.
+the received rows, the delivered lines the batch makes complete, fresh payment
+rollups of the orders its payments touch, and the lines still waiting for their
+order. The fact is the completed lines joined with the latest rollup of each
+order. A merge joins the new lines with the received orders and only the waiting
+lines with the new orders; it writes only what the batch changes.
 
 :class:`CustomerDimensionStore` is copy-on-write: each batch writes a new version of
 the dimension, since the survivor rule is a per-id minimum that folds the stored
@@ -112,13 +114,18 @@ class FactStore:
         new_orders = self._read("orders", [seq], o_schema)
         all_orders = self._read("orders", prior + [seq], o_schema)
         new_items = self._read("items", [seq], i_schema)
-        old_items = self._read("items", prior, i_schema)
-        # Lines completed by this batch: new lines of any known order, and earlier
-        # lines of the orders that arrived now. Orders are unique, so no line can
-        # be produced twice.
+        # Orders are unique, so a line joins at most one order: earlier lines that
+        # already found theirs can never join a new one. Only the lines still
+        # waiting for their order are kept and joined with the new orders.
+        waiting = self._read("waiting", prior[-1:], i_schema)
         delta = star.delivered_lines(new_items, all_orders, self.status).unionByName(
-            star.delivered_lines(old_items, new_orders, self.status)
+            star.delivered_lines(waiting, new_orders, self.status)
         ).select(*LINE_COLS)
+        known = all_orders.select("order_id").distinct()
+        still_waiting = new_items.join(known, "order_id", "left_anti").unionByName(
+            waiting.join(new_orders.select("order_id").distinct(), "order_id", "left_anti")
+        )
+        self._write("waiting", seq, still_waiting)
         self._write("lines", seq, delta)
         touched = self._read("payments", [seq], p_schema).select("order_id").distinct()
         all_payments = self._read("payments", prior + [seq], p_schema)
