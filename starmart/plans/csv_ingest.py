@@ -1,4 +1,4 @@
-"""Ingestion of the raw sources from headered CSV text, checked against a reference copy."""
+"""Ingestion of the raw sources from headered CSV text, checked against the sources they were written from."""
 
 from __future__ import annotations
 
@@ -12,18 +12,18 @@ from starmart.operators.audit import multiset_mismatch
 from starmart.sources.csv import read_raw_csv
 
 
-def csv_roundtrip_audit(spark: SparkSession, reference: Mapping[str, DataFrame], csv_root: str) -> DataFrame:
+def csv_roundtrip_audit(spark: SparkSession, expected: Mapping[str, DataFrame], csv_root: str) -> DataFrame:
     """Read each source from ``{csv_root}/{name}.csv`` with declared types and compare.
 
     One row per source: ``n_rows`` read and ``n_mismatched``, the rows of either side
     not matched one-to-one by an identical row of the other. A faithful reading
     keeps leading zeros, exact money, seconds and multi-line text, and gives 0.
     """
-    back = read_raw_csv(spark, csv_root, names=list(reference))
+    back = read_raw_csv(spark, csv_root, names=list(expected))
     frames = [
-        multiset_mismatch(reference[name], back[name]).select(
+        multiset_mismatch(expected[name], back[name]).select(
             F.lit(name).alias("table_name"), F.col("n_right").alias("n_rows"), "n_mismatched"
         )
-        for name in reference
+        for name in expected
     ]
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""DuckDB statements of what each query returns.
 
 Each ``NAME.sql`` file computes the rows of the query of that name over the raw
 sources registered as views under their own names. Tests run these statements

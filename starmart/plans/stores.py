@@ -1,9 +1,10 @@
 """Stored star tables that absorb batches of newly arrived rows.
 
-Both stores keep a ledger of applied batches in one small JSON file, replaced
-atomically after a batch's data is fully written. A batch is applied at most once:
-re-applying a committed batch is a no-op, and a batch that stopped part-way is
-invisible until it is re-applied, which overwrites its own folders.
+Both stores keep a ledger of applied batches in small numbered JSON files; a new
+ledger version is added atomically after a batch's data is fully written. A batch
+is applied at most once: re-applying a committed batch is a no-op, and a batch
+that stopped part-way is invisible, because every attempt writes into a folder of
+its own and the ledger names the attempt that committed.
 
 :class:`FactStore` is merge-on-read. Each batch appends, in folders of its own,
 the received rows, the delivered lines the batch makes complete, fresh payment
@@ -28,23 +29,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators import star
-from starmart.sources.parquet import read_text, write_table, write_text
+from starmart.sources.parquet import read_latest, write_next, write_table
 
-LEDGER = "_LEDGER.json"
+LEDGER = "_LEDGER"
 
 
 class _Ledger:
-    """Applied batch ids in application order, plus store-specific state."""
+    """Applied batches in application order, plus store-specific state."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.path = spark, f"{root.rstrip('/')}/{LEDGER}"
+        self.spark, self.root = spark, root.rstrip("/")
 
     def load(self) -> dict:
-        text = read_text(self.spark, self.path)
+        text = read_latest(self.spark, self.root, LEDGER)
         return json.loads(text) if text else {"batches": []}
 
     def save(self, state: dict) -> None:
-        write_text(self.spark, self.path, json.dumps(state))
+        write_next(self.spark, self.root, LEDGER, json.dumps(state))
 
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -67,24 +68,34 @@ class FactStore:
 
     # -- storage of per-batch folders
 
-    def _path(self, part: str, seq: int) -> str:
-        return f"{self.root}/{part}/seq={seq}"
+    # A batch is stored as seq=<position>/attempt=<id>; the ledger names the
+    # committed (seq, attempt) pairs, and only those are ever read.
 
-    def _write(self, part: str, seq: int, df: DataFrame) -> None:
-        write_table(df, self._path(part, seq), mode="overwrite")
+    def _path(self, part: str, slot: tuple[int, str]) -> str:
+        return f"{self.root}/{part}/seq={slot[0]}/attempt={slot[1]}"
 
-    def _read(self, part: str, seqs: list[int], schema: T.StructType) -> DataFrame:
-        if not seqs:
+    def _write(self, part: str, slot: tuple[int, str], df: DataFrame) -> None:
+        write_table(df, self._path(part, slot), mode="errorifexists")
+
+    def _read(self, part: str, slots: list, schema: T.StructType) -> DataFrame:
+        if not slots:
             return _empty(self.spark, schema)
-        full = T.StructType(schema.fields + [T.StructField("seq", T.IntegerType())])
+        full = T.StructType(
+            schema.fields + [T.StructField("seq", T.IntegerType()), T.StructField("attempt", T.StringType())]
+        )
         stored = self.spark.read.schema(full).parquet(f"{self.root}/{part}")
-        return stored.where(F.col("seq").isin(seqs)).select(*schema.fieldNames())
+        keys = [f"{seq}:{attempt}" for seq, attempt in slots]
+        slot = F.concat_ws(":", F.col("seq").cast("string"), F.col("attempt"))
+        return stored.where(slot.isin(keys)).select(*schema.fieldNames())
 
     def applied(self) -> list:
-        return [b for b, _ in self.ledger.load()["batches"]]
+        return [b for b, _, _ in self.ledger.load()["batches"]]
+
+    def _seqs(self, state: dict) -> list:
+        return [(seq, attempt) for _, seq, attempt in state["batches"]]
 
-    def _seqs(self, state: dict) -> list[int]:
-        return [s for _, s in state["batches"]]
+    def _new_slot(self, state: dict) -> tuple[int, str]:
+        return (len(state["batches"]), uuid.uuid4().hex)
 
     # -- merging
 
@@ -103,9 +114,9 @@ class FactStore:
         aggregates of a report) and committed together with it.
         """
         state = self.ledger.load()
-        if any(b == batch_id for b, _ in state["batches"]):
+        if any(b == batch_id for b, _, _ in state["batches"]):
             return False
-        seq = len(state["batches"])
+        seq = self._new_slot(state)
         prior = self._seqs(state)
         self._write("orders", seq, orders.select(*ORDER_COLS))
         self._write("items", seq, items.select(*ITEM_COLS))
@@ -134,13 +145,13 @@ class FactStore:
         self._commit(state, batch_id, seq, derived)
         return True
 
-    def _commit(self, state: dict, batch_id, seq: int, derived) -> None:
+    def _commit(self, state: dict, batch_id, seq: tuple[int, str], derived) -> None:
         """Write the derived outputs of batch ``seq`` from its stored lines, then commit it."""
         if derived:
             stored_delta = self._read("lines", [seq], _LINE_SCHEMA)
             for name, fn in derived.items():
                 self._write(f"derived/{name}", seq, fn(stored_delta))
-        state["batches"].append([batch_id, seq])
+        state["batches"].append([batch_id, seq[0], seq[1]])
         self.ledger.save(state)
 
     def append(
@@ -156,9 +167,9 @@ class FactStore:
         operator); returns False when ``batch_id`` was already applied.
         """
         state = self.ledger.load()
-        if any(b == batch_id for b, _ in state["batches"]):
+        if any(b == batch_id for b, _, _ in state["batches"]):
             return False
-        seq = len(state["batches"])
+        seq = self._new_slot(state)
         self._write("lines", seq, lines.select(*LINE_COLS))
         self._write("rollups", seq, rollups.select("order_id", "order_paid", "installments"))
         self._commit(state, batch_id, seq, derived)
@@ -180,8 +191,12 @@ class FactStore:
         seqs = self._seqs(state)
         if not seqs:
             return _empty(self.spark, _ROLLUP_SCHEMA)
-        full = T.StructType(_ROLLUP_SCHEMA.fields + [T.StructField("seq", T.IntegerType())])
-        stored = self.spark.read.schema(full).parquet(f"{self.root}/rollups").where(F.col("seq").isin(seqs))
+        full = T.StructType(
+            _ROLLUP_SCHEMA.fields + [T.StructField("seq", T.IntegerType()), T.StructField("attempt", T.StringType())]
+        )
+        keys = [f"{seq}:{attempt}" for seq, attempt in seqs]
+        slot = F.concat_ws(":", F.col("seq").cast("string"), F.col("attempt"))
+        stored = self.spark.read.schema(full).parquet(f"{self.root}/rollups").where(slot.isin(keys))
         latest = stored.groupBy("order_id").agg(F.max_by(F.struct("order_paid", "installments"), "seq").alias("r"))
         return latest.select("order_id", "r.order_paid", "r.installments")
 

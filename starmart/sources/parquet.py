@@ -1,7 +1,7 @@
 """Parquet sinks and scans for star tables and reports.
 
-Outputs are written into a folder of their own per run and published by writing a
-small ``_CURRENT`` pointer once every table of the run is complete. Readers
+Outputs are written into a folder of their own per run and published by adding a
+new numbered ``_CURRENT`` pointer file once every table of the run is complete. Readers
 resolve the pointer, so they never see a table mixing rows of two runs, and a run
 that stopped part-way is simply never published.
 """
@@ -40,23 +40,23 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
-    """Write a small file through the cluster file system, replacing it atomically.
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> bool:
+    """Write a small file under a new name through the cluster file system.
 
-    The bytes go to a new temporary name first and are then renamed over ``path``.
+    The bytes go to a temporary name first and are renamed to ``path`` only if no
+    file has that name yet, so a reader never sees a partly written file and an
+    existing file is never replaced. Returns False when ``path`` already exists.
     """
     fs, target = _fs(spark, path)
+    if fs.exists(target):
+        return False
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(data))
     out.close()
     if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    write_bytes(spark, path, text.encode("utf-8"))
+        return False
+    return bool(fs.rename(tmp, target))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -71,6 +71,38 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+def _versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    fs, folder = _fs(spark, root)
+    if not fs.exists(folder):
+        return []
+    found = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        head, _, tail = name.rpartition(".")
+        if head == prefix and tail.isdigit():
+            found.append(int(tail))
+    return sorted(found)
+
+
+def read_latest(spark: SparkSession, root: str, prefix: str) -> str | None:
+    """Text of the highest-numbered ``{root}/{prefix}.NNNNNNNNNN`` file, or None."""
+    versions = _versions(spark, root, prefix)
+    return read_text(spark, f"{root.rstrip('/')}/{prefix}.{versions[-1]:010d}") if versions else None
+
+
+def write_next(spark: SparkSession, root: str, prefix: str, text: str) -> int:
+    """Write ``text`` as the next numbered version of ``prefix``; returns its number.
+
+    Versions are only ever added, never replaced, so switching to a new version is
+    a single atomic rename on any file system.
+    """
+    while True:
+        versions = _versions(spark, root, prefix)
+        n = versions[-1] + 1 if versions else 1
+        if write_bytes(spark, f"{root.rstrip('/')}/{prefix}.{n:010d}", text.encode("utf-8")):
+            return n
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, target = _fs(spark, path)
     return bool(fs.exists(target))
@@ -83,10 +115,10 @@ def new_run(root: str) -> str:
 
 def publish(spark: SparkSession, root: str, run_dir: str) -> None:
     """Make ``run_dir`` the current outputs of ``root``."""
-    write_text(spark, f"{root.rstrip('/')}/{POINTER}", run_dir)
+    write_next(spark, root, POINTER, run_dir)
 
 
 def current_run(spark: SparkSession, root: str) -> str | None:
     """The published run folder of ``root``, or None before the first publish."""
-    text = read_text(spark, f"{root.rstrip('/')}/{POINTER}")
+    text = read_latest(spark, root, POINTER)
     return text.strip() if text else None

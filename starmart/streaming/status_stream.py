@@ -2,11 +2,13 @@
 
 A native streaming aggregation in complete mode: Spark's state store holds one
 count per status, and every micro-batch publishes the whole (small) histogram as
-a new table version, switched in by an atomic pointer.
+a new table version (a new folder per attempt), switched in by an atomic pointer.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def run_status_counts(spark: SparkSession, orders_landing: str, out_root: str, c
     )
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        version = f"{out_root}/versions/{batch_id:010d}"
+        version = f"{out_root}/versions/{batch_id:010d}-{uuid.uuid4().hex}"
         write_table(batch, version)
         publish(spark, out_root, version)
 

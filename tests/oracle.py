@@ -1,4 +1,4 @@
-"""Compare a Spark query with its reference SQL run in DuckDB over the same Parquet files."""
+"""Compare a Spark query with the DuckDB statement of its result, run over the same Parquet files."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def rows_of_spark(df, places: int) -> tuple[list[str], Counter]:
 
 
 def diff(spark, query, name: str, root: str, places: int = 9) -> str | None:
-    """None when the Spark query and the reference SQL give the same multiset of rows."""
+    """None when the Spark query and the DuckDB statement give the same multiset of rows."""
     s_cols, s_rows = rows_of_spark(query(spark, root), places)
     d_cols, d_rows = rows_of_duck(duck(root), load_sql(name), places)
     if s_cols != d_cols:

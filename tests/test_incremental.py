@@ -46,7 +46,7 @@ def test_fact_store_partial_batch_is_invisible_until_reapplied(spark, cat, tmp_d
     store = FactStore(spark, tmp_dir)
     store.merge("b0", cat["shop_orders"], cat["order_items"].limit(0), cat["order_payments"])
     assert store.read().count() == 0
-    store._write("items", 1, cat["order_items"].select("order_id", "product_id", "seller_id", "price", "freight_value"))
+    store._write("items", (1, "abandoned"), cat["order_items"].select("order_id", "product_id", "seller_id", "price", "freight_value"))
     assert store.read().count() == 0
     store.merge("b1", cat["shop_orders"].limit(0), cat["order_items"], cat["order_payments"].limit(0))
     expected = as_set(star.fact_sales(cat["order_items"], cat["shop_orders"], cat["order_payments"]))

@@ -10,7 +10,7 @@ from starmart.operators import segments
 
 
 def profiles(spark, groups, per_group=40, seed=7):
-    """Profiles scattered tightly around the given (n_lines, revenue, avg_price) centres."""
+    """Made-up profiles scattered tightly around the given (n_lines, revenue, avg_price) centres."""
     rnd = random.Random(seed)
     rows = []
     for g, (n, rev, avg) in enumerate(groups):
