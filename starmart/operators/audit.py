@@ -74,34 +74,29 @@ def raw_null_profile(catalog: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def _one_row(*frames: DataFrame) -> DataFrame:
-    """Combine one-row aggregates with disjoint columns into one row, without a join."""
-    all_cols: list[str] = []
-    for f in frames:
-        all_cols += [c for c in f.columns if c not in all_cols]
-    padded = [f.select(*[F.col(c) if c in f.columns else F.lit(None).alias(c) for c in all_cols]) for f in frames]
-    return _union(padded).agg(*[F.max(c).alias(c) for c in all_cols])
-
-
 def key_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows, distinct keys, repeated keys and exact copy rows of one table.
 
-    Keys compare exactly and NULL is one value (grouping, not ``count(DISTINCT)``).
-    Both groupings combine rows map-side, so a hot key never lands whole in one task.
+    One chain of two aggregations: rows are first counted per distinct whole row,
+    then those counts are summed per key. Keys compare exactly and NULL is one value
+    (grouping, not ``count(DISTINCT)``). Both aggregations combine rows map-side, so
+    a hot key never lands whole in one task.
     """
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
-    key_stats = per_key.agg(
-        F.sum("c").alias("n_rows"),
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__c"))
+    per_key = per_row.groupBy(*keys).agg(F.sum("__c").alias("__c"), F.count(F.lit(1)).alias("__rows"))
+    stats = per_key.agg(
+        F.sum("__c").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_keys"),
-        F.count_if(F.col("c") > 1).alias("n_repeated_keys"),
+        F.count_if(F.col("__c") > 1).alias("n_repeated_keys"),
+        F.sum("__rows").alias("n_distinct_rows"),
     )
-    row_stats = df.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-    stats = _one_row(key_stats, row_stats)
     return stats.select(
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.col("n_distinct_keys").cast("bigint").alias("n_distinct_keys"),
         F.col("n_repeated_keys").cast("bigint").alias("n_repeated_keys"),
-        (F.coalesce(F.col("n_rows"), F.lit(0)) - F.col("n_distinct_rows")).cast("bigint").alias("n_copy_rows"),
+        (F.coalesce(F.col("n_rows"), F.lit(0)) - F.coalesce(F.col("n_distinct_rows"), F.lit(0)))
+        .cast("bigint")
+        .alias("n_copy_rows"),
     )
 
 

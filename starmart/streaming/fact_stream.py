@@ -43,41 +43,52 @@ def arrivals(spark: SparkSession, landing: Mapping[str, str], max_files_per_trig
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
 
-def _by_customer(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("customer_id").agg(*sales_measures())
+# Grains of the report partials kept with every batch, and their key columns.
+PARTIAL_GRAINS: dict[str, tuple[str, ...]] = {
+    "by_customer": ("customer_id",),
+    "by_month": ("year", "month"),
+    "by_product": ("product_id",),
+    "by_order": ("order_id",),
+}
+_KEY_FIELDS = [
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("order_id", T.StringType()),
+]
+PARTIAL_SCHEMA = T.StructType(
+    [T.StructField("grain", T.StringType())]
+    + _KEY_FIELDS
+    + [
+        T.StructField("n_lines", T.LongType()),
+        T.StructField("revenue", T.DecimalType(28, 2)),
+        T.StructField("n_priced", T.LongType()),
+    ]
+)
 
 
-def _by_month(lines: DataFrame) -> DataFrame:
-    ts = F.col("purchased_at")
-    return lines.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month")).agg(*sales_measures())
+def report_partials(lines: DataFrame) -> DataFrame:
+    """Additive measures of a batch's new lines at every report grain, in one table.
 
-
-def _by_product(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("product_id").agg(*sales_measures())
+    Written in one job per batch; each report reads its own grain and sums.
+    """
+    ts = F.col("purchased_at")
+    dated = lines.select("customer_id", "product_id", "order_id", "price", F.year(ts).alias("year"), F.month(ts).alias("month"))
+    parts = []
+    for grain, keys in PARTIAL_GRAINS.items():
+        agg = dated.groupBy(*keys).agg(*sales_measures())
+        cols = [F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType).alias(f.name) for f in _KEY_FIELDS]
+        parts.append(agg.select(F.lit(grain).alias("grain"), *cols, "n_lines", "revenue", "n_priced"))
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _by_order(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("order_id").agg(*sales_measures())
+PARTIALS: dict[str, Callable[[DataFrame], DataFrame]] = {"report_partials": report_partials}
 
 
-# Partial aggregates kept with every batch: name → function of the batch's new lines.
-PARTIALS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "by_customer": _by_customer,
-    "by_month": _by_month,
-    "by_product": _by_product,
-    "by_order": _by_order,
-}
-_MEASURE_FIELDS = [
-    T.StructField("n_lines", T.LongType()),
-    T.StructField("revenue", T.DecimalType(28, 2)),
-    T.StructField("n_priced", T.LongType()),
-]
-PARTIAL_SCHEMAS = {
-    "by_customer": T.StructType([T.StructField("customer_id", T.StringType())] + _MEASURE_FIELDS),
-    "by_month": T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())] + _MEASURE_FIELDS),
-    "by_product": T.StructType([T.StructField("product_id", T.StringType())] + _MEASURE_FIELDS),
-    "by_order": T.StructType([T.StructField("order_id", T.StringType())] + _MEASURE_FIELDS),
-}
+def _partials(store: FactStore, grain: str) -> DataFrame:
+    rows = store.derived("report_partials", PARTIAL_SCHEMA).where(F.col("grain") == grain)
+    return rows.select(*PARTIAL_GRAINS[grain], "n_lines", "revenue", "n_priced")
 
 
 def run_fact_stream(
@@ -156,12 +167,12 @@ def run_fact_state_stream(
 
 
 def customer_profile(store: FactStore) -> DataFrame:
-    parts = store.derived("by_customer", PARTIAL_SCHEMAS["by_customer"])
+    parts = _partials(store, "by_customer")
     return parts.groupBy("customer_id").agg(*merge_measures()).select("customer_id", *finish_measures())
 
 
 def monthly_trend(store: FactStore) -> DataFrame:
-    parts = store.derived("by_month", PARTIAL_SCHEMAS["by_month"])
+    parts = _partials(store, "by_month")
     return (
         parts.groupBy("year", "month")
         .agg(*merge_measures())
@@ -171,7 +182,7 @@ def monthly_trend(store: FactStore) -> DataFrame:
 
 
 def top_categories(store: FactStore, dim_product: DataFrame, n: int = sales.TOP_N) -> DataFrame:
-    parts = store.derived("by_product", PARTIAL_SCHEMAS["by_product"])
+    parts = _partials(store, "by_product")
     per_product = parts.groupBy("product_id").agg(*merge_measures())
     per_category = per_product.join(dim_product.select("product_id", "category"), "product_id", "left")
     return (
@@ -185,7 +196,7 @@ def top_categories(store: FactStore, dim_product: DataFrame, n: int = sales.TOP_
 
 def sales_kpis(store: FactStore) -> DataFrame:
     """Headline figures; an order whose lines arrive in several batches counts once."""
-    parts = store.derived("by_order", PARTIAL_SCHEMAS["by_order"])
+    parts = _partials(store, "by_order")
     per_order = parts.groupBy("order_id").agg(*merge_measures())
     return sales_kpis_from_orders(per_order)
 
