@@ -26,6 +26,9 @@ PREMIUM, RECURRING, OCCASIONAL = "Premium", "Recurrente", "Ocasional"
 
 Centres = dict[int, tuple[float, ...]]
 
+# Points per partition of the deterministic layout used before MLlib's seeded k-means.
+POINTS_PER_PARTITION = 1_000_000
+
 
 class SegmentationError(ValueError):
     """Input that segmentation cannot use, such as a NULL feature."""
@@ -170,16 +173,16 @@ def kmeans_mllib(
     """MLlib k-means (k-means|| start, seed), refined to an exact Lloyd fixed point.
 
     MLlib's seeded start samples per partition, so the points are first laid out
-    deterministically (range-partitioned and sorted on ``key``); the same data then
-    gives the same centres on any cluster. MLlib stops when centres move less than
+    deterministically: range-partitioned and sorted on ``key`` into a number of
+    partitions that depends only on the number of points. The same data then gives
+    the same centres on any cluster and with any session settings. MLlib stops when centres move less than
     its tolerance; the refinement continues Lloyd steps until the centres equal the
     means of their members, so every point is assigned to its nearest centre.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    spark = points.sparkSession
-    n_parts = layout_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = layout_partitions or max(1, -(-points.count() // POINTS_PER_PARTITION))
     laid_out = _stable(points.repartitionByRange(n_parts, key).sortWithinPartitions(key))
     vectors = VectorAssembler(inputCols=list(cols), outputCol="__features").transform(laid_out)
     model = KMeans(k=k, seed=seed, featuresCol="__features", predictionCol="__pred").fit(vectors)
