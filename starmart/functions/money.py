@@ -36,16 +36,6 @@ def half_up_div(total: Column, n: Column) -> Column:
     return F.when(n > 0, (q.cast("decimal(20,0)") / 100).cast(MONEY))
 
 
-def half_up_div_money(total: Column, n: Column) -> Column:
-    """Alias kept for readability where the dividend is a money sum."""
-    return half_up_div(total, n)
-
-
-def sum_money(col: Column) -> Column:
-    """Exact sum of a money column, NULL when every input is NULL."""
-    return F.sum(col)
-
-
 def sales_measures(price: Column | str = "price") -> list[Column]:
     """The three line measures every sales report shares.
 
