@@ -10,6 +10,7 @@ recomputes nothing older than the checkpoint.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,16 +45,46 @@ def feature_vectors(profile: DataFrame, key: str = "customer_id") -> DataFrame:
     )
 
 
-def feature_moments(features: DataFrame, cols: Sequence[str] = FEATURES) -> list[tuple[float | None, float | None]]:
-    """Mean and sample standard deviation (divisor n - 1) of each column: one small action."""
-    aggs = []
+def _cents(col: str, decimals: int) -> Column:
+    """A feature with at most ``decimals`` places as an exact whole number of its smallest unit."""
+    return (F.col(col).cast(f"decimal(38,{decimals})") * (10**decimals)).cast("decimal(38,0)")
+
+
+def feature_moments(
+    features: DataFrame, cols: Sequence[str] = FEATURES, decimals: int = 2
+) -> list[tuple[float | None, float | None]]:
+    """Mean and sample standard deviation of each feature, in units of ``10**-decimals``.
+
+    The features are counts and money rounded to cents, so with ``decimals = 2``
+    each value is an exact whole number of cents. One aggregation gives the exact
+    sums ``S1`` and ``S2`` of the cents and their squares; then the mean is
+    ``S1 / n`` and the variance ``(n S2 - S1^2) / (n (n - 1))``, whose numerator is
+    exact. This avoids cancellation and does not depend on summation order.
+    """
+    aggs = [F.count(F.lit(1)).alias("n")]
     for c in cols:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_samp(c).alias(f"s_{c}"), F.count_if(F.col(c).isNull()).alias(f"n_{c}")]
+        cents = _cents(c, decimals)
+        aggs += [
+            F.sum(cents).alias(f"s1_{c}"),
+            F.sum(cents * cents).alias(f"s2_{c}"),
+            F.count_if(F.col(c).isNull()).alias(f"null_{c}"),
+        ]
     row = features.agg(*aggs).first()
-    bad = [c for c in cols if row[f"n_{c}"]]
+    bad = [c for c in cols if row[f"null_{c}"]]
     if bad:
         raise SegmentationError(f"NULL values in features {bad}")
-    return [(row[f"m_{c}"], row[f"s_{c}"]) for c in cols]
+    n = int(row["n"])
+    moments: list[tuple[float | None, float | None]] = []
+    for c in cols:
+        if n == 0:
+            moments.append((None, None))
+            continue
+        s1, s2 = int(row[f"s1_{c}"]), int(row[f"s2_{c}"])
+        mean = float(s1) / float(n)
+        spread = n * s2 - s1 * s1
+        sd = math.sqrt(float(spread) / float(n * (n - 1))) if n > 1 and spread > 0 else 0.0
+        moments.append((mean, sd))
+    return moments
 
 
 def standardise(
@@ -62,14 +93,18 @@ def standardise(
     cols: Sequence[str] = FEATURES,
     out: Sequence[str] = SCALED,
     keep: Sequence[str] = ("customer_id",),
+    decimals: int = 2,
 ) -> DataFrame:
-    """``(x - mean) / sd`` per column; a zero or undefined deviation gives 0 for every row."""
+    """``(x - mean) / sd`` per column, in the units of :func:`feature_moments`.
+
+    A zero or undefined deviation gives 0 for every row.
+    """
     exprs = []
     for c, o, (mean, sd) in zip(cols, out, moments):
         if mean is None or sd is None or sd != sd or sd == 0.0:
             exprs.append(F.lit(0.0).alias(o))
         else:
-            exprs.append(((F.col(c) - F.lit(mean)) / F.lit(sd)).alias(o))
+            exprs.append(((_cents(c, decimals).cast("double") - F.lit(mean)) / F.lit(sd)).alias(o))
     return features.select(*keep, *exprs)
 
 

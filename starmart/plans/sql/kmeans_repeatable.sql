@@ -7,17 +7,20 @@ WITH lines AS (
 profile AS (SELECT customer_id, count(*) AS n_lines, CAST(sum(price) AS DECIMAL(18,2)) AS revenue, CAST(CAST(CASE WHEN (count(price)) > 0 THEN sign(CAST((sum(price)) * 100 AS HUGEINT)) * ((2 * abs(CAST((sum(price)) * 100 AS HUGEINT)) + (count(price))) // (2 * (count(price)))) END AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS avg_price FROM lines GROUP BY customer_id),
 features AS (
     SELECT customer_id AS k, CAST(n_lines AS DOUBLE) AS f_lines, CAST(revenue AS DOUBLE) AS f_revenue,
-           CAST(avg_price AS DOUBLE) AS f_avg_price
+           CAST(avg_price AS DOUBLE) AS f_avg_price,
+           CAST(n_lines AS HUGEINT) * 100 AS c_lines, CAST(revenue * 100 AS HUGEINT) AS c_revenue,
+           CAST(avg_price * 100 AS HUGEINT) AS c_avg_price
     FROM profile WHERE revenue IS NOT NULL AND avg_price IS NOT NULL
 ),
 moments AS (
-    SELECT avg(f_lines) AS m_lines, stddev_samp(f_lines) AS s_lines,
-           avg(f_revenue) AS m_revenue, stddev_samp(f_revenue) AS s_revenue,
-           avg(f_avg_price) AS m_avg_price, stddev_samp(f_avg_price) AS s_avg_price
+    SELECT CAST(count(*) AS HUGEINT) AS n,
+           sum(c_lines) AS s1_lines, sum(c_lines * c_lines) AS s2_lines,
+           sum(c_revenue) AS s1_revenue, sum(c_revenue * c_revenue) AS s2_revenue,
+           sum(c_avg_price) AS s1_avg_price, sum(c_avg_price * c_avg_price) AS s2_avg_price
     FROM features
 ),
 pts AS (
-    SELECT f.k, CASE WHEN m.s_lines IS NULL OR isnan(m.s_lines) OR m.s_lines = 0 THEN 0.0 ELSE (f.f_lines - m.m_lines) / m.s_lines END AS z_lines, CASE WHEN m.s_revenue IS NULL OR isnan(m.s_revenue) OR m.s_revenue = 0 THEN 0.0 ELSE (f.f_revenue - m.m_revenue) / m.s_revenue END AS z_revenue, CASE WHEN m.s_avg_price IS NULL OR isnan(m.s_avg_price) OR m.s_avg_price = 0 THEN 0.0 ELSE (f.f_avg_price - m.m_avg_price) / m.s_avg_price END AS z_avg_price
+    SELECT f.k, CASE WHEN m.n < 2 OR m.n * m.s2_lines - m.s1_lines * m.s1_lines <= 0 THEN 0.0 ELSE (CAST(f.c_lines AS DOUBLE) - CAST(m.s1_lines AS DOUBLE) / CAST(m.n AS DOUBLE)) / sqrt(CAST(m.n * m.s2_lines - m.s1_lines * m.s1_lines AS DOUBLE) / CAST(m.n * (m.n - 1) AS DOUBLE)) END AS z_lines, CASE WHEN m.n < 2 OR m.n * m.s2_revenue - m.s1_revenue * m.s1_revenue <= 0 THEN 0.0 ELSE (CAST(f.c_revenue AS DOUBLE) - CAST(m.s1_revenue AS DOUBLE) / CAST(m.n AS DOUBLE)) / sqrt(CAST(m.n * m.s2_revenue - m.s1_revenue * m.s1_revenue AS DOUBLE) / CAST(m.n * (m.n - 1) AS DOUBLE)) END AS z_revenue, CASE WHEN m.n < 2 OR m.n * m.s2_avg_price - m.s1_avg_price * m.s1_avg_price <= 0 THEN 0.0 ELSE (CAST(f.c_avg_price AS DOUBLE) - CAST(m.s1_avg_price AS DOUBLE) / CAST(m.n AS DOUBLE)) / sqrt(CAST(m.n * m.s2_avg_price - m.s1_avg_price * m.s1_avg_price AS DOUBLE) / CAST(m.n * (m.n - 1) AS DOUBLE)) END AS z_avg_price
     FROM features f, moments m
 ),
 c0 AS (
