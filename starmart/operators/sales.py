@@ -280,26 +280,37 @@ def payment_reconciliation(items: DataFrame, orders: DataFrame, payments: DataFr
     )
 
 
-def sales_wide_view(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, sellers: DataFrame) -> DataFrame:
+def sales_wide_view(
+    items: DataFrame,
+    orders: DataFrame,
+    dim_product: DataFrame,
+    dim_customer: DataFrame,
+    sellers: DataFrame,
+) -> DataFrame:
     """Each fact line with category, customer place, seller state and calendar labels.
 
-    Dimensions are unique on their keys, so the row count equals the fact's.
-    Small dimensions are broadcast after a size check; others are shuffled and
-    adaptive execution splits partitions of hot keys.
+    The customer's place is attached to the delivered orders before they meet the
+    lines, so only the orders are shuffled by customer id; the lines are shuffled
+    once, by order id. Payment columns are not part of the view, so payments are
+    not read. Dimensions are unique on
+    their keys, so the row count equals the fact's. Small dimensions are broadcast
+    after a size check; others are shuffled and adaptive execution splits
+    partitions of hot keys.
     """
-    ts = F.col("purchased_at")
+    placed = delivered_orders(orders).join(
+        dim_customer.select(
+            "customer_id", "person_id", F.col("city").alias("customer_city"), F.col("state").alias("customer_state")
+        ),
+        "customer_id",
+        "left",
+    )
+    lines = items.select("order_id", "product_id", "seller_id", "price", F.col("freight_value").alias("freight"))
     wide = (
-        fact.select("order_id", "customer_id", "product_id", "seller_id", "purchased_at", "price", "freight", "line_total")
+        lines.join(placed, "order_id", "inner")
         .join(lookup(dim_product.select("product_id", "category")), "product_id", "left")
-        .join(
-            dim_customer.select(
-                "customer_id", "person_id", F.col("city").alias("customer_city"), F.col("state").alias("customer_state")
-            ),
-            "customer_id",
-            "left",
-        )
         .join(lookup(sellers.select("seller_id", "seller_state")), "seller_id", "left")
     )
+    ts = F.col("purchased_at")
     return wide.select(
         "order_id",
         "customer_id",
@@ -308,7 +319,7 @@ def sales_wide_view(fact: DataFrame, dim_product: DataFrame, dim_customer: DataF
         "purchased_at",
         "price",
         "freight",
-        "line_total",
+        as_money(F.col("price") + F.col("freight")).alias("line_total"),
         "category",
         "person_id",
         "customer_city",

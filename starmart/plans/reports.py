@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import sales, star
-from starmart.plans.base import dim_customer, dim_product, fact, lines, source
+from starmart.operators import sales
+from starmart.plans.base import dim_customer, dim_product, lines, source
 from starmart.session import new_work_dir
 from starmart.sources.parquet import write_table
 
@@ -79,7 +79,11 @@ def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def sales_wide_view(spark: SparkSession, root: str) -> DataFrame:
     """Write the denormalised sales table and return it as stored."""
     wide = sales.sales_wide_view(
-        fact(spark, root), dim_product(spark, root), dim_customer(spark, root), source(spark, root, "sellers")
+        source(spark, root, "order_items"),
+        source(spark, root, "shop_orders"),
+        dim_product(spark, root),
+        dim_customer(spark, root),
+        source(spark, root, "sellers"),
     )
     path = write_table(wide, f"{new_work_dir(spark, 'sales_wide_view')}/sales_wide_view")
     return spark.read.parquet(path)
