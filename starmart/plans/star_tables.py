@@ -37,16 +37,17 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
 def write_fact_partitioned(fact_df: DataFrame, path: str) -> DataFrame:
     """Store the fact partitioned by purchase year and month; returns rows per partition.
 
-    Rows are range-partitioned on (year, month, order_id) before the write: a
-    large month is split over several tasks while small months share one, so no
-    task receives a whole month and each partition gets few files.
+    Rows are range-partitioned on (year, month, hash of the whole line) before the
+    write: a large month is split over several tasks while small months share one,
+    so no task receives a whole month (or a whole hot order), each partition gets
+    few files, and a retried task sees the same rows.
     ``overwrite`` replaces every partition of an earlier run (static overwrite
     mode). Lines without a purchase time go to the default NULL partition.
     """
     ts = F.col("purchased_at")
     keyed = fact_df.withColumn("year", F.year(ts)).withColumn("month", F.month(ts))
     (
-        keyed.repartitionByRange("year", "month", "order_id")
+        keyed.repartitionByRange("year", "month", F.xxhash64(*star.FACT_COLUMNS))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("year", "month")
