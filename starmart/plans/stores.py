@@ -95,6 +95,14 @@ class FactStore:
     def _seqs(self, state: dict) -> list:
         return [(seq, attempt) for _, seq, attempt in state["batches"]]
 
+    def _output_slots(self, state: dict) -> list:
+        """Slots holding completed lines, rollups and derived outputs: the compacted
+        base, if any, followed by the batches committed after it."""
+        base = state.get("base")
+        if not base:
+            return self._seqs(state)
+        return [(base[0], base[1])] + self._seqs(state)[base[2]:]
+
     def _new_slot(self, state: dict) -> tuple[int, str]:
         return (len(state["batches"]), uuid.uuid4().hex)
 
@@ -181,7 +189,7 @@ class FactStore:
     def lines(self) -> DataFrame:
         """Delivered lines of every committed batch (the fact without payment columns)."""
         state = self.ledger.load()
-        seqs = self._seqs(state)
+        seqs = self._output_slots(state)
         if not seqs:
             return _empty(self.spark, _LINE_SCHEMA)
         return self._read("lines", seqs, _LINE_SCHEMA)
@@ -189,7 +197,7 @@ class FactStore:
     def rollups(self) -> DataFrame:
         """The latest payment rollup of each order over committed batches."""
         state = self.ledger.load()
-        seqs = self._seqs(state)
+        seqs = self._output_slots(state)
         if not seqs:
             return _empty(self.spark, _ROLLUP_SCHEMA)
         full = T.StructType(
@@ -203,7 +211,30 @@ class FactStore:
 
     def derived(self, name: str, schema: T.StructType) -> DataFrame:
         """All committed rows of one derived output."""
-        return self._read(f"derived/{name}", self._seqs(self.ledger.load()), schema)
+        return self._read(f"derived/{name}", self._output_slots(self.ledger.load()), schema)
+
+    def compact(self, derived: Mapping[str, tuple[T.StructType, Callable[[DataFrame], DataFrame]]] | None = None) -> bool:
+        """Fold every committed batch's outputs into one slot; returns False if nothing to fold.
+
+        The slot holds all completed lines, the latest rollup of each order and, for
+        each ``derived`` name, its committed rows folded by the given function (for
+        additive partials: summed per key). It takes the position of the last folded
+        batch, so rollups of later batches still win. Run it between batches, from
+        the process that merges them.
+        """
+        state = self.ledger.load()
+        batches = state["batches"]
+        base = state.get("base")
+        if not batches or (base and base[2] == len(batches)):
+            return False
+        slot = (batches[-1][1], uuid.uuid4().hex)
+        self._write("lines", slot, self.lines())
+        self._write("rollups", slot, self.rollups())
+        for name, (schema, fold) in (derived or {}).items():
+            self._write(f"derived/{name}", slot, fold(self.derived(name, schema)))
+        state["base"] = [slot[0], slot[1], len(batches)]
+        self.ledger.save(state)
+        return True
 
     def read(self) -> DataFrame:
         """The fact over everything received so far."""

@@ -86,6 +86,18 @@ def report_partials(lines: DataFrame) -> DataFrame:
 PARTIALS: dict[str, Callable[[DataFrame], DataFrame]] = {"report_partials": report_partials}
 
 
+def fold_partials(parts: DataFrame) -> DataFrame:
+    """Committed report partials summed per grain and key, for compaction."""
+    keys = ["grain"] + [f.name for f in _KEY_FIELDS]
+    folded = parts.groupBy(*keys).agg(*merge_measures())
+    return folded.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PARTIAL_SCHEMA.fields])
+
+
+def compact(store: FactStore) -> bool:
+    """Fold the stream's committed batches, lines and report partials included."""
+    return store.compact({"report_partials": (PARTIAL_SCHEMA, fold_partials)})
+
+
 def _partials(store: FactStore, grain: str) -> DataFrame:
     rows = store.derived("report_partials", PARTIAL_SCHEMA).where(F.col("grain") == grain)
     return rows.select(*PARTIAL_GRAINS[grain], "n_lines", "revenue", "n_priced")

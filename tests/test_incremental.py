@@ -105,3 +105,25 @@ def test_status_stream_with_resume(spark, cat, tmp_dir):
     status_stream.run_status_counts(spark, path, f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
     got = status_stream.status_counts(spark, f"{tmp_dir}/out").collect()
     assert got == audit.value_counts(cat["shop_orders"], "order_status").collect()
+
+
+def test_compaction_keeps_the_fact_and_reports(spark, cat, tmp_dir):
+    orders = split(cat["shop_orders"], "order_id", [["o2", "o3"], ["o1", "o4"], ["o5", "o6", "o7"]])
+    items = split(cat["order_items"], "order_id", [["o1", "o9"], ["o2", "o4"], ["o3", "o5", "o7"]])
+    payments = [
+        cat["order_payments"].where("order_id = 'o2'"),
+        cat["order_payments"].where("order_id IN ('o3', 'o5') OR (order_id = 'o1' AND payment_sequential = 1)"),
+        cat["order_payments"].where("order_id = 'o1' AND payment_sequential = 2"),
+    ]
+    store = FactStore(spark, tmp_dir)
+    store.merge("b0", orders[0], items[0], payments[0], fact_stream.PARTIALS)
+    store.merge("b1", orders[1], items[1], payments[1], fact_stream.PARTIALS)
+    assert fact_stream.compact(store)
+    assert not fact_stream.compact(store)
+    store.merge("b2", orders[2], items[2], payments[2], fact_stream.PARTIALS)
+    assert fact_stream.compact(store)
+    expected = as_set(star.fact_sales(cat["order_items"], cat["shop_orders"], cat["order_payments"]))
+    assert as_set(store.read()) == expected
+    lines = star.delivered_lines(cat["order_items"], cat["shop_orders"])
+    assert as_set(fact_stream.customer_profile(store)) == as_set(sales.customer_profile(lines))
+    assert fact_stream.sales_kpis(store).collect() == sales.sales_kpis(lines).collect()
