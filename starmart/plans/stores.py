@@ -236,6 +236,11 @@ class FactStore:
         self.ledger.save(state)
         return True
 
+    def write_fact(self, path: str) -> DataFrame:
+        """Store the current fact as a plain Parquet table at ``path`` (replacing it); returns it as stored."""
+        write_table(self.read(), path, mode="overwrite")
+        return self.spark.read.parquet(path)
+
     def read(self) -> DataFrame:
         """The fact over everything received so far."""
         fact = self.lines().join(self.rollups(), "order_id", "left")
