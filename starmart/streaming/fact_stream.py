@@ -14,6 +14,8 @@ small partials and reading a report sums them.
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Callable, Mapping
 from functools import reduce
 
@@ -24,6 +26,7 @@ from pyspark.sql import types as T
 from starmart.functions.money import as_money, finish_measures, half_up_div, merge_measures, sales_measures
 from starmart.operators import sales
 from starmart.plans.stores import ITEM_COLS, ORDER_COLS, PAYMENT_COLS, FactStore
+from starmart.sources.parquet import current_run, publish, write_table
 from starmart.sources.schemas import RAW_SCHEMAS
 
 STREAMED = {"shop_orders": ORDER_COLS, "order_items": ITEM_COLS, "order_payments": PAYMENT_COLS}
@@ -86,6 +89,26 @@ def report_partials(lines: DataFrame) -> DataFrame:
 PARTIALS: dict[str, Callable[[DataFrame], DataFrame]] = {"report_partials": report_partials}
 
 
+def publish_reports(store: FactStore, reports: Mapping[str, Callable[[FactStore], DataFrame]], root: str | None, batch_id) -> None:
+    """Store each report as a new version and make it current."""
+    if not reports:
+        return
+    if root is None:
+        raise ValueError("reports need a reports_root")
+    for name, build in reports.items():
+        version = f"{root}/{name}/versions/{batch_id}-{uuid.uuid4().hex}"
+        write_table(build(store), version)
+        publish(store.spark, f"{root}/{name}", version)
+
+
+def published_report(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current stored version of a report kept by the stream."""
+    version = current_run(spark, f"{root}/{name}")
+    if version is None:
+        raise FileNotFoundError(f"no published {name} below {root}")
+    return spark.read.parquet(version)
+
+
 def fold_partials(parts: DataFrame) -> DataFrame:
     """Committed report partials summed per grain and key, for compaction."""
     keys = ["grain"] + [f.name for f in _KEY_FIELDS]
@@ -144,9 +167,15 @@ def run_fact_state_stream(
     checkpoint: str,
     max_files_per_trigger: int = 64,
     partials: Mapping[str, Callable[[DataFrame], DataFrame]] = PARTIALS,
+    reports: Mapping[str, Callable[[FactStore], DataFrame]] | None = None,
+    reports_root: str | None = None,
 ) -> FactStore:
     """Like :func:`run_fact_stream`, but with order state kept in Spark's state store.
 
+    ``reports`` (name → function of the store) are republished below
+    ``reports_root`` after every micro-batch, each as a new version switched in by
+    a pointer file; read them with :func:`published_report`.
+
     Each micro-batch costs time in proportion to its own size: the keyed operator of
     :mod:`starmart.streaming.order_state` completes lines and payment rollups, and the
     batch only appends them (with the report partials) to the store under its id.
@@ -165,6 +194,7 @@ def run_fact_state_stream(
             store.append(batch_id, lines, rollups, partials)
         finally:
             batch.unpersist()
+        publish_reports(store, reports or {}, reports_root, batch_id)
 
     query = (
         order_events(arrivals(spark, landing, max_files_per_trigger))

@@ -127,3 +127,18 @@ def test_compaction_keeps_the_fact_and_reports(spark, cat, tmp_dir):
     lines = star.delivered_lines(cat["order_items"], cat["shop_orders"])
     assert as_set(fact_stream.customer_profile(store)) == as_set(sales.customer_profile(lines))
     assert fact_stream.sales_kpis(store).collect() == sales.sales_kpis(lines).collect()
+
+
+def test_state_stream_keeps_reports_current(spark, cat, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    paths = {n: f"{landing}/{n}/*/*.parquet" for n in fact_stream.STREAMED}
+    kept = {"reports": {"monthly_trend": fact_stream.monthly_trend}, "reports_root": f"{tmp_dir}/reports"}
+    _land(spark, cat, landing, "p0", ["o1", "o2"])
+    fact_stream.run_fact_state_stream(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", **kept)
+    first = fact_stream.published_report(spark, f"{tmp_dir}/reports", "monthly_trend").count()
+    _land(spark, cat, landing, "p1", ["o3", "o4", "o5", "o6", "o7", "o9"])
+    fact_stream.run_fact_state_stream(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", **kept)
+    lines = star.delivered_lines(cat["order_items"], cat["shop_orders"])
+    got = fact_stream.published_report(spark, f"{tmp_dir}/reports", "monthly_trend")
+    assert first == 1
+    assert as_set(got) == as_set(sales.monthly_trend(lines))
