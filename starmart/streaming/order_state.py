@@ -72,23 +72,48 @@ def _money(v) -> Decimal | None:
     return None if v is None else Decimal(v)
 
 
+def _frame(order_id, customer_id, purchased_at, lines: list[tuple], rollup: tuple | None) -> pd.DataFrame:
+    """Output rows: completed lines, then at most one payment rollup."""
+    rollups = [rollup] if rollup else []
+    n_lines, n = len(lines), len(lines) + len(rollups)
+    return pd.DataFrame(
+        {
+            "kind": ["line"] * n_lines + ["rollup"] * len(rollups),
+            "order_id": [order_id] * n,
+            "customer_id": [customer_id] * n_lines + [None] * len(rollups),
+            "product_id": [ln[0] for ln in lines] + [None] * len(rollups),
+            "seller_id": [ln[1] for ln in lines] + [None] * len(rollups),
+            "purchased_at": pd.Series([purchased_at] * n_lines + [None] * len(rollups), dtype="datetime64[us]"),
+            "price": [_money(ln[2]) for ln in lines] + [None] * len(rollups),
+            "freight": [_money(ln[3]) for ln in lines] + [None] * len(rollups),
+            "order_paid": [None] * n_lines + [r[0] for r in rollups],
+            "installments": pd.array([None] * n_lines + [r[1] for r in rollups], dtype="Int32"),
+        }
+    )
+
+
 def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one micro-batch of events of one order to its state; yield completed rows."""
+    """Apply one micro-batch of events of one order to its state; yield completed rows.
+
+    Events arrive in chunks. Once the order is known, each chunk's lines are
+    emitted as soon as the chunk is read, so a large order never has to be held
+    in memory whole; only lines that precede their order are kept.
+    """
     (order_id,) = key
     if state.exists:
         has_order, delivered, customer_id, purchased_at, has_payment, paid, installments, waiting = state.get
-        waiting = json.loads(waiting) if waiting else []
+        waiting = [tuple(w) for w in json.loads(waiting)] if waiting else []
         total = Decimal(paid) if paid is not None else None
     else:
         has_order, delivered, customer_id, purchased_at = False, False, None, None
         has_payment, total, installments, waiting = False, None, None, []
-    new_lines: list[tuple] = []
     paid_now = False
     for events in batches:
         cols = {c: events[c].tolist() for c in events.columns}
+        chunk_lines: list[tuple] = []
         for i, source in enumerate(cols["source"]):
             if source == "order_items":
-                new_lines.append(
+                chunk_lines.append(
                     (_none(cols["product_id"][i]), _none(cols["seller_id"][i]), _money_text(cols["price"][i]), _money_text(cols["freight_value"][i]))
                 )
             elif source == "order_payments":
@@ -105,38 +130,20 @@ def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
                 customer_id = _none(cols["customer_id"][i])
                 ts = _none(cols["order_purchase_timestamp"][i])
                 purchased_at = None if ts is None else pd.Timestamp(ts).to_pydatetime()
-    completed: list[tuple] = []
-    if has_order:
-        if delivered:
-            completed = [tuple(w) for w in waiting] + new_lines
-        waiting = []
-    else:
-        waiting += [list(ln) for ln in new_lines]
+        if has_order:
+            ready = (waiting + chunk_lines) if delivered else []
+            waiting = []
+            if ready:
+                yield _frame(order_id, customer_id, purchased_at, ready, None)
+        else:
+            waiting += chunk_lines
     if paid_now:
         has_payment = True
         if total is None:
             total = Decimal("0.00")
+        yield _frame(order_id, None, None, [], (total, installments))
     state.update(
-        (has_order, delivered, customer_id, purchased_at, has_payment, None if total is None else str(total), installments, json.dumps(waiting) if waiting else None)
-    )
-    n_out = len(completed) + (1 if paid_now else 0)
-    if not n_out:
-        return
-    rollup = [(None, None, None, None)] if paid_now else []
-    rows = completed + rollup
-    yield pd.DataFrame(
-        {
-            "kind": ["line"] * len(completed) + ["rollup"] * len(rollup),
-            "order_id": [order_id] * n_out,
-            "customer_id": [customer_id] * len(completed) + [None] * len(rollup),
-            "product_id": [r[0] for r in rows],
-            "seller_id": [r[1] for r in rows],
-            "purchased_at": pd.Series([purchased_at] * len(completed) + [None] * len(rollup), dtype="datetime64[us]"),
-            "price": [_money(r[2]) for r in rows],
-            "freight": [_money(r[3]) for r in rows],
-            "order_paid": [None] * len(completed) + ([total] if paid_now else []),
-            "installments": pd.array([None] * len(completed) + ([installments] if paid_now else []), dtype="Int32"),
-        }
+        (has_order, delivered, customer_id, purchased_at, has_payment, None if total is None else str(total), installments, json.dumps([list(w) for w in waiting]) if waiting else None)
     )
 
 
