@@ -169,12 +169,14 @@ def run_fact_state_stream(
     partials: Mapping[str, Callable[[DataFrame], DataFrame]] = PARTIALS,
     reports: Mapping[str, Callable[[FactStore], DataFrame]] | None = None,
     reports_root: str | None = None,
+    compact_every: int | None = None,
 ) -> FactStore:
     """Like :func:`run_fact_stream`, but with order state kept in Spark's state store.
 
     ``reports`` (name → function of the store) are republished below
     ``reports_root`` after every micro-batch, each as a new version switched in by
-    a pointer file; read them with :func:`published_report`.
+    a pointer file; read them with :func:`published_report`. With ``compact_every``
+    the store is compacted after every that many committed batches.
 
     Each micro-batch costs time in proportion to its own size: the keyed operator of
     :mod:`starmart.streaming.order_state` completes lines and payment rollups, and the
@@ -191,9 +193,11 @@ def run_fact_state_stream(
         try:
             lines = batch.where(F.col("kind") == "line")
             rollups = batch.where(F.col("kind") == "rollup")
-            store.append(batch_id, lines, rollups, partials)
+            applied = store.append(batch_id, lines, rollups, partials)
         finally:
             batch.unpersist()
+        if applied and compact_every and len(store.applied()) % compact_every == 0:
+            compact(store)
         publish_reports(store, reports or {}, reports_root, batch_id)
 
     query = (

@@ -15,8 +15,16 @@ from starmart.sources.schemas import RAW_SOURCES
 
 
 def data_dir(scale: str) -> str:
-    """Folder of one data scale (``sf0.001``, ``sf0.01``, ``sf0.1``, ``odd``) below TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """Folder of one data scale (``sf0.001``, ``sf0.01``, ``sf0.1``, ``odd``) below TEST_DATA_DIR.
+
+    Skips the calling test when that folder is not present.
+    """
+    import pytest
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables below TEST_DATA_DIR")
+    return path
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

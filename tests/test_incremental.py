@@ -132,7 +132,7 @@ def test_compaction_keeps_the_fact_and_reports(spark, cat, tmp_dir):
 def test_state_stream_keeps_reports_current(spark, cat, tmp_dir):
     landing = f"{tmp_dir}/landing"
     paths = {n: f"{landing}/{n}/*/*.parquet" for n in fact_stream.STREAMED}
-    kept = {"reports": {"monthly_trend": fact_stream.monthly_trend}, "reports_root": f"{tmp_dir}/reports"}
+    kept = {"reports": {"monthly_trend": fact_stream.monthly_trend}, "reports_root": f"{tmp_dir}/reports", "compact_every": 1}
     _land(spark, cat, landing, "p0", ["o1", "o2"])
     fact_stream.run_fact_state_stream(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", **kept)
     first = fact_stream.published_report(spark, f"{tmp_dir}/reports", "monthly_trend").count()
