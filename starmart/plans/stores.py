@@ -13,9 +13,9 @@ order. The fact is the completed lines joined with the latest rollup of each
 order. A merge joins the new lines with the received orders and only the waiting
 lines with the new orders; it writes only what the batch changes.
 
-:class:`CustomerDimensionStore` is copy-on-write: each batch writes a new version of
-the dimension, since the survivor rule is a per-id minimum that folds the stored
-rows with the batch.
+:class:`CustomerDimensionStore` writes each batch's per-id survivors and folds them
+at read time, since the survivor rule is a per-id minimum; compaction folds them
+into a new base every few batches.
 """
 
 from __future__ import annotations
@@ -288,10 +288,16 @@ _ROLLUP_SCHEMA = T.StructType(
 
 
 class CustomerDimensionStore:
-    """The customer dimension, kept equal to ``dim_customer`` over every batch received."""
+    """The customer dimension, kept equal to ``dim_customer`` over every batch received.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    The survivor of an id is a per-id minimum, which folds in any order. A merge
+    therefore writes only the batch's own survivors; reading folds the compacted
+    base with the batches committed after it (one partial aggregation), and every
+    ``compact_every`` merges the folded result becomes the new base.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = 8):
+        self.spark, self.root, self.compact_every = spark, root.rstrip("/"), compact_every
         self.ledger = _Ledger(spark, self.root)
 
     def _as_source(self, dim: DataFrame) -> DataFrame:
@@ -303,29 +309,44 @@ class CustomerDimensionStore:
             F.col("postal_code").alias("customer_zip_code_prefix"),
         )
 
+    def _rows(self, state: dict) -> DataFrame:
+        """Survivor rows of the base and of every batch after it, in source shape."""
+        parts = [self.spark.read.parquet(state["base"])] if state.get("base") else []
+        parts += [self.spark.read.parquet(path) for path in state["pending"]]
+        if not parts:
+            return _empty(self.spark, _CUSTOMER_SCHEMA)
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        return self._as_source(rows)
+
     def read(self) -> DataFrame:
-        state = self.ledger.load()
-        if not state.get("version"):
-            return star.dim_customer(_empty(self.spark, _CUSTOMER_SCHEMA))
-        return self.spark.read.parquet(state["version"])
+        return star.dim_customer(self._rows(self.ledger.load()))
 
     def merge(self, batch_id, customers: DataFrame) -> bool:
-        """Fold one batch of customer rows into the dimension; False if already applied.
-
-        The survivor of each id is the minimum of its stored row and the batch's
-        rows, so the result does not depend on the order of batches.
-        """
+        """Fold one batch of customer rows into the dimension; False if already applied."""
         state = self.ledger.load()
+        state.setdefault("pending", [])
         if batch_id in state["batches"]:
             return False
         cols = ("customer_id", "customer_unique_id", "customer_city", "customer_state", "customer_zip_code_prefix")
-        rows = customers.select(*cols)
-        if state.get("version"):
-            rows = self._as_source(self.spark.read.parquet(state["version"])).unionByName(rows)
-        version = f"{self.root}/versions/{uuid.uuid4().hex}"
-        write_table(star.dim_customer(rows), version)
+        path = f"{self.root}/batches/{uuid.uuid4().hex}"
+        write_table(star.dim_customer(customers.select(*cols)), path, mode="errorifexists")
         state["batches"].append(batch_id)
-        state["version"] = version
+        state["pending"].append(path)
+        self.ledger.save(state)
+        if self.compact_every and len(state["pending"]) >= self.compact_every:
+            self.compact()
+        return True
+
+    def compact(self) -> bool:
+        """Write the folded dimension as the new base; False when nothing is pending."""
+        state = self.ledger.load()
+        if not state.get("pending"):
+            return False
+        path = f"{self.root}/versions/{uuid.uuid4().hex}"
+        write_table(star.dim_customer(self._rows(state)), path, mode="errorifexists")
+        state["base"], state["pending"] = path, []
         self.ledger.save(state)
         return True
 

@@ -53,14 +53,19 @@ def test_fact_store_partial_batch_is_invisible_until_reapplied(spark, cat, tmp_d
     assert as_set(store.read()) == expected
 
 
-def test_customer_dimension_store(spark, cat, tmp_dir):
+@pytest.mark.parametrize("compact_every", [None, 1, 2])
+def test_customer_dimension_store(spark, cat, tmp_dir, compact_every):
     rows = cat["shop_customers"]
-    store = CustomerDimensionStore(spark, tmp_dir)
+    store = CustomerDimensionStore(spark, tmp_dir, compact_every=compact_every)
     first = rows.where("customer_city <> 'alpha'")
     second = rows.where("customer_city = 'alpha'")
-    assert store.merge(0, first) and store.merge(1, second)
+    assert store.merge(0, first)
+    assert as_set(store.read()) == as_set(star.dim_customer(first))
+    assert store.merge(1, second)
     assert not store.merge(1, second)
     assert as_set(store.read()) == as_set(star.dim_customer(rows))
+    store.compact()
+    assert as_set(store.read()) == as_set(star.dim_customer(rows))
 
 
 def _land(spark, cat, landing, part, order_ids):
