@@ -170,13 +170,16 @@ def run_fact_state_stream(
     reports: Mapping[str, Callable[[FactStore], DataFrame]] | None = None,
     reports_root: str | None = None,
     compact_every: int | None = None,
+    salts: int = 1,
 ) -> FactStore:
     """Like :func:`run_fact_stream`, but with order state kept in Spark's state store.
 
     ``reports`` (name → function of the store) are republished below
     ``reports_root`` after every micro-batch, each as a new version switched in by
     a pointer file; read them with :func:`published_report`. With ``compact_every``
-    the store is compacted after every that many committed batches.
+    the store is compacted after every that many committed batches; ``salts``
+    spreads very large orders over several tasks (see
+    :func:`starmart.streaming.order_state.order_events`).
 
     Each micro-batch costs time in proportion to its own size: the keyed operator of
     :mod:`starmart.streaming.order_state` completes lines and payment rollups, and the
@@ -201,7 +204,7 @@ def run_fact_state_stream(
         publish_reports(store, reports or {}, reports_root, batch_id)
 
     query = (
-        order_events(arrivals(spark, landing, max_files_per_trigger))
+        order_events(arrivals(spark, landing, max_files_per_trigger), salts)
         .writeStream.outputMode("append")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)

@@ -99,7 +99,7 @@ def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     emitted as soon as the chunk is read, so a large order never has to be held
     in memory whole; only lines that precede their order are kept.
     """
-    (order_id,) = key
+    order_id = key[0]
     if state.exists:
         has_order, delivered, customer_id, purchased_at, has_payment, paid, installments, waiting = state.get
         waiting = [tuple(w) for w in json.loads(waiting)] if waiting else []
@@ -147,8 +147,29 @@ def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     )
 
 
-def order_events(arrivals: DataFrame) -> DataFrame:
-    """Completed delivered lines and payment rollups, from a stream of tagged arrivals."""
-    return arrivals.groupBy("order_id").applyInPandasWithState(
+def order_events(arrivals: DataFrame, salts: int = 1) -> DataFrame:
+    """Completed delivered lines and payment rollups, from a stream of tagged arrivals.
+
+    With ``salts > 1`` the state is keyed by (order, salt): each line goes to the
+    salt given by a hash of its values, the order row is repeated to every salt so
+    each knows the order, and payments go to salt 0. A very large order is then
+    spread over ``salts`` tasks, at the price of ``salts`` small state rows per
+    order. Changing ``salts`` needs a new checkpoint.
+    """
+    from pyspark.sql import functions as F
+
+    if salts <= 1:
+        return arrivals.groupBy("order_id").applyInPandasWithState(
+            advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
+        )
+    source = F.col("source")
+    line_salt = F.pmod(F.xxhash64("order_id", "product_id", "seller_id", "price", "freight_value"), F.lit(salts))
+    targets = (
+        F.when(source == "shop_orders", F.sequence(F.lit(0), F.lit(salts - 1)))
+        .when(source == "order_items", F.array(line_salt.cast("int")))
+        .otherwise(F.array(F.lit(0)))
+    )
+    salted = arrivals.select("*", F.explode(targets).alias("salt"))
+    return salted.groupBy("order_id", "salt").applyInPandasWithState(
         advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
     )

@@ -147,3 +147,14 @@ def test_state_stream_keeps_reports_current(spark, cat, tmp_dir):
     got = fact_stream.published_report(spark, f"{tmp_dir}/reports", "monthly_trend")
     assert first == 1
     assert as_set(got) == as_set(sales.monthly_trend(lines))
+
+
+def test_salted_state_stream(spark, cat, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    paths = {n: f"{landing}/{n}/*/*.parquet" for n in fact_stream.STREAMED}
+    _land(spark, cat, landing, "p0", ["o1", "o2", "o3", "o9"])
+    fact_stream.run_fact_state_stream(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", salts=3)
+    _land(spark, cat, landing, "p1", ["o4", "o5", "o6", "o7"])
+    store = fact_stream.run_fact_state_stream(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", salts=3)
+    fact = star.fact_sales(cat["order_items"], cat["shop_orders"], cat["order_payments"])
+    assert as_set(store.read()) == as_set(fact)
