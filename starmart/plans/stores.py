@@ -65,7 +65,6 @@ class FactStore:
     def __init__(self, spark: SparkSession, root: str, status: str = star.DELIVERED):
         self.spark, self.root, self.status = spark, root.rstrip("/"), status
         self.ledger = _Ledger(spark, self.root)
-        self._schemas: dict[str, T.StructType] = {}
 
     # -- storage of per-batch folders
 
