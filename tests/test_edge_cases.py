@@ -149,3 +149,28 @@ def test_payment_reconciliation(cat):
 def test_monthly_trend_through_the_time_dimension(cat, lines):
     via_dim = sales.monthly_trend(lines, star.dim_time(cat["shop_orders"])).collect()
     assert via_dim == sales.monthly_trend(lines).collect()
+
+
+def test_half_up_rounding_matches_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+
+    from pyspark.sql import functions as F
+
+    from starmart.functions.money import half_up_div
+
+    rnd = random.Random(11)
+    rows = []
+    for _ in range(3000):
+        n = rnd.choice([1, 2, 3, 7, 8, 200, 10**6, 10**10, rnd.randint(1, 10**12)])
+        cents = rnd.randint(-(10**15), 10**15)
+        if rnd.random() < 0.3:
+            # A total sitting exactly on a half cent of the mean.
+            cents = (2 * rnd.randint(-(10**6), 10**6) + 1) * n // 2 if n % 2 == 0 else cents
+        rows.append((D(cents) / 100, n))
+    df = spark.createDataFrame(rows, "t decimal(28,2), n long")
+    got = df.select("t", "n", half_up_div(F.col("t"), F.col("n")).alias("m")).collect()
+    for r in got:
+        exact = (r.t / D(r.n)).quantize(D("0.01"), rounding=ROUND_HALF_UP) if abs(r.t / D(r.n)) < D(10) ** 15 else None
+        if exact is not None:
+            assert r.m == exact, (r.t, r.n, r.m, exact)
