@@ -156,15 +156,10 @@ def revenue_bands(points: DataFrame, column: str = "z_revenue", cut: float = 0.5
 
 
 def _stable(points: DataFrame) -> DataFrame:
-    """Points written to the shared checkpoint folder, cutting their lineage.
+    """Points written to the shared checkpoint folder, cutting their lineage."""
+    from starmart.session import reliable
 
-    The points are cached while the checkpoint is written, so the plan above them
-    runs once; later iterations read the checkpoint files.
-    """
-    points = points.persist()
-    stable = points.checkpoint(eager=True)
-    points.unpersist()
-    return stable
+    return reliable(points)
 
 
 def kmeans_repeatable(points: DataFrame, cols: Sequence[str] = SCALED, iterations: int = 5, decimals: int = 9) -> tuple[DataFrame, Centres]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators import audit, sales, segments, star
-from starmart.session import new_work_dir
+from starmart.session import new_work_dir, reliable
 from starmart.sources.catalog import read_sources
 from starmart.sources.csv import read_csv, write_csv
 from starmart.sources.parquet import current_run, new_run, publish, read_tables, write_table, write_tables
@@ -72,7 +72,7 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def _repeatable_segment_rows(lines: DataFrame) -> DataFrame:
-    profile = sales.customer_profile(lines)
+    profile = reliable(sales.customer_profile(lines))
     assigned, _ = segments.kmeans_repeatable(segments.scaled_features(segments.feature_vectors(profile)))
     return assigned.select("customer_id", "segment").join(profile, "customer_id", "inner").select(
         "customer_id", "n_lines", "revenue", "avg_price", "segment"
@@ -123,7 +123,7 @@ def run_mining_reports(spark: SparkSession, star_dir: str, out_dir: str, k: int
     fact, dim_product = stored["fact_sales"], stored["dim_product"]
     export_report(sales.top_categories(fact, dim_product), f"{out_dir}/top_categories", single_file=True)
     export_report(sales.monthly_trend(fact), f"{out_dir}/monthly_trend", single_file=True)
-    profile = sales.customer_profile(fact)
+    profile = reliable(sales.customer_profile(fact))
     points = segments.scaled_features(segments.feature_vectors(profile))
     assigned, _ = segments.kmeans_mllib(points, k=k, seed=seed)
     seg_rows = assigned.select("customer_id", "segment").join(profile, "customer_id", "inner").select(

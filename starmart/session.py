@@ -104,3 +104,17 @@ def ship_package(spark: SparkSession) -> None:
     write_bytes(spark, path, buf.getvalue())
     spark.sparkContext.addPyFile(path)
     spark.conf.set(_SHIPPED, "true")
+
+
+def reliable(df):
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    Used where one intermediate result feeds several jobs: the plan above it runs
+    once (cached while the checkpoint is written), later jobs read the checkpoint
+    files, and a lost executor never forces a recomputation from the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    stable = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stable
