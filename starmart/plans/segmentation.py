@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import sales, segments
 from starmart.plans.base import dim_customer, lines
+from starmart.session import reliable
 
 
 def _profile(spark: SparkSession, root: str) -> DataFrame:
@@ -21,21 +22,28 @@ def scaled_features(spark: SparkSession, root: str) -> DataFrame:
     return segments.scaled_features(segments.feature_vectors(_profile(spark, root)))
 
 
+def _segmented(spark: SparkSession, root: str, method) -> tuple[DataFrame, DataFrame, dict]:
+    """The customer profile (computed once), its points with their segment, and the centres."""
+    profile = reliable(_profile(spark, root))
+    points = segments.scaled_features(segments.feature_vectors(profile))
+    assigned, centres = method(points)
+    return profile, assigned, centres
+
+
 def repeatable_segments(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
     """Scaled customer points with their repeatable segment, and the final centres."""
-    points = segments.scaled_features(segments.feature_vectors(_profile(spark, root)))
-    return segments.kmeans_repeatable(points)
+    _, assigned, centres = _segmented(spark, root, segments.kmeans_repeatable)
+    return assigned, centres
 
 
 def seeded_segments(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
     """Scaled customer points with their MLlib (k = 3, seed 42) segment, and the centres."""
-    points = segments.scaled_features(segments.feature_vectors(_profile(spark, root)))
-    return segments.kmeans_mllib(points)
+    _, assigned, centres = _segmented(spark, root, segments.kmeans_mllib)
+    return assigned, centres
 
 
-def _with_measures(spark: SparkSession, root: str, assigned: DataFrame) -> DataFrame:
+def _with_measures(profile: DataFrame, assigned: DataFrame) -> DataFrame:
     """Segment rows with the unscaled profile measures."""
-    profile = _profile(spark, root)
     return assigned.select("customer_id", "segment").join(profile, "customer_id", "inner").select(
         "customer_id", "n_lines", "revenue", "avg_price", "segment"
     )
@@ -52,8 +60,8 @@ def kmeans_centers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_assignments(spark: SparkSession, root: str) -> DataFrame:
-    assigned, _ = seeded_segments(spark, root)
-    return _with_measures(spark, root, assigned)
+    profile, assigned, _ = _segmented(spark, root, segments.kmeans_mllib)
+    return _with_measures(profile, assigned)
 
 
 def kmeans_seeded_reproduction(spark: SparkSession, root: str) -> DataFrame:
@@ -71,8 +79,8 @@ def silhouette_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
-    assigned, _ = repeatable_segments(spark, root)
-    return segments.segment_summary(_with_measures(spark, root, assigned))
+    profile, assigned, _ = _segmented(spark, root, segments.kmeans_repeatable)
+    return segments.segment_summary(_with_measures(profile, assigned))
 
 
 def segment_share(spark: SparkSession, root: str) -> DataFrame:
@@ -81,8 +89,8 @@ def segment_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_labels(spark: SparkSession, root: str) -> DataFrame:
-    assigned, _ = repeatable_segments(spark, root)
-    return segments.segment_labels(_with_measures(spark, root, assigned))
+    profile, assigned, _ = _segmented(spark, root, segments.kmeans_repeatable)
+    return segments.segment_labels(_with_measures(profile, assigned))
 
 
 def segment_state_mix(spark: SparkSession, root: str) -> DataFrame:
