@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -41,35 +42,31 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
-class ByteBpe:
-    """One vocabulary with its merges; remembers the pieces it has encoded lately."""
+class PairMerges:
+    """A BPE vocabulary that merges many byte-level pieces at a time.
 
-    def __init__(self, spec: str, remembered: int = 400_000):
+    ``end`` marks the last symbol of a piece in vocabularies with word ends.
+    """
+
+    def __init__(self, spec: str, end: str = ""):
         loaded = json.loads(spec)
         vocab, merges = loaded["model"]["vocab"], loaded["model"]["merges"]
         added = {t["content"]: t["id"] for t in loaded["added_tokens"]}
-        to_byte = byte_characters()
-        size = max([*vocab.values(), *added.values()]) + 1
-        self.token_bytes = [b""] * size
-        for token, i in vocab.items():
-            self.token_bytes[i] = bytes(to_byte[c] for c in token) if token not in added else token.encode()
-        for token, i in added.items():
-            self.token_bytes[i] = token.encode()
-        self.decimals = [str(i) for i in range(size)]
-        self.first = np.zeros(256, np.int64)
-        for char, byte in to_byte.items():
-            self.first[byte] = vocab[char]
+        self.to_byte = byte_characters()
+        self.vocab = vocab | added
+        # The symbol of each byte, then of each byte as the last of its piece.
+        self.first = np.zeros(512, np.int64)
+        for char, byte in self.to_byte.items():
+            self.first[byte], self.first[256 + byte] = vocab[char], vocab[char + end]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
         keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs], np.int64)
-        joined = np.array([vocab[a + b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
-        self.keys, self.ranks, self.joined = keys[order], order.astype(np.int64), joined
-        left, right = np.divmod(np.arange(65536), 256)
+        self.keys, self.ranks = keys[order], order.astype(np.int64)
+        self.joined = np.array([vocab[a + b] for a, b in pairs], np.int64)
+        left, right = np.divmod(np.arange(256 * 512), 512)
         self.byte_ranks = self._ranks(self.first[left], self.first[right])
-        self.pieces = regex.compile(PIECES)
         self.added = {t: np.array([i], "<u4").tobytes() for t, i in added.items()}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        self.remembered, self.words, self.plain = remembered, {}, dict(self.added)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair, by binary search; NO_RANK where it never merges."""
@@ -80,10 +77,12 @@ class ByteBpe:
     def _merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in one array, and the number of ids up to each piece's end."""
         letters = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        letters[np.cumsum(lengths) - 1] += 256
         symbols = self.first[letters]
-        piece = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+        piece = np.repeat(np.arange(len(pieces)), lengths)
         rank = np.full(len(symbols), NO_RANK)
-        rank[:-1] = np.where(piece[:-1] == piece[1:], self.byte_ranks[letters[:-1] << 8 | letters[1:]], NO_RANK)
+        rank[:-1] = np.where(piece[:-1] == piece[1:], self.byte_ranks[(letters[:-1] & 255) << 9 | letters[1:]], NO_RANK)
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
             starts = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]])
@@ -113,19 +112,47 @@ class ByteBpe:
         piece, symbols = (np.concatenate(x) for x in zip(*done))
         return symbols[np.argsort(piece, kind="stable")], np.cumsum(np.bincount(piece, minlength=len(pieces)))
 
-    def _encode_pieces(self, pieces: list[str], counts: np.ndarray) -> list[bytes]:
-        """The ids of consecutive groups of pieces, ``counts`` pieces in each."""
+    def encode_pieces(self, pieces: list[str], counts: np.ndarray) -> list[bytes]:
+        """The ids of consecutive groups of non-empty pieces, ``counts`` pieces in each."""
+        if not pieces:
+            return [b""] * len(counts)
         ids, ends = self._merge([p.encode() for p in pieces])
-        raw, stops = ids.astype("<u4").tobytes(), (ends[np.cumsum(counts) - 1] * 4).tolist()
+        raw, stops = ids.astype("<u4").tobytes(), (np.r_[0, ends][np.cumsum(counts)] * 4).tolist()
         return [raw[a:b] for a, b in zip([0, *stops[:-1]], stops)]
 
+
+def look_up(known: dict, split: list[list], learn: Callable[[set], None]) -> list[list]:
+    """The value of every word in every list; ``learn`` first adds those that ``known`` lacks.
+
+    Words that it doesn't add have the value None.
+    """
+    found = [list(map(known.get, words)) for words in split]
+    short = [i for i, values in enumerate(found) if None in values]
+    learn({w for i in short for w, v in zip(split[i], found[i]) if v is None})
+    for i in short:
+        found[i] = [known.get(w) if v is None else v for w, v in zip(split[i], found[i])]
+    return found
+
+
+class ByteBpe(PairMerges):
+    """Byte-level BPE; remembers the words it has encoded lately."""
+
+    def __init__(self, spec: str, remembered: int = 500_000):
+        super().__init__(spec)
+        self.token_bytes = [b""] * (max(self.vocab.values()) + 1)
+        for token, i in self.vocab.items():
+            self.token_bytes[i] = token.encode() if token in self.added else bytes(self.to_byte[c] for c in token)
+        self.decimals = [str(i) for i in range(len(self.token_bytes))]
+        self.pieces = regex.compile(PIECES)
+        self.remembered, self.words, self.plain = remembered, {}, dict(self.added)
+
     def _learn_words(self, words: set[str]) -> None:
         """Encode new words with the space before them; words that begin with white space are left out."""
-        new = [w for w in words.difference(self.words) if w and not w[0].isspace()]
+        new = [w for w in words if w and not w[0].isspace()]
         if new:
             pieces = self.pieces.findall(" " + " ".join(new))
             starts = np.flatnonzero([p[0] == " " for p in pieces])
-            self.words.update(zip(new, self._encode_pieces(pieces, np.diff(np.r_[starts, len(pieces)]))))
+            self.words.update(zip(new, self.encode_pieces(pieces, np.diff(np.r_[starts, len(pieces)]))))
 
     def _encode_whole(self, text: str) -> bytes:
         """The ids of a text cut into its pieces as a whole, its added tokens kept apart."""
@@ -133,7 +160,7 @@ class ByteBpe:
         pieces = [p for part in parts for p in ([part] if part in self.added else self.pieces.findall(part))]
         new = [p for p in dict.fromkeys(pieces) if p not in self.plain]
         if new:
-            self.plain.update(zip(new, self._encode_pieces(new, np.ones(len(new), np.int64))))
+            self.plain.update(zip(new, self.encode_pieces(new, np.ones(len(new), np.int64))))
         return b"".join(map(self.plain.__getitem__, pieces))
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
@@ -146,15 +173,11 @@ class ByteBpe:
         if len(self.words) + len(self.plain) > self.remembered:
             self.words, self.plain = {}, dict(self.added)
         split = [text.split(" ") for text in texts]
-        self._learn_words(set().union(*(words[1:] for words in split)))
-        known, out = self.words.__getitem__, []
-        for text, words in zip(texts, split):
-            try:
-                if any(t in text for t in self.added):
-                    raise KeyError
-                out.append(b"".join([self._encode_whole(words[0]), *map(known, words[1:])]))
-            except KeyError:
-                out.append(self._encode_whole(text))
+        firsts = [words.pop(0) for words in split]
+        out = []
+        for text, first, values in zip(texts, firsts, look_up(self.words, split, self._learn_words)):
+            whole = None in values or any(t in text for t in self.added)
+            out.append(self._encode_whole(text) if whole else b"".join([self._encode_whole(first), *values]))
         return out
 
     def decode(self, ids: list[int]) -> str:
