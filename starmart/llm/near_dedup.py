@@ -145,6 +145,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc
     return found.select(F.col("_id").alias(id_col), "n_shingles", component_id.alias("component_id"), (F.col("_id") == component_id).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id."""
+    groups = near_duplicate_groups(docs, percent, id_col, text_col)
+    dropped = stored(groups.where("not kept").select(F.col(id_col).alias("_dropped")).distinct(), "near_dedup")
+    return docs.join(dropped.hint("shuffle_hash"), F.col(id_col) == F.col("_dropped"), "left_anti")
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(spark.read.parquet(f"{root}/documents.parquet"))

@@ -19,12 +19,12 @@ from starmart.llm.storage import map_text, stored
 STEP = 8
 
 
-def token_pieces(docs: DataFrame, spec: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, spec: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Each document's tokens, closed by ``end_id``, cut after every ``capacity`` tokens.
 
     One row per piece: the id, ``start`` (tokens before it), ``length``, ``ids_crc32`` (of
     its ids as little-endian 32-bit numbers) and ``doc_tokens``. An empty or NULL text
-    is one piece that holds the end id alone.
+    is one piece that holds the end id alone. ``with_ids`` adds the token ids themselves.
     """
     shared = docs.sparkSession.sparkContext.broadcast(spec)
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
@@ -35,16 +35,21 @@ def token_pieces(docs: DataFrame, spec: str, capacity: int, end_id: int, id_col:
         def pieces(texts) -> list[list]:
             encoded = [ids + end for ids in codec.encode_batch(texts.cast("binary").to_pylist())]
             cuts = [
-                [{"start": a // 4, "length": len(part := ids[a : a + width]) // 4, "ids_crc32": zlib.crc32(part)} for a in range(0, len(ids), width)]
+                [
+                    {"start": a // 4, "length": len(part := ids[a : a + width]) // 4, "ids_crc32": zlib.crc32(part)}
+                    | ({"ids": np.frombuffer(part, "<i4")} if with_ids else {})
+                    for a in range(0, len(ids), width)
+                ]
                 for ids in encoded
             ]
             return [[len(ids) // 4 for ids in encoded], cuts]
 
         return pieces
 
-    added = "doc_tokens long, pieces array<struct<start: long, length: long, ids_crc32: long>>"
-    found = map_text(docs, text_col, [id_col], added, make)
-    return found.select(id_col, "doc_tokens", F.inline("pieces")).select(id_col, "start", "length", "ids_crc32", "doc_tokens")
+    ids = ", ids: array<int>" if with_ids else ""
+    added = f"doc_tokens long, pieces array<struct<start: long, length: long, ids_crc32: long{ids}>>"
+    found = map_text(docs, text_col, [id_col], added, make).select(id_col, "doc_tokens", F.inline("pieces"))
+    return found.select(id_col, "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else []))
 
 
 def assign_sequences(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
@@ -79,14 +84,19 @@ def assign_sequences(pieces: DataFrame, capacity: int, order: list[str]) -> Data
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
 
 
-def pack_documents(docs: DataFrame, spec: str, capacity: int = 4096, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, spec: str, capacity: int = 4096, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Where every token of every document goes: one row per piece with its sequence and offset.
 
     Texts are read once; only the narrow piece table is sorted and shuffled. Each row of
-    a repeated document is packed on its own. An empty table gives no rows.
+    a repeated document is packed on its own. An empty table gives no rows. ``with_ids``
+    adds each piece's token ids, so that the sequences can be read from the result alone.
     """
-    pieces = stored(token_pieces(docs, spec, capacity, end_id, id_col, text_col), "packing")
-    return assign_sequences(pieces, capacity, [id_col, "start", "ids_crc32"])
+    pieces = token_pieces(docs, spec, capacity, end_id, id_col, text_col, with_ids)
+    if not with_ids:
+        return assign_sequences(stored(pieces, "packing"), capacity, [id_col, "start", "ids_crc32"])
+    pieces = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()), "packing")
+    placed = assign_sequences(pieces.drop("ids"), capacity, [id_col, "start", "ids_crc32"])
+    return placed.join(pieces.select("_piece", "ids"), "_piece").drop("_piece")
 
 
 def packed_corpus(spark: SparkSession, root: str) -> DataFrame:

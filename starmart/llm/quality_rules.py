@@ -130,6 +130,12 @@ def judge_documents(
     return map_text(docs, text_col, list(keep), added, make)
 
 
+def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_documents` keeps, with all their columns, whatever their names."""
+    packed = docs.select(F.col(id_col), F.col(text_col), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
+    return judge_documents(packed, labels, ("_row",), id_col=id_col, text_col=text_col).where("kept").select("_row.*")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The verdict on every document, with labelled good documents as the trusted text."""
     return judge_documents(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet"))
