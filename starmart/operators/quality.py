@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
-
 UNKNOWN_ORDER = "unknown_order"
 UNKNOWN_PRODUCT = "unknown_product"
 MISSING_PRICE = "missing_price"
@@ -16,15 +14,13 @@ def classify_order_lines(items: DataFrame, orders: DataFrame, products: DataFram
     """Every line with a ``reason``: the first check it fails, or NULL when it passes.
 
     Checks, in order: its order exists, its product exists, it has a price. Keys
-    match only when exactly equal. Parents are reduced to distinct keys first, so a
-    repeated parent key can never multiply a line.
+    match only when exactly equal. Order and product ids are unique in their sources, so a
+    line meets one parent at most, and adaptive execution can split the lines of a hot product.
     """
-    known_orders = orders.select(F.col("order_id").alias("__o")).where(F.col("__o").isNotNull()).distinct()
-    known_products = (
-        products.select(F.col("product_id").alias("__p")).where(F.col("__p").isNotNull()).distinct()
-    )
+    known_orders = orders.select(F.col("order_id").alias("__o"))
+    known_products = products.select(F.col("product_id").alias("__p"))
     flagged = items.join(known_orders, items["order_id"] == F.col("__o"), "left").join(
-        lookup(known_products), items["product_id"] == F.col("__p"), "left"
+        known_products, items["product_id"] == F.col("__p"), "left"
     )
     reason = (
         F.when(F.col("__o").isNull(), F.lit(UNKNOWN_ORDER))
@@ -33,10 +29,3 @@ def classify_order_lines(items: DataFrame, orders: DataFrame, products: DataFram
     )
     return flagged.select(*[items[c] for c in items.columns], reason.alias("reason"))
 
-
-def accepted_lines(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).drop("reason")
-
-
-def quarantined_lines(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNotNull())

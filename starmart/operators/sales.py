@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import day_type
 from starmart.functions.money import as_money, finish_measures, half_up_div, merge_measures, sales_measures
-from starmart.operators.joins import lookup
 from starmart.operators.star import delivered_orders
 
 TOP_N = 10
@@ -121,7 +120,11 @@ def person_profile(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def sales_kpis(lines: DataFrame) -> DataFrame:
     """One row of headline figures; freight excluded. Counts are 0 with no lines."""
-    per_order = lines.groupBy("order_id").agg(*sales_measures())
+    return kpis_of_orders(lines.groupBy("order_id").agg(*sales_measures()))
+
+
+def kpis_of_orders(per_order: DataFrame) -> DataFrame:
+    """Headline figures from one row of measures per order."""
     totals = per_order.agg(F.count(F.lit(1)).alias("n_orders"), *merge_measures())
     return totals.select(
         as_money(F.col("revenue")).alias("revenue"),
@@ -246,7 +249,7 @@ def approx_price_quantiles(lines: DataFrame, dim_product: DataFrame, accuracy: i
     Each returned value is one of the group's prices. Quantile summaries are
     aggregated map-side and merged, so a large category never gathers in one task.
     """
-    cats = lookup(dim_product.select("product_id", "category"))
+    cats = dim_product.select("product_id", "category")
     priced = lines.select("product_id", "price").join(cats, "product_id", "left")
     q = F.percentile_approx("price", [0.5, 0.9, 0.99], accuracy)
     return priced.groupBy("category").agg(F.count("price").alias("n_prices"), q.alias("q")).select(
@@ -293,9 +296,8 @@ def sales_wide_view(
     lines, so only the orders are shuffled by customer id; the lines are shuffled
     once, by order id. Payment columns are not part of the view, so payments are
     not read. Dimensions are unique on
-    their keys, so the row count equals the fact's. Small dimensions are broadcast
-    after a size check; others are shuffled and adaptive execution splits
-    partitions of hot keys.
+    their keys, so the row count equals the fact's. Spark broadcasts a dimension that is small
+    in bytes; others are shuffled and adaptive execution splits partitions of hot keys.
     """
     placed = delivered_orders(orders).join(
         dim_customer.select(
@@ -307,8 +309,8 @@ def sales_wide_view(
     lines = items.select("order_id", "product_id", "seller_id", "price", F.col("freight_value").alias("freight"))
     wide = (
         lines.join(placed, "order_id", "inner")
-        .join(lookup(dim_product.select("product_id", "category")), "product_id", "left")
-        .join(lookup(sellers.select("seller_id", "seller_state")), "seller_id", "left")
+        .join(dim_product.select("product_id", "category"), "product_id", "left")
+        .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
     )
     ts = F.col("purchased_at")
     return wide.select(

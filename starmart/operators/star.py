@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import calendar_parts
 from starmart.functions.money import as_money
-from starmart.operators.joins import lookup
 
 # Label of products whose category is missing or has no English translation.
 FALLBACK_CATEGORY = "sin_categoria"
@@ -69,13 +68,13 @@ def dim_product(products: DataFrame, category_names: DataFrame, fallback: str =
     """Products with the English category; missing or untranslated names get ``fallback``.
 
     Names match exactly (case and blanks matter). The translation table must be
-    unique on its name; it is broadcast only after its size is checked.
+    unique on its name.
     """
     names = category_names.select(
         F.col("product_category_name").alias("_name"),
         F.col("product_category_name_english").alias("_english"),
     )
-    joined = products.join(lookup(names), products["product_category_name"] == F.col("_name"), "left")
+    joined = products.join(names, products["product_category_name"] == F.col("_name"), "left")
     return joined.select(
         "product_id",
         F.coalesce(F.col("_english"), F.lit(fallback)).alias("category"),

@@ -1,0 +1,113 @@
+"""Tables that grow by whole batches, each applied exactly once.
+
+Every attempt at a batch writes its rows into a folder of its own; a small numbered file
+then names the folders that count. A batch that stopped part-way is never named, so it
+is invisible, and a batch named already is skipped when it comes again.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from starmart.sources.parquet import latest_version, write_table, write_version
+
+LEDGER = "_LEDGER"
+
+
+class ForeignStream(ValueError):
+    """A stream with other saved progress than the one that has filled the tables."""
+
+
+class BatchLog:
+    """Append-only tables with the given schemas below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, T.StructType]):
+        self.spark, self.root, self.schemas = spark, root.rstrip("/"), schemas
+
+    def _state(self) -> tuple[int, dict]:
+        version, text = latest_version(self.spark, self.root, LEDGER)
+        return version, json.loads(text) if text else {"batches": [], "folders": [], "stream": None}
+
+    def _commit(self, change: Callable[[dict], bool]) -> bool:
+        """Apply ``change`` to the newest state and save it; try again if another writer was faster."""
+        while True:
+            version, state = self._state()
+            if not change(state):
+                return False
+            if write_version(self.spark, self.root, LEDGER, version + 1, json.dumps(state)):
+                return True
+
+    def _write(self, tables: Mapping[str, DataFrame]) -> str:
+        folder = uuid.uuid4().hex
+        for name, rows in tables.items():
+            write_table(rows.select(*self.schemas[name].names), f"{self.root}/{folder}/{name}", mode="errorifexists")
+        return folder
+
+    def applied(self) -> list:
+        return self._state()[1]["batches"]
+
+    def append(self, batch_id, tables: Mapping[str, DataFrame], stream: str | None = None) -> bool:
+        """Add one batch of rows; False if ``batch_id`` was applied before.
+
+        ``stream`` is the identity of the streaming query that numbers the batches. Numbers
+        start again with new saved progress, so rows from another stream than the first are
+        refused: they would be taken for batches already applied, or be read twice.
+        """
+
+        def known(state: dict) -> bool:
+            if state["batches"] and state["stream"] != stream:
+                raise ForeignStream(f"{self.root} holds batches of {state['stream'] or 'no stream'}, not of {stream or 'no stream'}")
+            return batch_id in state["batches"]
+
+        if known(self._state()[1]):
+            return False
+        folder = self._write(tables)
+
+        def add(state: dict) -> bool:
+            if known(state):
+                return False
+            state["stream"] = stream
+            state["batches"].append(batch_id)
+            state["folders"].append(folder)
+            return True
+
+        return self._commit(add)
+
+    def _rows(self, name: str, folders: list[str]) -> DataFrame:
+        schema = self.schemas[name]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}/{name}" for folder in folders))
+
+    def rows(self, name: str) -> DataFrame:
+        """All rows of one table over the batches applied so far."""
+        return self._rows(name, self._state()[1]["folders"])
+
+    def compact(self, folds: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None) -> bool:
+        """Rewrite all batches as one folder; ``folds`` may reduce a table's rows on the way.
+
+        Batches that others add meanwhile stay behind the new folder. False if there is
+        nothing to join.
+        """
+        old = self._state()[1]["folders"]
+        if len(old) < 2:
+            return False
+        folder = self._write({name: (folds or {}).get(name, lambda rows: rows)(self._rows(name, old)) for name in self.schemas})
+
+        def replace(state: dict) -> bool:
+            if state["folders"][: len(old)] != old:
+                return False
+            state["folders"][: len(old)] = [folder]
+            return True
+
+        return self._commit(replace)
+
+
+def project(schema: T.StructType, names) -> T.StructType:
+    return reduce(lambda found, name: found.add(schema[name]), names, T.StructType())

@@ -1,361 +1,82 @@
-"""Stored star tables that absorb batches of newly arrived rows.
+"""Stored star tables that take up newly arrived rows.
 
-Both stores keep a ledger of applied batches in small numbered JSON files; a new
-ledger version is added atomically after a batch's data is fully written. A batch
-is applied at most once: re-applying a committed batch is a no-op, and a batch
-that stopped part-way is invisible, because every attempt writes into a folder of
-its own and the ledger names the attempt that committed.
-
-:class:`FactStore` is merge-on-read. Each batch appends, in folders of its own,
-the received rows, the delivered lines the batch makes complete, fresh payment
-rollups of the orders its payments touch, and the lines still waiting for their
-order. The fact is the completed lines joined with the latest rollup of each
-order. A merge joins the new lines with the received orders and only the waiting
-lines with the new orders; it writes only what the batch changes.
-
-:class:`CustomerDimensionStore` writes each batch's per-id survivors and folds them
-at read time, since the survivor rule is a per-id minimum; compaction folds them
-into a new base every few batches.
+A merge writes the arrived rows alone, so it costs what the batch costs. The tables
+follow from all rows received when they are read: lines, orders and payments may arrive
+in any order.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.operators import star
-from starmart.sources.parquet import read_latest, write_next, write_table
+from starmart.plans.batch_log import BatchLog, project
+from starmart.sources.parquet import write_table
 from starmart.sources.schemas import RAW_SCHEMAS
 
-LEDGER = "_LEDGER"
+RECEIVED = {
+    "shop_orders": ("order_id", "customer_id", "order_status", "order_purchase_timestamp"),
+    "order_items": ("order_id", "product_id", "seller_id", "price", "freight_value"),
+    "order_payments": ("order_id", "payment_value", "payment_installments"),
+}
 
 
-class _Ledger:
-    """Applied batches in application order, plus store-specific state."""
+class FactStore:
+    """The delivered-sales fact, always equal to the fact over every batch received so far."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.log = BatchLog(spark, f"{self.root}/received", {n: project(RAW_SCHEMAS[n], cols) for n, cols in RECEIVED.items()})
 
-    def load(self) -> dict:
-        text = read_latest(self.spark, self.root, LEDGER)
-        return json.loads(text) if text else {"batches": []}
-
-    def save(self, state: dict) -> None:
-        write_next(self.spark, self.root, LEDGER, json.dumps(state))
-
-
-def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-ORDER_COLS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp")
-ITEM_COLS = ("order_id", "product_id", "seller_id", "price", "freight_value")
-PAYMENT_COLS = ("order_id", "payment_value", "payment_installments")
-LINE_COLS = ("order_id", "customer_id", "product_id", "seller_id", "purchased_at", "price", "freight")
-
-
-class FactStore:
-    """The delivered-sales fact, kept equal to the fact over every batch received so far."""
-
-    def __init__(self, spark: SparkSession, root: str, status: str = star.DELIVERED):
-        self.spark, self.root, self.status = spark, root.rstrip("/"), status
-        self.ledger = _Ledger(spark, self.root)
-
-    # -- storage of per-batch folders
-
-    # A batch is stored as seq=<position>/attempt=<id>; the ledger names the
-    # committed (seq, attempt) pairs, and only those are ever read.
-
-    def _path(self, part: str, slot: tuple[int, str]) -> str:
-        return f"{self.root}/{part}/seq={slot[0]}/attempt={slot[1]}"
-
-    def _write(self, part: str, slot: tuple[int, str], df: DataFrame) -> None:
-        write_table(df, self._path(part, slot), mode="errorifexists")
-
-    def _read(self, part: str, slots: list, schema: T.StructType) -> DataFrame:
-        if not slots:
-            return _empty(self.spark, schema)
-        full = T.StructType(
-            schema.fields + [T.StructField("seq", T.IntegerType()), T.StructField("attempt", T.StringType())]
-        )
-        stored = self.spark.read.schema(full).parquet(f"{self.root}/{part}")
-        keys = [f"{seq}:{attempt}" for seq, attempt in slots]
-        slot = F.concat_ws(":", F.col("seq").cast("string"), F.col("attempt"))
-        return stored.where(slot.isin(keys)).select(*schema.fieldNames())
-
-    def applied(self) -> list:
-        return [b for b, _, _ in self.ledger.load()["batches"]]
-
-    def _seqs(self, state: dict) -> list:
-        return [(seq, attempt) for _, seq, attempt in state["batches"]]
-
-    def _output_slots(self, state: dict) -> list:
-        """Slots holding completed lines, rollups and derived outputs: the compacted
-        base, if any, followed by the batches committed after it."""
-        base = state.get("base")
-        if not base:
-            return self._seqs(state)
-        return [(base[0], base[1])] + self._seqs(state)[base[2]:]
-
-    def _new_slot(self, state: dict) -> tuple[int, str]:
-        return (len(state["batches"]), uuid.uuid4().hex)
-
-    # -- merging
-
-    def merge(
-        self,
-        batch_id,
-        orders: DataFrame,
-        items: DataFrame,
-        payments: DataFrame,
-        derived: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
-    ) -> bool:
-        """Apply one batch; returns False when ``batch_id`` was already applied.
-
-        ``derived`` maps an output name to a function of the batch's new delivered
-        lines; each result is stored with the batch (for example additive partial
-        aggregates of a report) and committed together with it.
-        """
-        state = self.ledger.load()
-        if any(b == batch_id for b, _, _ in state["batches"]):
-            return False
-        seq = self._new_slot(state)
-        prior = self._seqs(state)
-        self._write("orders", seq, orders.select(*ORDER_COLS))
-        self._write("items", seq, items.select(*ITEM_COLS))
-        self._write("payments", seq, payments.select(*PAYMENT_COLS))
-        o_schema, i_schema, p_schema = _ORDER_SCHEMA, _ITEM_SCHEMA, _PAYMENT_SCHEMA
-        new_orders = self._read("orders", [seq], o_schema)
-        all_orders = self._read("orders", prior + [seq], o_schema)
-        new_items = self._read("items", [seq], i_schema)
-        # Orders are unique, so a line joins at most one order: earlier lines that
-        # already found theirs can never join a new one. Only the lines still
-        # waiting for their order are kept and joined with the new orders.
-        waiting = self._read("waiting", prior[-1:], i_schema)
-        delta = star.delivered_lines(new_items, all_orders, self.status).unionByName(
-            star.delivered_lines(waiting, new_orders, self.status)
-        ).select(*LINE_COLS)
-        known = all_orders.select("order_id").distinct()
-        still_waiting = new_items.join(known, "order_id", "left_anti").unionByName(
-            waiting.join(new_orders.select("order_id").distinct(), "order_id", "left_anti")
-        )
-        self._write("waiting", seq, still_waiting)
-        self._write("lines", seq, delta)
-        touched = self._read("payments", [seq], p_schema).select("order_id").distinct()
-        all_payments = self._read("payments", prior + [seq], p_schema)
-        rollup = star.payment_rollup(all_payments.join(touched, "order_id", "left_semi"))
-        self._write("rollups", seq, rollup)
-        self._commit(state, batch_id, seq, derived)
-        return True
-
-    def _commit(self, state: dict, batch_id, seq: tuple[int, str], derived) -> None:
-        """Write the derived outputs of batch ``seq`` from its stored lines, then commit it."""
-        if derived:
-            stored_delta = self._read("lines", [seq], _LINE_SCHEMA)
-            for name, fn in derived.items():
-                self._write(f"derived/{name}", seq, fn(stored_delta))
-        state["batches"].append([batch_id, seq[0], seq[1]])
-        self.ledger.save(state)
-
-    def append(
-        self,
-        batch_id,
-        lines: DataFrame,
-        rollups: DataFrame,
-        derived: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
-    ) -> bool:
-        """Commit already computed new delivered lines and payment rollups as one batch.
-
-        For producers that track order state themselves (a keyed streaming
-        operator); returns False when ``batch_id`` was already applied.
-        """
-        state = self.ledger.load()
-        if any(b == batch_id for b, _, _ in state["batches"]):
-            return False
-        seq = self._new_slot(state)
-        self._write("lines", seq, lines.select(*LINE_COLS))
-        self._write("rollups", seq, rollups.select("order_id", "order_paid", "installments"))
-        self._commit(state, batch_id, seq, derived)
-        return True
-
-    # -- reading
+    def merge(self, batch_id, orders: DataFrame, items: DataFrame, payments: DataFrame, stream: str | None = None) -> bool:
+        """Take up one batch; False if ``batch_id`` was merged before (see :meth:`BatchLog.append`)."""
+        return self.log.append(batch_id, {"shop_orders": orders, "order_items": items, "order_payments": payments}, stream)
 
     def lines(self) -> DataFrame:
-        """Delivered lines of every committed batch (the fact without payment columns)."""
-        state = self.ledger.load()
-        seqs = self._output_slots(state)
-        if not seqs:
-            return _empty(self.spark, _LINE_SCHEMA)
-        return self._read("lines", seqs, _LINE_SCHEMA)
-
-    def rollups(self) -> DataFrame:
-        """The latest payment rollup of each order over committed batches."""
-        state = self.ledger.load()
-        seqs = self._output_slots(state)
-        if not seqs:
-            return _empty(self.spark, _ROLLUP_SCHEMA)
-        full = T.StructType(
-            _ROLLUP_SCHEMA.fields + [T.StructField("seq", T.IntegerType()), T.StructField("attempt", T.StringType())]
-        )
-        keys = [f"{seq}:{attempt}" for seq, attempt in seqs]
-        slot = F.concat_ws(":", F.col("seq").cast("string"), F.col("attempt"))
-        stored = self.spark.read.schema(full).parquet(f"{self.root}/rollups").where(slot.isin(keys))
-        latest = stored.groupBy("order_id").agg(F.max_by(F.struct("order_paid", "installments"), "seq").alias("r"))
-        return latest.select("order_id", "r.order_paid", "r.installments")
-
-    def derived(self, name: str, schema: T.StructType) -> DataFrame:
-        """All committed rows of one derived output."""
-        return self._read(f"derived/{name}", self._output_slots(self.ledger.load()), schema)
-
-    def compact(self, derived: Mapping[str, tuple[T.StructType, Callable[[DataFrame], DataFrame]]] | None = None) -> bool:
-        """Fold every committed batch's outputs into one slot; returns False if nothing to fold.
-
-        The slot holds all completed lines, the latest rollup of each order and, for
-        each ``derived`` name, its committed rows folded by the given function (for
-        additive partials: summed per key). It takes the position of the last folded
-        batch, so rollups of later batches still win. Run it between batches, from
-        the process that merges them.
-        """
-        state = self.ledger.load()
-        batches = state["batches"]
-        base = state.get("base")
-        if not batches or (base and base[2] == len(batches)):
-            return False
-        slot = (batches[-1][1], uuid.uuid4().hex)
-        self._write("lines", slot, self.lines())
-        self._write("rollups", slot, self.rollups())
-        for name, (schema, fold) in (derived or {}).items():
-            self._write(f"derived/{name}", slot, fold(self.derived(name, schema)))
-        state["base"] = [slot[0], slot[1], len(batches)]
-        self.ledger.save(state)
-        return True
-
-    def write_fact(self, path: str) -> DataFrame:
-        """Store the current fact as a plain Parquet table at ``path`` (replacing it); returns it as stored."""
-        write_table(self.read(), path, mode="overwrite")
-        return self.spark.read.parquet(path)
+        """Delivered lines, without payment columns."""
+        return star.delivered_lines(self.log.rows("order_items"), self.log.rows("shop_orders"))
 
     def read(self) -> DataFrame:
         """The fact over everything received so far."""
-        fact = self.lines().join(self.rollups(), "order_id", "left")
-        return fact.select(
-            "order_id",
-            "customer_id",
-            "product_id",
-            "seller_id",
-            "purchased_at",
-            "price",
-            "freight",
-            "order_paid",
-            "installments",
-            F.lit(self.status).alias("status"),
-            (F.col("price") + F.col("freight")).cast("decimal(18,2)").alias("line_total"),
-        )
-
-
-_MONEY = T.DecimalType(18, 2)
-_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.StringType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("seller_id", T.StringType()),
-        T.StructField("purchased_at", T.TimestampNTZType()),
-        T.StructField("price", _MONEY),
-        T.StructField("freight", _MONEY),
-    ]
-)
-def _project(name: str, cols) -> T.StructType:
-    return T.StructType([RAW_SCHEMAS[name][c] for c in cols])
+        return star.fact_sales(*(self.log.rows(n) for n in ("order_items", "shop_orders", "order_payments")))
 
+    def write_fact(self, path: str) -> DataFrame:
+        """Store the present fact as a plain Parquet table, in place of an earlier one; returns it as stored."""
+        fact = self.read()
+        write_table(fact, path)
+        return self.spark.read.schema(fact.schema).parquet(path)
 
-_ORDER_SCHEMA = _project("shop_orders", ORDER_COLS)
-_ITEM_SCHEMA = _project("order_items", ITEM_COLS)
-_PAYMENT_SCHEMA = _project("order_payments", PAYMENT_COLS)
-_ROLLUP_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.StringType()),
-        T.StructField("order_paid", _MONEY),
-        T.StructField("installments", T.IntegerType()),
-    ]
-)
+    def compact(self) -> bool:
+        return self.log.compact()
 
 
 class CustomerDimensionStore:
-    """The customer dimension, kept equal to ``dim_customer`` over every batch received.
+    """The customer dimension, always equal to ``dim_customer`` over every batch received.
 
-    The survivor of an id is a per-id minimum, which folds in any order. A merge
-    therefore writes only the batch's own survivors; reading folds the compacted
-    base with the batches committed after it (one partial aggregation), and every
-    ``compact_every`` merges the folded result becomes the new base.
+    The row that survives for an id is a minimum over its rows, so each batch is reduced to
+    its own survivors before it is written, and the survivors are reduced again when read.
     """
 
     def __init__(self, spark: SparkSession, root: str, compact_every: int | None = 8):
-        self.spark, self.root, self.compact_every = spark, root.rstrip("/"), compact_every
-        self.ledger = _Ledger(spark, self.root)
-
-    def _as_source(self, dim: DataFrame) -> DataFrame:
-        return dim.select(
-            "customer_id",
-            F.col("person_id").alias("customer_unique_id"),
-            F.col("city").alias("customer_city"),
-            F.col("state").alias("customer_state"),
-            F.col("postal_code").alias("customer_zip_code_prefix"),
-        )
+        self.compact_every = compact_every
+        columns = ("customer_id", *star.CUSTOMER_SURVIVOR_ORDER)
+        self.log = BatchLog(spark, root, {"survivors": project(RAW_SCHEMAS["shop_customers"], columns)})
 
-    def _rows(self, state: dict) -> DataFrame:
-        """Survivor rows of the base and of every batch after it, in source shape."""
-        parts = [self.spark.read.parquet(state["base"])] if state.get("base") else []
-        parts += [self.spark.read.parquet(path) for path in state["pending"]]
-        if not parts:
-            return _empty(self.spark, _CUSTOMER_SCHEMA)
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
-        return self._as_source(rows)
+    @staticmethod
+    def _survivors(customers: DataFrame) -> DataFrame:
+        names = {"person_id": "customer_unique_id", "city": "customer_city", "state": "customer_state", "postal_code": "customer_zip_code_prefix"}
+        return star.dim_customer(customers).select("customer_id", *(F.col(c).alias(name) for c, name in names.items()))
 
     def read(self) -> DataFrame:
-        return star.dim_customer(self._rows(self.ledger.load()))
+        return star.dim_customer(self.log.rows("survivors"))
 
     def merge(self, batch_id, customers: DataFrame) -> bool:
-        """Fold one batch of customer rows into the dimension; False if already applied."""
-        state = self.ledger.load()
-        state.setdefault("pending", [])
-        if batch_id in state["batches"]:
-            return False
-        cols = ("customer_id", "customer_unique_id", "customer_city", "customer_state", "customer_zip_code_prefix")
-        path = f"{self.root}/batches/{uuid.uuid4().hex}"
-        write_table(star.dim_customer(customers.select(*cols)), path, mode="errorifexists")
-        state["batches"].append(batch_id)
-        state["pending"].append(path)
-        self.ledger.save(state)
-        if self.compact_every and len(state["pending"]) >= self.compact_every:
+        """Take up one batch of customer rows; False if ``batch_id`` was merged before."""
+        added = self.log.append(batch_id, {"survivors": self._survivors(customers)})
+        if added and self.compact_every and len(self.log.applied()) % self.compact_every == 0:
             self.compact()
-        return True
+        return added
 
     def compact(self) -> bool:
-        """Write the folded dimension as the new base; False when nothing is pending."""
-        state = self.ledger.load()
-        if not state.get("pending"):
-            return False
-        path = f"{self.root}/versions/{uuid.uuid4().hex}"
-        write_table(star.dim_customer(self._rows(state)), path, mode="errorifexists")
-        state["base"], state["pending"] = path, []
-        self.ledger.save(state)
-        return True
-
-
-_CUSTOMER_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("customer_unique_id", T.StringType()),
-        T.StructField("customer_zip_code_prefix", T.StringType()),
-        T.StructField("customer_city", T.StringType()),
-        T.StructField("customer_state", T.StringType()),
-    ]
-)
+        return self.log.compact({"survivors": self._survivors})

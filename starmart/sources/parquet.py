@@ -84,23 +84,21 @@ def _versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted(found)
 
 
-def read_latest(spark: SparkSession, root: str, prefix: str) -> str | None:
-    """Text of the highest-numbered ``{root}/{prefix}.NNNNNNNNNN`` file, or None."""
+def latest_version(spark: SparkSession, root: str, prefix: str) -> tuple[int, str | None]:
+    """Number and text of the newest ``{root}/{prefix}.NNNNNNNNNN`` file; 0 and None before the first."""
     versions = _versions(spark, root, prefix)
-    return read_text(spark, f"{root.rstrip('/')}/{prefix}.{versions[-1]:010d}") if versions else None
+    if not versions:
+        return 0, None
+    return versions[-1], read_text(spark, f"{root.rstrip('/')}/{prefix}.{versions[-1]:010d}")
 
 
-def write_next(spark: SparkSession, root: str, prefix: str, text: str) -> int:
-    """Write ``text`` as the next numbered version of ``prefix``; returns its number.
+def write_version(spark: SparkSession, root: str, prefix: str, n: int, text: str) -> bool:
+    """Write ``text`` as version ``n`` of ``prefix``; False if another writer has taken that number.
 
-    Versions are only ever added, never replaced, so switching to a new version is
-    a single atomic rename on any file system.
+    Versions are only ever added, never replaced. A writer that has read version n - 1 and
+    gets n has missed no change.
     """
-    while True:
-        versions = _versions(spark, root, prefix)
-        n = versions[-1] + 1 if versions else 1
-        if write_bytes(spark, f"{root.rstrip('/')}/{prefix}.{n:010d}", text.encode("utf-8")):
-            return n
+    return write_bytes(spark, f"{root.rstrip('/')}/{prefix}.{n:010d}", text.encode("utf-8"))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -115,10 +113,11 @@ def new_run(root: str) -> str:
 
 def publish(spark: SparkSession, root: str, run_dir: str) -> None:
     """Make ``run_dir`` the current outputs of ``root``."""
-    write_next(spark, root, POINTER, run_dir)
+    while not write_version(spark, root, POINTER, latest_version(spark, root, POINTER)[0] + 1, run_dir):
+        pass
 
 
 def current_run(spark: SparkSession, root: str) -> str | None:
     """The published run folder of ``root``, or None before the first publish."""
-    text = read_latest(spark, root, POINTER)
+    _, text = latest_version(spark, root, POINTER)
     return text.strip() if text else None

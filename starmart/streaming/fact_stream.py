@@ -1,21 +1,19 @@
 """Keep the delivered-sales fact and its reports current over arriving files.
 
-Orders, order lines and payments arrive as Parquet files in three landing folders.
-One streaming query reads all three (oldest files first), and each micro-batch is
-merged into a :class:`~starmart.plans.stores.FactStore` under the micro-batch id.
-Spark's checkpoint records stream progress; the store's ledger makes the merge
-exactly-once when Spark replays a micro-batch after a stop. Nothing is dropped
-for lateness: a line joins its order whichever arrives first.
-
-Reports are kept as additive partial aggregates of each batch's new delivered
-lines (per customer, month, product and order), so a batch writes only its own
-small partials and reading a report sums them.
+Two streams share their saved progress's rules: Spark's checkpoint says which files were
+read, and the tables they fill skip a micro-batch that comes again after a stop. Nothing is
+dropped for lateness, and no Python runs in the tasks.
+
+* :func:`run_fact_stream` stores orders, lines and payments as they arrive; the fact is
+  joined from them when it is read.
+* :func:`run_order_totals_stream` keeps one row of sales figures per order in Spark's state
+  store, from which the customer, month and headline reports follow without the lines.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-
 from collections.abc import Callable, Mapping
 from functools import reduce
 
@@ -23,239 +21,135 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.money import as_money, finish_measures, half_up_div, merge_measures, sales_measures
+from starmart.functions.money import finish_measures, merge_measures
 from starmart.operators import sales
-from starmart.plans.stores import ITEM_COLS, ORDER_COLS, PAYMENT_COLS, FactStore
-from starmart.sources.parquet import current_run, publish, write_table
+from starmart.operators.star import DELIVERED
+from starmart.plans.batch_log import BatchLog
+from starmart.plans.stores import RECEIVED, FactStore
+from starmart.sources.parquet import current_run, publish, read_text, write_table
 from starmart.sources.schemas import RAW_SCHEMAS
 
-STREAMED = {"shop_orders": ORDER_COLS, "order_items": ITEM_COLS, "order_payments": PAYMENT_COLS}
-_MONEY = T.DecimalType(18, 2)
-
 
 def arrivals(spark: SparkSession, landing: Mapping[str, str], max_files_per_trigger: int = 64) -> DataFrame:
-    """One stream of the three sources, each row tagged with its ``source`` name."""
+    """One stream of the sources in ``landing`` (name to path), each row tagged with its ``source``."""
     streams = []
-    for name, cols in STREAMED.items():
-        stream = (
-            spark.readStream.schema(RAW_SCHEMAS[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing[name])
-        )
-        streams.append(stream.select(F.lit(name).alias("source"), *cols))
+    for name, path in landing.items():
+        stream = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+        streams.append(stream.select(F.lit(name).alias("source"), *RECEIVED[name]))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
 
-# Grains of the report partials kept with every batch, and their key columns.
-PARTIAL_GRAINS: dict[str, tuple[str, ...]] = {
-    "by_customer": ("customer_id",),
-    "by_month": ("year", "month"),
-    "by_product": ("product_id",),
-    "by_order": ("order_id",),
-}
-_KEY_FIELDS = [
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("product_id", T.StringType()),
-    T.StructField("order_id", T.StringType()),
-]
-PARTIAL_SCHEMA = T.StructType(
-    [T.StructField("grain", T.StringType())]
-    + _KEY_FIELDS
-    + [
-        T.StructField("n_lines", T.LongType()),
-        T.StructField("revenue", T.DecimalType(28, 2)),
-        T.StructField("n_priced", T.LongType()),
-    ]
-)
-
-
-def report_partials(lines: DataFrame) -> DataFrame:
-    """Additive measures of a batch's new lines at every report grain, in one table.
+def run_available(stream: DataFrame, mode: str, apply: Callable[[DataFrame, int, str], None], checkpoint: str) -> None:
+    """Give every micro-batch of what has arrived to ``apply``, with its number and the stream's identity; then stop.
 
-    Written in one job per batch; each report reads its own grain and sums.
+    The identity lies in the checkpoint, so it lasts over stops and changes with a new one.
     """
-    ts = F.col("purchased_at")
-    dated = lines.select("customer_id", "product_id", "order_id", "price", F.year(ts).alias("year"), F.month(ts).alias("month"))
-    parts = []
-    for grain, keys in PARTIAL_GRAINS.items():
-        agg = dated.groupBy(*keys).agg(*sales_measures())
-        cols = [F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType).alias(f.name) for f in _KEY_FIELDS]
-        parts.append(agg.select(F.lit(grain).alias("grain"), *cols, "n_lines", "revenue", "n_priced"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-PARTIALS: dict[str, Callable[[DataFrame], DataFrame]] = {"report_partials": report_partials}
-
-
-def publish_reports(store: FactStore, reports: Mapping[str, Callable[[FactStore], DataFrame]], root: str | None, batch_id) -> None:
-    """Store each report as a new version and make it current."""
-    if not reports:
-        return
-    if root is None:
-        raise ValueError("reports need a reports_root")
-    for name, build in reports.items():
-        version = f"{root}/{name}/versions/{batch_id}-{uuid.uuid4().hex}"
-        write_table(build(store), version)
-        publish(store.spark, f"{root}/{name}", version)
-
-
-def published_report(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current stored version of a report kept by the stream."""
-    version = current_run(spark, f"{root}/{name}")
-    if version is None:
-        raise FileNotFoundError(f"no published {name} below {root}")
-    return spark.read.parquet(version)
-
-
-def fold_partials(parts: DataFrame) -> DataFrame:
-    """Committed report partials summed per grain and key, for compaction."""
-    keys = ["grain"] + [f.name for f in _KEY_FIELDS]
-    folded = parts.groupBy(*keys).agg(*merge_measures())
-    return folded.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PARTIAL_SCHEMA.fields])
+    spark = stream.sparkSession
 
+    def each(batch: DataFrame, number: int) -> None:
+        apply(batch, number, json.loads(read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"])
 
-def compact(store: FactStore) -> bool:
-    """Fold the stream's committed batches, lines and report partials included."""
-    return store.compact({"report_partials": (PARTIAL_SCHEMA, fold_partials)})
+    writer = stream.writeStream.outputMode(mode).foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _partials(store: FactStore, grain: str) -> DataFrame:
-    rows = store.derived("report_partials", PARTIAL_SCHEMA).where(F.col("grain") == grain)
-    return rows.select(*PARTIAL_GRAINS[grain], "n_lines", "revenue", "n_priced")
-
-
-def run_fact_stream(
-    spark: SparkSession,
-    landing: Mapping[str, str],
-    store_root: str,
-    checkpoint: str,
-    max_files_per_trigger: int = 64,
-    partials: Mapping[str, Callable[[DataFrame], DataFrame]] = PARTIALS,
-) -> FactStore:
-    """Process every file available now, merging micro-batches into the store; then stop.
-
-    Rerun with the same ``checkpoint`` and ``store_root`` to resume: files already
-    processed are not read again and a replayed micro-batch is skipped.
-    """
+def run_fact_stream(spark: SparkSession, landing: Mapping[str, str], store_root: str, checkpoint: str, max_files_per_trigger: int = 64) -> FactStore:
+    """Store every file that has arrived, then stop; run again with the same folders to resume."""
     store = FactStore(spark, store_root)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, number: int, stream: str) -> None:
         batch = batch.persist()
         try:
-            parts = {name: batch.where(F.col("source") == name).select(*cols) for name, cols in STREAMED.items()}
-            store.merge(batch_id, parts["shop_orders"], parts["order_items"], parts["order_payments"], partials)
+            store.merge(number, *(batch.where(F.col("source") == name) for name in RECEIVED), stream)
         finally:
             batch.unpersist()
 
-    query = (
-        arrivals(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_available(arrivals(spark, landing, max_files_per_trigger), "append", apply, checkpoint)
     return store
 
 
-def run_fact_state_stream(
-    spark: SparkSession,
-    landing: Mapping[str, str],
-    store_root: str,
-    checkpoint: str,
-    max_files_per_trigger: int = 64,
-    partials: Mapping[str, Callable[[DataFrame], DataFrame]] = PARTIALS,
-    reports: Mapping[str, Callable[[FactStore], DataFrame]] | None = None,
-    reports_root: str | None = None,
-    compact_every: int | None = None,
-    salts: int = 1,
-) -> FactStore:
-    """Like :func:`run_fact_stream`, but with order state kept in Spark's state store.
-
-    ``reports`` (name → function of the store) are republished below
-    ``reports_root`` after every micro-batch, each as a new version switched in by
-    a pointer file; read them with :func:`published_report`. With ``compact_every``
-    the store is compacted after every that many committed batches; ``salts``
-    spreads very large orders over several tasks (see
-    :func:`starmart.streaming.order_state.order_events`).
-
-    Each micro-batch costs time in proportion to its own size: the keyed operator of
-    :mod:`starmart.streaming.order_state` completes lines and payment rollups, and the
-    batch only appends them (with the report partials) to the store under its id.
-    """
-    from starmart.session import ship_package
-    from starmart.streaming.order_state import order_events
+ORDER_TOTALS = (
+    T.StructType()
+    .add("order_id", T.StringType())
+    .add("batch", T.LongType())
+    .add("customer_id", T.StringType())
+    .add("delivered", T.BooleanType())
+    .add("purchased_at", T.TimestampNTZType())
+    .add("n_lines", T.LongType())
+    .add("revenue", T.DecimalType(28, 2))
+    .add("n_priced", T.LongType())
+)
 
-    ship_package(spark)
-    store = FactStore(spark, store_root)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            lines = batch.where(F.col("kind") == "line")
-            rollups = batch.where(F.col("kind") == "rollup")
-            applied = store.append(batch_id, lines, rollups, partials)
-        finally:
-            batch.unpersist()
-        if applied and compact_every and len(store.applied()) % compact_every == 0:
-            compact(store)
-        publish_reports(store, reports or {}, reports_root, batch_id)
-
-    query = (
-        order_events(arrivals(spark, landing, max_files_per_trigger), salts)
-        .writeStream.outputMode("append")
-        .foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return store
+class OrderTotals:
+    """The newest sales figures of each order, as a stream has counted them."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.log = BatchLog(spark, root, {"totals": ORDER_TOTALS})
 
-def customer_profile(store: FactStore) -> DataFrame:
-    parts = _partials(store, "by_customer")
-    return parts.groupBy("customer_id").agg(*merge_measures()).select("customer_id", *finish_measures())
+    @staticmethod
+    def newest(rows: DataFrame) -> DataFrame:
+        rest = [c for c in ORDER_TOTALS.names if c != "order_id"]
+        return rows.groupBy("order_id").agg(F.max_by(F.struct(*rest), "batch").alias("t")).select("order_id", "t.*")
 
+    def sold(self) -> DataFrame:
+        """Delivered orders that have lines."""
+        return self.newest(self.log.rows("totals")).where("delivered and n_lines > 0")
 
-def monthly_trend(store: FactStore) -> DataFrame:
-    parts = _partials(store, "by_month")
-    return (
-        parts.groupBy("year", "month")
-        .agg(*merge_measures())
-        .select("year", "month", *finish_measures())
-        .orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
-    )
+    def compact(self) -> bool:
+        return self.log.compact({"totals": self.newest})
 
+    def customer_profile(self) -> DataFrame:
+        return self.sold().groupBy("customer_id").agg(*merge_measures()).select("customer_id", *finish_measures())
 
-def top_categories(store: FactStore, dim_product: DataFrame, n: int = sales.TOP_N) -> DataFrame:
-    parts = _partials(store, "by_product")
-    per_product = parts.groupBy("product_id").agg(*merge_measures())
-    per_category = per_product.join(dim_product.select("product_id", "category"), "product_id", "left")
-    return (
-        per_category.groupBy("category")
-        .agg(*merge_measures())
-        .select("category", *finish_measures())
-        .orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_last())
-        .limit(n)
-    )
+    def monthly_trend(self) -> DataFrame:
+        month = (F.year("purchased_at").alias("year"), F.month("purchased_at").alias("month"))
+        trend = self.sold().groupBy(*month).agg(*merge_measures()).select("year", "month", *finish_measures())
+        return trend.orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
 
+    def sales_kpis(self) -> DataFrame:
+        return sales.kpis_of_orders(self.sold())
 
-def sales_kpis(store: FactStore) -> DataFrame:
-    """Headline figures; an order whose lines arrive in several batches counts once."""
-    parts = _partials(store, "by_order")
-    per_order = parts.groupBy("order_id").agg(*merge_measures())
-    return sales_kpis_from_orders(per_order)
 
+def run_order_totals_stream(spark: SparkSession, landing: Mapping[str, str], root: str, checkpoint: str, max_files_per_trigger: int = 64) -> OrderTotals:
+    """Count every order and line that has arrived, then stop; run again with the same folders to resume.
 
-def sales_kpis_from_orders(per_order: DataFrame) -> DataFrame:
-    totals = per_order.agg(F.count(F.lit(1)).alias("n_orders"), *merge_measures())
-    return totals.select(
-        as_money(F.col("revenue")).alias("revenue"),
-        F.coalesce(F.col("n_lines"), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.col("n_orders").cast("bigint").alias("n_orders"),
-        half_up_div(F.col("revenue"), F.col("n_priced")).alias("avg_price"),
-        half_up_div(F.col("revenue"), F.col("n_orders")).alias("avg_order_value"),
+    ``landing`` needs only ``shop_orders`` and ``order_items``. A micro-batch writes the
+    figures of the orders it touches.
+    """
+    totals = OrderTotals(spark, root)
+    line = F.col("source") == "order_items"
+    rows = arrivals(spark, {n: landing[n] for n in ("shop_orders", "order_items")}, max_files_per_trigger)
+    # An order has one row, so the maximum of a column is its value.
+    counted = rows.groupBy("order_id").agg(
+        F.max("customer_id").alias("customer_id"),
+        F.max(F.coalesce(F.col("order_status") == DELIVERED, F.lit(False))).alias("delivered"),
+        F.max("order_purchase_timestamp").alias("purchased_at"),
+        F.count_if(line).alias("n_lines"),
+        F.sum("price").alias("revenue"),
+        F.count("price").alias("n_priced"),
     )
+
+    def apply(batch: DataFrame, number: int, stream: str) -> None:
+        if not totals.log.append(number, {"totals": batch.withColumn("batch", F.lit(number).cast("long"))}, stream):
+            # A batch that comes again must still run, or its state isn't saved.
+            batch.write.format("noop").mode("overwrite").save()
+
+    run_available(counted, "update", apply, checkpoint)
+    return totals
+
+
+def publish_report(report: DataFrame, root: str) -> DataFrame:
+    """Store ``report`` as the current version below ``root``; returns it as stored."""
+    version = f"{root}/versions/{uuid.uuid4().hex}"
+    write_table(report, version)
+    publish(report.sparkSession, root, version)
+    return published_report(report.sparkSession, root)
+
+
+def published_report(spark: SparkSession, root: str) -> DataFrame:
+    """The current stored version of a report."""
+    version = current_run(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no published report below {root}")
+    return spark.read.parquet(version)

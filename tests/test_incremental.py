@@ -1,10 +1,12 @@
 """Batch merges and streams over invented arrivals equal the batch result over all rows."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fixtures import catalog
 from starmart.operators import sales, star
-from starmart.plans.stores import CustomerDimensionStore, FactStore
+from starmart.plans.batch_log import BatchLog
+from starmart.plans.stores import RECEIVED, CustomerDimensionStore, FactStore
 from starmart.streaming import fact_stream, status_stream
 
 
@@ -40,17 +42,42 @@ def test_fact_store_merges_in_any_arrival_order(spark, cat, tmp_dir):
         store.read().collect()
     assert not store.merge("b1", orders[1], items[1], payments[1])
     assert as_set(store.read()) == expected
+    assert store.compact() and not store.compact()
+    assert as_set(store.read()) == expected
 
 
-def test_fact_store_partial_batch_is_invisible_until_reapplied(spark, cat, tmp_dir):
+def test_fact_store_stopped_batch_is_invisible(spark, cat, tmp_dir):
     store = FactStore(spark, tmp_dir)
-    store.merge("b0", cat["shop_orders"], cat["order_items"].limit(0), cat["order_payments"])
-    assert store.read().count() == 0
-    store._write("items", (1, "abandoned"), cat["order_items"].select("order_id", "product_id", "seller_id", "price", "freight_value"))
+    none = {name: cat[name].limit(0) for name in RECEIVED}
+    store.merge("b0", cat["shop_orders"], none["order_items"], cat["order_payments"])
+    # Rows that a batch has written before it stopped.
+    store.log._write({name: cat[name] for name in RECEIVED})
     assert store.read().count() == 0
-    store.merge("b1", cat["shop_orders"].limit(0), cat["order_items"], cat["order_payments"].limit(0))
-    expected = as_set(star.fact_sales(cat["order_items"], cat["shop_orders"], cat["order_payments"]))
-    assert as_set(store.read()) == expected
+    store.merge("b1", none["shop_orders"], cat["order_items"], none["order_payments"])
+    assert as_set(store.read()) == as_set(star.fact_sales(cat["order_items"], cat["shop_orders"], cat["order_payments"]))
+
+
+def test_two_writers_keep_both_batches(spark, cat, tmp_dir, monkeypatch):
+    """The second writer commits between the first one's reading and writing of the ledger."""
+    first, second = FactStore(spark, tmp_dir), FactStore(spark, tmp_dir)
+    orders, items, payments = (cat[name] for name in RECEIVED)
+    plain = first.log._write
+
+    def write_while_another_commits(tables):
+        assert second.merge("other", orders, items.limit(0), payments.limit(0))
+        return plain(tables)
+
+    monkeypatch.setattr(first.log, "_write", write_while_another_commits)
+    load, seen = first.log._state, []
+
+    def stale_once():
+        seen.append(load() if len(seen) != 1 else (0, {"batches": [], "folders": [], "stream": None}))
+        return seen[-1]
+
+    monkeypatch.setattr(first.log, "_state", stale_once)
+    assert first.merge("mine", orders.limit(0), items, payments)
+    assert second.log.applied() == ["other", "mine"]
+    assert as_set(second.read()) == as_set(star.fact_sales(items, orders, payments))
 
 
 @pytest.mark.parametrize("compact_every", [None, 1, 2])
@@ -76,27 +103,63 @@ def _land(spark, cat, landing, part, order_ids):
         df.coalesce(1).write.mode("append").parquet(f"{landing}/{name}/{part}")
 
 
-@pytest.mark.parametrize("runner", ["run_fact_stream", "run_fact_state_stream"])
-def test_stream_with_stop_and_resume(spark, cat, tmp_dir, runner):
-    run = getattr(fact_stream, runner)
-    landing = f"{tmp_dir}/landing"
-    paths = {n: f"{landing}/{n}/*/*.parquet" for n in fact_stream.STREAMED}
-    _land(spark, cat, landing, "p0", ["o1", "o2", "o3", "o9"])
-    run(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", max_files_per_trigger=1)
-    _land(spark, cat, landing, "p1", ["o4", "o5", "o6", "o7"])
+def landing_paths(tmp_dir):
+    return {name: f"{tmp_dir}/landing/{name}/*/*.parquet" for name in RECEIVED}
+
+
+def test_fact_stream_with_stop_and_resume(spark, cat, tmp_dir):
+    run = lambda: fact_stream.run_fact_stream(spark, landing_paths(tmp_dir), f"{tmp_dir}/store", f"{tmp_dir}/ckpt", max_files_per_trigger=1)
+    _land(spark, cat, f"{tmp_dir}/landing", "p0", ["o1", "o2", "o3", "o9"])
+    run()
+    _land(spark, cat, f"{tmp_dir}/landing", "p1", ["o4", "o5", "o6", "o7"])
     # A repeat of o1's payments arrives after the order and its lines were processed.
-    cat["order_payments"].where("order_id = 'o1'").coalesce(1).write.parquet(f"{landing}/order_payments/p2")
-    run(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", max_files_per_trigger=1)
-    store = run(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", max_files_per_trigger=1)
+    cat["order_payments"].where("order_id = 'o1'").coalesce(1).write.parquet(f"{tmp_dir}/landing/order_payments/p2")
+    run()
+    store = run()
     payments = cat["order_payments"].unionByName(cat["order_payments"].where("order_id = 'o1'"))
-    fact = star.fact_sales(cat["order_items"], cat["shop_orders"], payments)
+    assert as_set(store.read()) == as_set(star.fact_sales(cat["order_items"], cat["shop_orders"], payments))
+    store.compact()
+    assert as_set(store.write_fact(f"{tmp_dir}/fact")) == as_set(store.read())
+
+
+def check_totals(totals, lines):
+    assert as_set(totals.customer_profile()) == as_set(sales.customer_profile(lines))
+    assert totals.monthly_trend().collect() == sales.monthly_trend(lines).collect()
+    assert totals.sales_kpis().collect() == sales.sales_kpis(lines).collect()
+
+
+def test_order_totals_after_a_stop_between_the_two_commits(spark, cat, tmp_dir, monkeypatch):
+    """The batch is in the tables, but Spark hasn't noted it as done and runs it again."""
+    run = lambda: fact_stream.run_order_totals_stream(spark, landing_paths(tmp_dir), f"{tmp_dir}/totals", f"{tmp_dir}/ckpt")
     lines = star.delivered_lines(cat["order_items"], cat["shop_orders"])
-    assert as_set(store.read()) == as_set(fact)
-    assert as_set(fact_stream.customer_profile(store)) == as_set(sales.customer_profile(lines))
-    assert fact_stream.monthly_trend(store).collect() == sales.monthly_trend(lines).collect()
-    assert fact_stream.sales_kpis(store).collect() == sales.sales_kpis(lines).collect()
-    dim = star.dim_product(cat["products"], cat["category_names"])
-    assert fact_stream.top_categories(store, dim).collect() == sales.top_categories(lines, dim).collect()
+    _land(spark, cat, f"{tmp_dir}/landing", "p0", ["o1", "o2", "o9"])
+    append = BatchLog.append
+
+    def append_then_stop(self, *batch):
+        append(self, *batch)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(BatchLog, "append", append_then_stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    known = run().log.applied()
+    assert len(known) == 1
+    _land(spark, cat, f"{tmp_dir}/landing", "p1", ["o3", "o4", "o5", "o6", "o7"])
+    totals = run()
+    assert totals.log.applied() == [0, 1]
+    check_totals(totals, lines)
+    assert totals.compact()
+    check_totals(totals, lines)
+
+
+def test_new_progress_on_old_tables_is_refused(spark, cat, tmp_dir):
+    _land(spark, cat, f"{tmp_dir}/landing", "p0", ["o1", "o2"])
+    run = lambda ckpt: fact_stream.run_fact_stream(spark, landing_paths(tmp_dir), f"{tmp_dir}/store", f"{tmp_dir}/{ckpt}")
+    rows = run("first").read().count()
+    with pytest.raises(StreamingQueryException, match="ForeignStream"):
+        run("second")
+    assert run("first").read().count() == rows
 
 
 def test_status_stream_with_resume(spark, cat, tmp_dir):
@@ -110,51 +173,3 @@ def test_status_stream_with_resume(spark, cat, tmp_dir):
     status_stream.run_status_counts(spark, path, f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
     got = status_stream.status_counts(spark, f"{tmp_dir}/out").collect()
     assert got == audit.value_counts(cat["shop_orders"], "order_status").collect()
-
-
-def test_compaction_keeps_the_fact_and_reports(spark, cat, tmp_dir):
-    orders = split(cat["shop_orders"], "order_id", [["o2", "o3"], ["o1", "o4"], ["o5", "o6", "o7"]])
-    items = split(cat["order_items"], "order_id", [["o1", "o9"], ["o2", "o4"], ["o3", "o5", "o7"]])
-    payments = [
-        cat["order_payments"].where("order_id = 'o2'"),
-        cat["order_payments"].where("order_id IN ('o3', 'o5') OR (order_id = 'o1' AND payment_sequential = 1)"),
-        cat["order_payments"].where("order_id = 'o1' AND payment_sequential = 2"),
-    ]
-    store = FactStore(spark, tmp_dir)
-    store.merge("b0", orders[0], items[0], payments[0], fact_stream.PARTIALS)
-    store.merge("b1", orders[1], items[1], payments[1], fact_stream.PARTIALS)
-    assert fact_stream.compact(store)
-    assert not fact_stream.compact(store)
-    store.merge("b2", orders[2], items[2], payments[2], fact_stream.PARTIALS)
-    assert fact_stream.compact(store)
-    expected = as_set(star.fact_sales(cat["order_items"], cat["shop_orders"], cat["order_payments"]))
-    assert as_set(store.read()) == expected
-    lines = star.delivered_lines(cat["order_items"], cat["shop_orders"])
-    assert as_set(fact_stream.customer_profile(store)) == as_set(sales.customer_profile(lines))
-    assert fact_stream.sales_kpis(store).collect() == sales.sales_kpis(lines).collect()
-
-
-def test_state_stream_keeps_reports_current(spark, cat, tmp_dir):
-    landing = f"{tmp_dir}/landing"
-    paths = {n: f"{landing}/{n}/*/*.parquet" for n in fact_stream.STREAMED}
-    kept = {"reports": {"monthly_trend": fact_stream.monthly_trend}, "reports_root": f"{tmp_dir}/reports", "compact_every": 1}
-    _land(spark, cat, landing, "p0", ["o1", "o2"])
-    fact_stream.run_fact_state_stream(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", **kept)
-    first = fact_stream.published_report(spark, f"{tmp_dir}/reports", "monthly_trend").count()
-    _land(spark, cat, landing, "p1", ["o3", "o4", "o5", "o6", "o7", "o9"])
-    fact_stream.run_fact_state_stream(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", **kept)
-    lines = star.delivered_lines(cat["order_items"], cat["shop_orders"])
-    got = fact_stream.published_report(spark, f"{tmp_dir}/reports", "monthly_trend")
-    assert first == 1
-    assert as_set(got) == as_set(sales.monthly_trend(lines))
-
-
-def test_salted_state_stream(spark, cat, tmp_dir):
-    landing = f"{tmp_dir}/landing"
-    paths = {n: f"{landing}/{n}/*/*.parquet" for n in fact_stream.STREAMED}
-    _land(spark, cat, landing, "p0", ["o1", "o2", "o3", "o9"])
-    fact_stream.run_fact_state_stream(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", salts=3)
-    _land(spark, cat, landing, "p1", ["o4", "o5", "o6", "o7"])
-    store = fact_stream.run_fact_state_stream(spark, paths, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", salts=3)
-    fact = star.fact_sales(cat["order_items"], cat["shop_orders"], cat["order_payments"])
-    assert as_set(store.read()) == as_set(fact)
