@@ -5,8 +5,8 @@
     python -m starmart fact_sales /data/raw --out /data/star/fact_sales --format parquet
 
 Queries are the ``(spark, root)`` functions of :mod:`starmart.plans`. Stored outputs
-are replaced on a rerun. Without ``--master`` the session comes from the environment
-(``spark-submit``), or a local one is started.
+are replaced on a rerun. Without ``--master`` the environment names the master
+(``spark-submit``, ``spark-defaults.conf``).
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from starmart.plans import audits, jobs, reports, segmentation, star_tables
+from starmart.plans import audits, insights, jobs, reports, segmentation, star_tables
 
-_MODULES = (audits, star_tables, reports, segmentation, jobs)
+_MODULES = (audits, star_tables, reports, segmentation, insights, jobs)
 
 
 def available_queries() -> dict:
@@ -36,12 +36,12 @@ def available_queries() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="starmart", description="Run one retail analytics query.")
     parser.add_argument("query", nargs="?", help="query name (see --list)")
-    parser.add_argument("root", nargs="?", help="folder holding <source>.parquet for each raw source")
+    parser.add_argument("root", nargs="?", help="folder holding <source>.parquet for each raw source, or CSV files and a manifest.json")
     parser.add_argument("--list", action="store_true", help="list the available queries")
     parser.add_argument("--out", help="store the rows at this path instead of showing them")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not storing")
-    parser.add_argument("--master", help="Spark master for a new session, for example local[8]")
+    parser.add_argument("--master", help="Spark master, passed on unchanged (for example yarn or local[8])")
     args = parser.parse_args(argv)
 
     queries = available_queries()
@@ -51,15 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.query not in queries or not args.root:
         parser.error(f"give a query ({', '.join(queries)}) and the raw folder")
 
-    from pyspark.sql import SparkSession
+    from starmart.session import cluster_session
 
-    from starmart.session import local_session
-
-    if args.master:
-        cores = args.master[len("local[") : -1] if args.master.startswith("local[") else None
-        spark = local_session(cores=int(cores)) if cores and cores.isdigit() else local_session()
-    else:
-        spark = SparkSession.getActiveSession() or local_session()
+    spark = cluster_session(args.master)
     df = queries[args.query](spark, args.root)
     if args.out:
         if args.format == "csv":

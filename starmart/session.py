@@ -27,6 +27,15 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_session(master: str | None = None, app_name: str = "starmart") -> SparkSession:
+    """Start (or reuse) a session with the recommended settings on the master that the environment names.
+
+    A given ``master`` is passed on unchanged.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_CONF)
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "starmart") -> SparkSession:
     """Start (or reuse) a local session with the recommended settings and no web UI."""
     builder = (

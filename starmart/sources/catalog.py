@@ -1,4 +1,7 @@
-"""Load the raw sources from Parquet with their declared schemas.
+"""Load the raw sources with their declared schemas, from Parquet or from CSV.
+
+A raw folder holds ``<source>.parquet`` files, or a ``manifest.json`` that maps source
+names to CSV files or folders beside it (see :func:`starmart.sources.csv.write_manifest`).
 
 A source whose file is missing, or that lacks a declared column, fails the load
 instead of silently yielding NULL columns.
@@ -12,11 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.sources.schemas import RAW_SCHEMAS, RAW_SOURCES
-
-
-class SchemaMismatch(ValueError):
-    """A source lacks a declared column or carries an incompatible type."""
+from starmart.sources.csv import read_listed_csv, read_manifest
+from starmart.sources.schemas import RAW_SCHEMAS, RAW_SOURCES, SchemaMismatch
 
 
 def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
@@ -43,7 +43,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw source from ``{root}/{name}.parquet``, conformed to its declared schema."""
+    """One raw source below ``root``, conformed to its declared schema."""
+    manifest = read_manifest(spark, root)
+    if manifest is not None:
+        return read_listed_csv(spark, root, manifest, name)
     return conform(spark.read.parquet(table_path(root, name)), RAW_SCHEMAS[name], name)
 
 

@@ -8,12 +8,16 @@ form (money columns are decimals, which Spark prints plainly).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starmart.sources.schemas import RAW_SCHEMAS
+from starmart.sources.parquet import read_text, write_bytes
+from starmart.sources.schemas import RAW_SCHEMAS, SchemaMismatch
+
+MANIFEST = "manifest.json"
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -80,3 +84,32 @@ def read_raw_csv(spark: SparkSession, root: str, names=None, strict: bool = True
 def write_raw_csv(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
     """Write raw sources as ``{root}/{name}.csv`` folders in the format read back above."""
     return {n: write_csv(df, f"{root.rstrip('/')}/{n}.csv") for n, df in tables.items()}
+
+
+def write_manifest(spark: SparkSession, root: str, files: Mapping[str, str]) -> None:
+    """Say which file or folder below ``root`` holds each source; a manifest is written once."""
+    if not write_bytes(spark, f"{root.rstrip('/')}/{MANIFEST}", json.dumps(dict(files)).encode()):
+        raise FileExistsError(f"{root} has a manifest")
+
+
+def read_manifest(spark: SparkSession, root: str) -> dict[str, str] | None:
+    """Source name to CSV file name for the raw folder ``root``; None if it has no manifest."""
+    text = read_text(spark, f"{root.rstrip('/')}/{MANIFEST}")
+    return None if text is None else json.loads(text)
+
+
+def read_listed_csv(spark: SparkSession, root: str, manifest: Mapping[str, str], name: str) -> DataFrame:
+    """One source from the CSV that the manifest names, with its declared types.
+
+    Columns are found by their header; a source that isn't listed, a missing file or a missing column fails.
+    """
+    if name not in manifest:
+        raise FileNotFoundError(f"the manifest in {root} lists no {name}")
+    path, schema = f"{root.rstrip('/')}/{manifest[name]}", RAW_SCHEMAS[name]
+    multiline = name in MULTILINE_SOURCES
+    header = spark.read.options(**_COMMON).option("multiLine", str(multiline)).csv(path).columns
+    missing = [c for c in schema.names if c not in header]
+    if missing:
+        raise SchemaMismatch(f"{name}: missing columns {missing}")
+    given = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in header])
+    return read_csv(spark, path, given, multiline=multiline).select(*schema.names)
