@@ -9,14 +9,16 @@ recomputes nothing older than the checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
 import math
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import half_up_div
+from starmart.sources.parquet import read_text, write_bytes
 
 FEATURES = ("f_lines", "f_revenue", "f_avg_price")
 SCALED = ("z_lines", "z_revenue", "z_avg_price")
@@ -27,18 +29,19 @@ PREMIUM, RECURRING, OCCASIONAL = "Premium", "Recurrente", "Ocasional"
 
 Centres = dict[int, tuple[float, ...]]
 
-# Points per partition of the deterministic layout used before MLlib's seeded k-means.
-POINTS_PER_PARTITION = 1_000_000
-
 
 class SegmentationError(ValueError):
     """Input that segmentation cannot use, such as a NULL feature."""
 
 
-def feature_vectors(profile: DataFrame, key: str = "customer_id") -> DataFrame:
-    """The three already rounded profile measures as doubles, for rows with no NULL measure."""
+def feature_vectors(profile: DataFrame, key: str = "customer_id", keep: Sequence[str] = ()) -> DataFrame:
+    """The three already rounded profile measures as doubles, for rows with no NULL measure.
+
+    ``keep`` names profile columns to carry along.
+    """
     return profile.where(F.col("revenue").isNotNull() & F.col("avg_price").isNotNull()).select(
         key,
+        *keep,
         F.col("n_lines").cast("double").alias("f_lines"),
         F.col("revenue").cast("double").alias("f_revenue"),
         F.col("avg_price").cast("double").alias("f_avg_price"),
@@ -108,9 +111,9 @@ def standardise(
     return features.select(*keep, *exprs)
 
 
-def scaled_features(features: DataFrame, key: str = "customer_id") -> DataFrame:
+def scaled_features(features: DataFrame, key: str = "customer_id", keep: Sequence[str] = ()) -> DataFrame:
     """Standardised features (z-scores with the sample deviation), one row per key."""
-    return standardise(features, feature_moments(features), keep=(key,))
+    return standardise(features, feature_moments(features), keep=(key, *keep))
 
 
 def squared_distance(cols: Sequence[str], centre: Sequence[float]) -> Column:
@@ -123,8 +126,10 @@ def squared_distance(cols: Sequence[str], centre: Sequence[float]) -> Column:
 
 
 def nearest_centre(centres: Centres, cols: Sequence[str] = SCALED) -> Column:
-    """Segment number of the nearest centre; ties go to the lower number."""
+    """Segment number of the nearest centre; ties go to the lower number. NULL without centres."""
     ids = sorted(centres)
+    if not ids:
+        return F.lit(None).cast("int")
     dists = [squared_distance(cols, centres[i]) for i in ids]
     if len(ids) == 1:
         return F.lit(ids[0])
@@ -184,10 +189,8 @@ def with_centres(assigned: DataFrame, centres: Centres, out: Sequence[str] = CEN
     """Attach each point's segment centre coordinates as columns."""
     exprs = []
     for j, o in enumerate(out):
-        e = None
-        for seg, c in sorted(centres.items()):
-            e = F.when(F.col("segment") == seg, F.lit(float(c[j]))) if e is None else e.when(F.col("segment") == seg, F.lit(float(c[j])))
-        exprs.append(e.alias(o))
+        own = [F.when(F.col("segment") == seg, F.lit(float(c[j]))) for seg, c in sorted(centres.items())]
+        exprs.append(F.coalesce(*own, F.lit(None).cast("double")).alias(o))
     return assigned.select("*", *exprs)
 
 
@@ -197,35 +200,34 @@ def kmeans_mllib(
     k: int = 3,
     seed: int = 42,
     key: str = "customer_id",
-    layout_partitions: int | None = None,
-    max_refine: int = 100,
+    layout_partitions: int = 64,
+    tolerance: float = 1e-7,
 ) -> tuple[DataFrame, Centres]:
     """MLlib k-means (k-means|| start, seed), refined to an exact Lloyd fixed point.
 
     MLlib's seeded start samples per partition, so the points are first laid out
-    deterministically: range-partitioned and sorted on ``key`` into a number of
-    partitions that depends only on the number of points. The same data then gives
-    the same centres on any cluster and with any session settings. MLlib stops when centres move less than
-    its tolerance; the refinement continues Lloyd steps until the centres equal the
-    means of their members, so every point is assigned to its nearest centre.
+    deterministically: range-partitioned on ``key`` into ``layout_partitions`` and sorted
+    there. The same data then gives the same centres on any cluster. MLlib stops after a
+    fixed number of steps or when centres move little; the refinement goes on until no
+    coordinate of a centre moves by more than ``tolerance``. Without points there are no centres.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    n_parts = layout_partitions or max(1, -(-points.count() // POINTS_PER_PARTITION))
-    laid_out = _stable(points.repartitionByRange(n_parts, key).sortWithinPartitions(key))
+    laid_out = _stable(points.repartitionByRange(layout_partitions, key).sortWithinPartitions(key))
+    if laid_out.isEmpty():
+        return assign(laid_out, {}, cols), {}
     vectors = VectorAssembler(inputCols=list(cols), outputCol="__features").transform(laid_out)
     model = KMeans(k=k, seed=seed, featuresCol="__features", predictionCol="__pred").fit(vectors)
     centres: Centres = {i: tuple(float(v) for v in c) for i, c in enumerate(model.clusterCenters())}
-    for _ in range(max_refine):
+    converged = False
+    while not converged:
         means = centre_means(assign(laid_out, centres, cols), cols)
         shift = max(
             (max(abs(a - b) for a, b in zip(means[s], centres[s])) for s in means if s in centres), default=0.0
         )
-        converged = set(means) == set(centres) and shift <= 1e-12
+        converged = set(means) == set(centres) and shift <= tolerance
         centres = means
-        if converged:
-            break
     return assign(laid_out, centres, cols), centres
 
 
@@ -370,3 +372,27 @@ def segment_state_mix(assigned: DataFrame, dim_customer: DataFrame) -> DataFrame
         F.col("n_customers").cast("bigint").alias("n_customers"),
         (F.col("n_customers") * 100.0 / per_state).cast("double").alias("pct_of_state"),
     )
+
+
+def fit_model(profile: DataFrame) -> dict:
+    """The moments of the features and the repeatable centres fitted on them, as plain values."""
+    features = _stable(feature_vectors(profile))
+    moments = feature_moments(features)
+    _, centres = kmeans_repeatable(standardise(features, moments))
+    return {"moments": moments, "centres": {str(segment): centre for segment, centre in centres.items()}}
+
+
+def save_model(model: dict, spark: SparkSession, path: str) -> None:
+    """Store a fitted model as one small file; an existing one is never replaced."""
+    if not write_bytes(spark, path, json.dumps(model).encode()):
+        raise FileExistsError(path)
+
+
+def score_with_model(profile: DataFrame, spark: SparkSession, path: str, key: str = "customer_id") -> DataFrame:
+    """Scaled features and segment of each customer by a stored model; all NULL if it was fitted on nobody."""
+    model = json.loads(read_text(spark, path))
+    centres = {int(segment): tuple(centre) for segment, centre in model["centres"].items()}
+    points = standardise(feature_vectors(profile, key), model["moments"], keep=(key,))
+    if not centres:
+        points = points.select(key, *(F.lit(None).cast("double").alias(c) for c in SCALED))
+    return assign(points, centres)

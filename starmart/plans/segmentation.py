@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators import sales, segments
 from starmart.plans.base import dim_customer, lines
-from starmart.session import reliable
+from starmart.session import new_work_dir, reliable
+from starmart.sources.parquet import read_tables, write_table
 
 
 def _profile(spark: SparkSession, root: str) -> DataFrame:
@@ -22,31 +23,22 @@ def scaled_features(spark: SparkSession, root: str) -> DataFrame:
     return segments.scaled_features(segments.feature_vectors(_profile(spark, root)))
 
 
-def _segmented(spark: SparkSession, root: str, method) -> tuple[DataFrame, DataFrame, dict]:
-    """The customer profile (computed once), its points with their segment, and the centres."""
-    profile = reliable(_profile(spark, root))
-    points = segments.scaled_features(segments.feature_vectors(profile))
-    assigned, centres = method(points)
-    return profile, assigned, centres
+MEASURES = ("n_lines", "revenue", "avg_price")
 
 
-def repeatable_segments(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
-    """Scaled customer points with their repeatable segment, and the final centres."""
-    _, assigned, centres = _segmented(spark, root, segments.kmeans_repeatable)
-    return assigned, centres
+def measured_points(profile: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Scaled points that carry the unscaled measures along; the profile is computed once."""
+    return segments.scaled_features(segments.feature_vectors(reliable(profile), key, MEASURES), key, MEASURES)
 
 
-def seeded_segments(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
-    """Scaled customer points with their MLlib (k = 3, seed 42) segment, and the centres."""
-    _, assigned, centres = _segmented(spark, root, segments.kmeans_mllib)
-    return assigned, centres
+def repeatable_segments(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
+    """Customer points and measures with their repeatable segment, and the final centres."""
+    return segments.kmeans_repeatable(measured_points(_profile(spark, root)))
 
 
-def _with_measures(profile: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Segment rows with the unscaled profile measures."""
-    return assigned.select("customer_id", "segment").join(profile, "customer_id", "inner").select(
-        "customer_id", "n_lines", "revenue", "avg_price", "segment"
-    )
+def seeded_segments(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
+    """Customer points and measures with their MLlib (k = 3, seed 42) segment, and the centres."""
+    return segments.kmeans_mllib(measured_points(_profile(spark, root)))
 
 
 def kmeans_repeatable(spark: SparkSession, root: str) -> DataFrame:
@@ -60,8 +52,8 @@ def kmeans_centers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_assignments(spark: SparkSession, root: str) -> DataFrame:
-    profile, assigned, _ = _segmented(spark, root, segments.kmeans_mllib)
-    return _with_measures(profile, assigned)
+    assigned, _ = seeded_segments(spark, root)
+    return assigned.select("customer_id", *MEASURES, "segment")
 
 
 def kmeans_seeded_reproduction(spark: SparkSession, root: str) -> DataFrame:
@@ -73,14 +65,25 @@ def kmeans_seeded_reproduction(spark: SparkSession, root: str) -> DataFrame:
     return segments.with_centres(assigned, centres).select("customer_id", "segment", *segments.CENTRE)
 
 
+def store_silhouette(assigned: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Store the silhouette of every customer and their mean as tables; returns both as stored."""
+    scored = segments.silhouette(assigned).select("customer_id", "segment", "silhouette")
+    write_table(scored, f"{out_dir}/silhouette")
+    stored = read_tables(scored.sparkSession, out_dir, ["silhouette"])["silhouette"]
+    write_table(stored.agg(F.avg("silhouette").alias("mean_silhouette")), f"{out_dir}/mean_silhouette")
+    return read_tables(scored.sparkSession, out_dir, ["silhouette", "mean_silhouette"])
+
+
 def silhouette_score(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's silhouette; their mean is stored beside them, as ``mean_silhouette``."""
     assigned, _ = repeatable_segments(spark, root)
-    return segments.silhouette(assigned).select("customer_id", "segment", "silhouette")
+    out_dir = new_work_dir(spark, "silhouette")
+    return store_silhouette(assigned, out_dir)["silhouette"]
 
 
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
-    profile, assigned, _ = _segmented(spark, root, segments.kmeans_repeatable)
-    return segments.segment_summary(_with_measures(profile, assigned))
+    assigned, _ = repeatable_segments(spark, root)
+    return segments.segment_summary(assigned)
 
 
 def segment_share(spark: SparkSession, root: str) -> DataFrame:
@@ -89,8 +92,8 @@ def segment_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_labels(spark: SparkSession, root: str) -> DataFrame:
-    profile, assigned, _ = _segmented(spark, root, segments.kmeans_repeatable)
-    return segments.segment_labels(_with_measures(profile, assigned))
+    assigned, _ = repeatable_segments(spark, root)
+    return segments.segment_labels(assigned)
 
 
 def segment_state_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -101,11 +104,8 @@ def segment_state_mix(spark: SparkSession, root: str) -> DataFrame:
 def person_segmentation(spark: SparkSession, root: str) -> DataFrame:
     """The repeatable segmentation applied to people instead of customer ids."""
     people = sales.person_profile(lines(spark, root), dim_customer(spark, root)).where(F.col("person_id").isNotNull())
-    features = segments.feature_vectors(people, key="person_id")
-    points = segments.scaled_features(features, key="person_id")
-    assigned, _ = segments.kmeans_repeatable(points)
-    measured = assigned.select("person_id", "segment").join(people, "person_id", "inner")
-    labels = segments.segment_labels(measured)
+    assigned, _ = segments.kmeans_repeatable(measured_points(people, "person_id"))
+    labels = segments.segment_labels(assigned)
     return assigned.select("person_id", "segment").join(labels, "segment", "left").select(
         "person_id", F.col("segment").cast("int").alias("segment"), "label"
     )
