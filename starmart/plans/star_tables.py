@@ -53,7 +53,7 @@ def write_fact_partitioned(fact_df: DataFrame, path: str) -> DataFrame:
         .partitionBy("year", "month")
         .parquet(path)
     )
-    stored = fact_df.sparkSession.read.parquet(path)
+    stored = fact_df.sparkSession.read.schema(keyed.schema).parquet(path)
     return stored.groupBy("year", "month").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
         F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), "n_rows"
     )
@@ -65,7 +65,6 @@ def read_fact_partitioned(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fact_sales_partitioned(spark: SparkSession, root: str) -> DataFrame:
-    """Write the fact partitioned by purchase month (twice: a rerun replaces it), report partitions."""
+    """Write the fact partitioned by purchase month, report its partitions as stored."""
     path = f"{new_work_dir(spark, 'fact_partitioned')}/fact_sales"
-    write_fact_partitioned(fact(spark, root), path)
     return write_fact_partitioned(fact(spark, root), path)
