@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from starmart.plans import audits, jobs, reports, segmentation, star_tables
+from starmart.plans import audits, insights, jobs, reports, segmentation, star_tables
 
-MODULES = (audits, reports, segmentation, star_tables, jobs)
+MODULES = (audits, reports, segmentation, star_tables, insights, jobs)
 
 
 def library_query(name: str):
