@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from starmart.llm.components import connected_components
 from starmart.llm.flat_text import mixed
-from starmart.llm.storage import stored
+from starmart.llm.storage import sorted_groups, stored
 from starmart.session import ship_package
 
 TABLES, PROBES, CELL_WIDTH = 10, 2, 1.5
@@ -85,23 +85,6 @@ def _with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(keys), pa.list_(pa.int64()))], names=[*part.schema.names, "cells"])
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Runs of rows with the same cell and blocks, from batches sorted by them."""
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([rest, table]) if rest is not None else table
-        keys = np.stack([table[c].to_numpy() for c in ("cell", "low", "high")])
-        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        table = table.combine_chunks()
-        for a, b in zip([0, *cuts[:-1]], cuts):
-            if b - a > 1:
-                yield table.slice(a, b - a)
-        rest = table.slice(cuts[-1]) if len(cuts) else table
-    if rest is not None and rest.num_rows > 1:
-        yield rest
-
-
 def _link_cells(least: float):
     """For each cell the vectors linked in it: how many links count here, and a vector of their group."""
 
@@ -109,7 +92,7 @@ def _link_cells(least: float):
         schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("root", pa.int64())])
         out: list[tuple[np.ndarray, ...]] = []
         waiting = 0
-        for group in _groups(batches):
+        for group in sorted_groups(batches, ["cell", "low", "high"]):
             column = lambda name: group[name].combine_chunks()
             ids, block, weight = (column(c).to_numpy() for c in ("id", "block", "weight"))
             vectors = unit_rows(column("vector"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +11,11 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.flat_text import FlatTexts, mixed, shingles
-from starmart.llm.storage import map_text, small_slices, stored
+from starmart.llm.storage import map_text, small_slices, sorted_groups, stored
 from starmart.session import ship_package
 
 BANDS, ROWS = 20, 5
+BLOCK = 512
 FACTORS, SHIFTS = np.random.default_rng(41).integers(0, 2**63, (2, BANDS * ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -62,18 +65,21 @@ def sketch_documents(docs: DataFrame, keep: list[str], text_col: str = "text") -
     return map_text(docs, text_col, keep, "n_shingles long, set_a long, set_b long, signature array<int>, bands array<long>", make)
 
 
+def least_equal(percent: int) -> float:
+    """So many equal minima a pair of this similarity has at least, but for five standard errors."""
+    share = percent / 100
+    return BANDS * ROWS * share - 5 * (BANDS * ROWS * share * (1 - share)) ** 0.5
+
+
 def similar_pairs(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap by at least ``percent`` of their union.
 
-    Signatures go first: a pair goes on to the full sets unless its equal minima are so
-    few that the similarity can't be meant (seven standard errors below it).
+    Signatures go first: a pair with too few equal minima doesn't go on to the full sets.
     """
-    share = percent / 100
-    least = BANDS * ROWS * share - 7 * (BANDS * ROWS * share * (1 - share)) ** 0.5
     side = lambda table, key, value: table.select(F.col("rep").alias(key), F.col(value).alias(f"{value}_{key}"))
     signed = pairs.join(side(signatures, "a", "signature"), "a").join(side(signatures, "b", "signature"), "b")
     equal = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    close = stored(signed.where(equal >= least).select("a", "b"), "near_dedup")
+    close = signed.where(equal >= least_equal(percent)).select("a", "b")
     ship_package(pairs.sparkSession)
 
     def confirm(batches):
@@ -90,6 +96,43 @@ def similar_pairs(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, per
     return full.select("a", "b", "text_a", "text_b").mapInArrow(confirm, close.schema)
 
 
+def link_blocks(percent: int):
+    """For a task: links that join documents of one bucket, from rows sorted by bucket and pair of blocks.
+
+    Every pair with enough equal minima is compared on its full sets, unless the two are
+    connected already, so n documents give at most n - 1 links.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["bucket", "low", "high"]):
+            column = lambda name: group[name].combine_chunks()
+            reps, block = column("rep"), column("block").to_numpy()
+            signs = np.asarray(column("signature").flatten()).reshape(len(reps), -1)
+            bands = np.asarray(column("bands").flatten()).reshape(len(reps), -1)
+            _, root = np.unique(column("label").to_numpy(zero_copy_only=False), return_inverse=True)
+            found, text = distinct_shingles(column("text"))
+            sets = np.split(found, np.searchsorted(text, np.arange(1, len(reps))))
+            bucket, links = group["bucket"][0].as_py(), []
+            apart = group["low"][0].as_py() != group["high"][0].as_py()
+            for i in range(len(reps) - 1):
+                equal = (signs[i + 1 :] == signs[i]).sum(axis=1)
+                near = np.flatnonzero((equal >= least_equal(percent)) & (not apart or block[i + 1 :] != block[i])) + i + 1
+                # A pair that meets in several buckets is compared in the first.
+                same = bands[near] == bands[i]
+                near = near[bands[i][same.argmax(axis=1)] == bucket] if len(near) else near
+                for j in near[np.argsort(-equal[near - i - 1], kind="stable")].tolist():
+                    if root[i] != root[j]:
+                        both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                        if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+                            links.append((i, j))
+                            root[root == root[j]] = root[i]
+            if links:
+                a, b = (reps.take(pa.array(x)) for x in zip(*links))
+                yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"])
+
+    return link
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every document its ``component_id``, the smallest id among its near-duplicates, and whether it is ``kept``.
 
@@ -99,9 +142,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc
     share an id count as one document with several texts.
 
     Equal sets are joined first. The others meet in buckets, one per band of their MinHash
-    signatures. In a bucket, all are compared with one centre; where that leaves several
-    groups, with ever more centres, but never within a group that is already connected.
-    So a bucket of n similar texts costs about n comparisons, and no link is given up.
+    signatures, and all of a bucket are compared with one centre. Where that leaves a bucket
+    with several groups, its documents are compared with each other, block by block, so
+    that no link is given up; only links that join groups leave a task.
     """
     sketches = stored(sketch_documents(docs, [id_col], text_col), "near_dedup").withColumnRenamed(id_col, "_id")
     sets = sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("_id").alias("rep"))
@@ -110,31 +153,27 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc
     rows = alone.select(F.col("_id").alias("rep"), F.explode("bands").alias("bucket"))
     draw = F.struct(F.xxhash64("rep").alias("order"), F.col("rep"))
     shared = rows.groupBy("bucket").agg(F.min(draw)["rep"].alias("centre"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    # The round in which a member becomes a centre: 0, then 8 members of each bucket, 64, 512 ...
-    place = F.pmod(F.xxhash64("rep", "bucket"), F.lit(1 << 30)) / (1 << 30) * F.col("size")
-    turn = F.when(F.col("rep") == F.col("centre"), 0).otherwise(F.greatest(F.lit(1), F.floor(F.log(8.0, place)) + 1)).cast("int")
-    members = stored(rows.join(shared, "bucket").select("bucket", "rep", "centre", F.coalesce(turn, F.lit(1)).alias("turn")), "near_dedup")
+    members = stored(rows.join(shared, "bucket"), "near_dedup")
     met = members.select("rep").distinct()
-    signatures = stored(alone.join(met.withColumnRenamed("rep", "_met").hint("shuffle_hash"), F.col("_id") == F.col("_met"), "left_semi").select(F.col("_id").alias("rep"), "signature"), "near_dedup")
+    signatures = stored(alone.join(met.withColumnRenamed("rep", "_met").hint("shuffle_hash"), F.col("_id") == F.col("_met"), "left_semi").select(F.col("_id").alias("rep"), "signature", "bands"), "near_dedup")
     texts = docs.select(F.col(id_col).alias("rep"), F.col(text_col).alias("text"))
     texts = stored(texts.join(met.hint("shuffle_hash"), "rep", "left_semi"), "near_dedup")
 
     pairs = members.where("rep != centre").select(F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b")).distinct()
     groups = connected_components(similar_pairs(pairs, signatures, texts, percent))
-    last = members.agg(F.max("turn")).first()[0] or 0
-    for now in range(1, last + 1):
-        labelled = members.join(groups, F.col("rep") == F.col("node"), "left").select(
-            "bucket", "rep", "turn", F.coalesce("component", "rep").alias("label")
-        )
-        mixed_up = labelled.groupBy("bucket").agg(F.min("label").alias("_l"), F.max("label").alias("_h")).where("_l != _h").select("bucket")
-        left = stored(labelled.join(mixed_up, "bucket").where(F.col("turn") >= now), "near_dedup")
-        centres = left.where(F.col("turn") == now).select("bucket", F.col("rep").alias("c"), F.col("label").alias("c_label"))
-        across = left.join(centres, "bucket").where((F.col("label") != F.col("c_label")) & ((F.col("turn") > now) | (F.col("rep") > F.col("c"))))
-        pairs = stored(across.select(F.least("rep", "c").alias("a"), F.greatest("rep", "c").alias("b")).distinct(), "near_dedup")
-        if pairs.isEmpty():
-            continue
-        found = similar_pairs(pairs, signatures, texts, percent)
-        groups = connected_components(found.union(groups.select("node", "component")))
+    # In a bucket of two the only pair is done.
+    labelled = members.where("size > 2").join(groups, F.col("rep") == F.col("node"), "left").select(
+        "bucket", "rep", "size", F.coalesce("component", "rep").alias("label")
+    )
+    parted = labelled.groupBy("bucket").agg(F.min("label").alias("_l"), F.max("label").alias("_h")).where("_l != _h").select("bucket")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    left = labelled.join(parted, "bucket").withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("rep"), blocks).cast("int")})
+    # A document goes to every pair of blocks that holds its own.
+    left = left.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    left = left.select("bucket", "rep", "label", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    full = left.join(signatures, "rep").join(texts, "rep").repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+    found = full.mapInArrow(link_blocks(percent), pairs.schema)
+    groups = connected_components(found.union(groups.select("node", "component")))
 
     component = sets.join(groups, F.col("rep") == F.col("node"), "left").select(
         F.col("set_a").alias("_a"), F.col("set_b").alias("_b"), F.coalesce("component", "rep").alias("_component")

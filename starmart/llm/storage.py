@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -41,6 +42,22 @@ def small_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int
             yield batch.slice(start)
 
 
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Groups of two or more rows with equal whole-number ``keys``, from batches sorted by them."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = (pa.concat_tables([rest, table]) if rest is not None else table).combine_chunks()
+        columns = np.stack([table[c].to_numpy() for c in keys])
+        cuts = np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(axis=0)) + 1
+        for a, b in zip([0, *cuts[:-1]], cuts):
+            if b - a > 1:
+                yield table.slice(a, b - a)
+        rest = table.slice(cuts[-1]) if len(cuts) else table
+    if rest is not None and rest.num_rows > 1:
+        yield rest
+
+
 def map_text(
     df: DataFrame, text_col: str, keep: list[str], added: str, make: Callable[[], Callable[[pa.Array], list]]
 ) -> DataFrame:
