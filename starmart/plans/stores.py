@@ -29,8 +29,10 @@ class FactStore:
         self.spark, self.root = spark, root.rstrip("/")
         self.log = BatchLog(spark, f"{self.root}/received", {n: project(RAW_SCHEMAS[n], cols) for n, cols in RECEIVED.items()})
 
-    def merge(self, batch_id, orders: DataFrame, items: DataFrame, payments: DataFrame, stream: str | None = None) -> bool:
+    def merge(self, batch_id, orders: DataFrame, items: DataFrame, payments: DataFrame | None = None, stream: str | None = None) -> bool:
         """Take up one batch; False if ``batch_id`` was merged before (see :meth:`BatchLog.append`)."""
+        if payments is None:
+            payments = self.spark.createDataFrame([], self.log.schemas["order_payments"])
         return self.log.append(batch_id, {"shop_orders": orders, "order_items": items, "order_payments": payments}, stream)
 
     def lines(self) -> DataFrame:

@@ -54,13 +54,17 @@ def run_available(stream: DataFrame, mode: str, apply: Callable[[DataFrame, int,
 
 
 def run_fact_stream(spark: SparkSession, landing: Mapping[str, str], store_root: str, checkpoint: str, max_files_per_trigger: int = 64) -> FactStore:
-    """Store every file that has arrived, then stop; run again with the same folders to resume."""
+    """Store every file that has arrived, then stop; run again with the same folders to resume.
+
+    ``landing`` may leave out ``order_payments`` where only the lines are wanted.
+    """
     store = FactStore(spark, store_root)
 
     def apply(batch: DataFrame, number: int, stream: str) -> None:
         batch = batch.persist()
         try:
-            store.merge(number, *(batch.where(F.col("source") == name) for name in RECEIVED), stream)
+            arrived = {name: batch.where(F.col("source") == name) for name in landing}
+            store.merge(number, arrived["shop_orders"], arrived["order_items"], arrived.get("order_payments"), stream)
         finally:
             batch.unpersist()
 
