@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.sources.parquet import current_run, publish, write_table
 from starmart.sources.schemas import RAW_SCHEMAS
@@ -42,10 +43,10 @@ def run_status_counts(spark: SparkSession, orders_landing: str, out_root: str, c
 
 
 def status_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The current histogram, largest count first; empty before the first file has arrived."""
     version = current_run(spark, out_root)
-    if version is None:
-        raise FileNotFoundError(f"no published histogram below {out_root}")
-    stored = spark.read.parquet(version)
+    schema = T.StructType().add("order_status", T.StringType()).add("n_rows", T.LongType())
+    stored = spark.createDataFrame([], schema) if version is None else spark.read.schema(schema).parquet(version)
     return stored.select("order_status", F.col("n_rows").cast("bigint").alias("n_rows")).orderBy(
         F.col("n_rows").desc(), F.col("order_status").asc_nulls_last()
     )
