@@ -23,7 +23,8 @@ def best_paths(messages: DataFrame, branches: int) -> DataFrame:
     """The best root-to-leaf paths of each tree: one row per message on a path, with its depth.
 
     ``messages`` has ``tree``, ``node``, ``parent`` and ``score``. Every self-join doubles
-    how far up each message sees, so a path of n messages takes log n joins of narrow rows.
+    how far up each message sees, so a path of n messages takes log n joins of narrow rows;
+    a message that sees its root leaves them.
     Branches rank by their mean score, ties by the smaller leaf; each tree keeps ``branches``.
     A parent that doesn't exist counts as none. Messages on or below a circle of replies
     have no root and are on no path.
@@ -32,26 +33,27 @@ def best_paths(messages: DataFrame, branches: int) -> DataFrame:
     known = messages.select(F.col("tree").alias("t"), F.col("node").alias("n"))
     same = lambda table, column: (F.col("tree") == table["t"]) & (F.col(column) == table["n"])
     linked = nodes.join(known, same(known, "parent"), "left").select("tree", "node", F.col("n").alias("up"), "sum", F.lit(1).alias("depth"))
-    steps = [stored(linked, "reply_trees")]
+    level = stored(linked, "reply_trees")
+    done, active, steps = level.where("up is null"), level.where("up is not null"), []
     largest = messages.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
-    while 1 << len(steps) - 1 < largest and not steps[-1].where("up is not null").isEmpty():
-        last = steps[-1]
-        above = last.select(*(F.col(c).alias(a) for c, a in (("tree", "t"), ("node", "n"), ("up", "up2"), ("sum", "sum2"), ("depth", "depth2"))))
-        further = last.join(above, same(above, "up"), "left").select(
-            "tree", "node", F.col("up2").alias("up"),
-            (F.col("sum") + F.coalesce("sum2", F.lit(0.0))).alias("sum"), (F.col("depth") + F.coalesce("depth2", F.lit(0))).alias("depth"),
+    while 1 << len(steps) < largest and not active.isEmpty():
+        steps.append(active)
+        above = active.union(done).select(*(F.col(c).alias(a) for c, a in (("tree", "t"), ("node", "n"), ("up", "up2"), ("sum", "sum2"), ("depth", "depth2"))))
+        further = active.join(above, same(above, "up")).select(
+            "tree", "node", F.col("up2").alias("up"), (F.col("sum") + F.col("sum2")).alias("sum"), (F.col("depth") + F.col("depth2")).alias("depth")
         )
-        steps.append(stored(further, "reply_trees"))
+        level = stored(further, "reply_trees")
+        done, active = done.union(level.where("up is null")), level.where("up is not null")
     parents = linked.where("up is not null").select(F.col("tree").alias("t"), F.col("up").alias("n")).distinct()
-    leaves = steps[-1].where("up is null").join(parents, same(parents, "node"), "left_anti")
+    leaves = done.join(parents, same(parents, "node"), "left_anti")
     best = Window.partitionBy("tree").orderBy((F.col("sum") / F.col("depth")).desc(), "node")
     chosen = leaves.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
     on_path = chosen.select("tree", "node", "branch")
-    for step in reversed(steps[:-1]):
-        jumps = step.where("up is not null").select(F.col("tree").alias("t"), F.col("node").alias("n"), "up")
+    for step in reversed(steps):
+        jumps = step.select(F.col("tree").alias("t"), F.col("node").alias("n"), "up")
         higher = on_path.join(jumps, same(jumps, "node")).select("tree", F.col("up").alias("node"), "branch")
         on_path = stored(on_path.union(higher), "reply_trees")
-    depths = steps[-1].select(F.col("tree").alias("t"), F.col("node").alias("n"), "depth")
+    depths = done.select(F.col("tree").alias("t"), F.col("node").alias("n"), "depth")
     return on_path.join(depths, same(depths, "node")).select("tree", "branch", "node", "depth")
 
 
