@@ -52,7 +52,7 @@ def visible_text(html: Column) -> Column:
     plain = F.regexp_replace(broken, r"<[^>]*>", "")
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")):
         plain = F.replace(plain, F.lit(entity), F.lit(char))
-    return F.trim(F.regexp_replace(plain, r"\s*\n\s*", "\n"))
+    return F.regexp_replace(F.regexp_replace(plain, r"\s*\n\s*", "\n"), r"^\s+|\s+$", "")
 
 
 def page_text_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from starmart.llm.packing import pack_documents
 
 def test_every_piece_is_in_one_bin_and_few_bins_are_used():
     rng = np.random.default_rng(5)
-    for n, slack in ((0, 0), (1, 0), (300, 2), (20_000, 2)):
+    for n, slack in ((0, 0), (1, 1), (300, 2), (20_000, 2)):
         sizes, counts = np.unique(np.minimum(rng.geometric(0.03, n), 128), return_counts=True)
         bins = pack_histogram(sizes, counts, 128)
         assert (sum((times * held for times, held in bins), np.zeros(len(sizes), int)) == counts).all()

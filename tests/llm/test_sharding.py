@@ -9,7 +9,7 @@ def fewest_runs(sizes, capacity):
     runs, room = 1, capacity
     for size in sizes:
         if size > capacity:
-            return len(sizes) + 1
+            return float("inf")
         if size > room:
             runs, room = runs + 1, capacity
         room -= size
