@@ -19,8 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.storage import map_text
-from starmart.session import ship_package
+from starmart.llm.storage import map_text, prepare_workers
 
 # The byte-level split pattern: contractions, then words, numbers and other signs with one
 # leading space, then white space.
@@ -28,6 +27,8 @@ PIECES = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+#: Bytes of text to encode at a time: more share the encoding of their words.
+SLICE = 2_000_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -209,7 +210,7 @@ def encode_texts(df: DataFrame, spec: str, text_col: str = "text", out: str = "i
         codec = loaded(shared.value)
         return lambda texts: [[np.frombuffer(ids, "<i4") for ids in codec.encode_batch(texts.to_pylist())]]
 
-    return map_text(df, text_col, df.columns, f"`{out}` array<int>", make)
+    return map_text(df, text_col, df.columns, f"`{out}` array<int>", make, SLICE)
 
 
 def token_digests(df: DataFrame, spec: str, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -235,7 +236,7 @@ def token_digests(df: DataFrame, spec: str, text_col: str = "text", keep: tuple[
 
         return digests
 
-    return map_text(df, text_col, list(keep), "n_tokens long, ids_sha256 string, decoded_sha256 string", make)
+    return map_text(df, text_col, list(keep), "n_tokens long, ids_sha256 string, decoded_sha256 string", make, SLICE)
 
 
 def decode_ids(df: DataFrame, spec: str, ids_col: str = "ids", out: str = "text") -> DataFrame:
@@ -243,7 +244,7 @@ def decode_ids(df: DataFrame, spec: str, ids_col: str = "ids", out: str = "text"
 
     Ids are joined as bytes and read as UTF-8, so a character cut between two ids is whole again.
     """
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(spec)
 
     @F.pandas_udf("string")

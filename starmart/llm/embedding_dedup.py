@@ -12,8 +12,7 @@ from pyspark.sql import types as T
 
 from starmart.llm.components import connected_components
 from starmart.llm.flat_text import mixed
-from starmart.llm.storage import sorted_groups, stored
-from starmart.session import ship_package
+from starmart.llm.storage import prepare_workers, sorted_groups, stored
 
 TABLES, PROBES, CELL_WIDTH = 10, 2, 1.5
 BLOCK = 1024
@@ -145,7 +144,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_col: str
     blocks is a task's work of its own.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     given = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     sets = stored(given.where(usable(F.col("vector"))).groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight")), "embeddings")
     schema = T.StructType([*sets.schema.fields, T.StructField("cells", T.ArrayType(T.LongType()))])

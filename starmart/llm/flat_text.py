@@ -38,7 +38,7 @@ class _Powers:
 
     def __call__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if n > len(self.up):
-            size = max(n, 1 << 21)
+            size = max(n, 1 << 20)
             for name, base in (("up", BASE), ("down", INVERSE)):
                 powers = np.full(size, base, np.uint64)
                 powers[0] = 1

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.flat_text import FlatTexts, mixed, shingles
-from starmart.llm.storage import map_text, small_slices, sorted_groups, stored
-from starmart.session import ship_package
+from starmart.llm.storage import map_text, prepare_workers, small_slices, sorted_groups, stored
 
 BANDS, ROWS = 20, 5
 BLOCK = 512
@@ -80,7 +79,7 @@ def similar_pairs(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, per
     signed = pairs.join(side(signatures, "a", "signature"), "a").join(side(signatures, "b", "signature"), "b")
     equal = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
     close = signed.where(equal >= least_equal(percent)).select("a", "b")
-    ship_package(pairs.sparkSession)
+    prepare_workers(pairs.sparkSession)
 
     def confirm(batches):
         for part in small_slices(batches, "text_a"):

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import word_bpe
-from starmart.llm.byte_bpe import read_spec
+from starmart.llm.byte_bpe import SLICE, read_spec
 from starmart.llm.cutting_stock import pack_histogram
 from starmart.llm.ranks import gapless_ranks
 from starmart.llm.storage import map_text, stored
 
 STEP = 8
+#: Words whose ids a Python worker remembers: many for speed; fewer where the ids themselves are
+#: shuffled, since the workers keep this memory while the shuffle needs it.
+MANY_WORDS, FEW_WORDS = 500_000, 50_000
 
 
 def token_pieces(docs: DataFrame, spec: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
@@ -30,7 +33,7 @@ def token_pieces(docs: DataFrame, spec: str, capacity: int, end_id: int, id_col:
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def make():
-        codec = word_bpe.loaded(shared.value)
+        codec = word_bpe.loaded(shared.value, FEW_WORDS if with_ids else MANY_WORDS)
 
         def pieces(texts) -> list[list]:
             encoded = [ids + end for ids in codec.encode_batch(texts.cast("binary").to_pylist())]
@@ -48,7 +51,7 @@ def token_pieces(docs: DataFrame, spec: str, capacity: int, end_id: int, id_col:
 
     ids = ", ids: array<int>" if with_ids else ""
     added = f"doc_tokens long, pieces array<struct<start: long, length: long, ids_crc32: long{ids}>>"
-    found = map_text(docs, text_col, [id_col], added, make).select(id_col, "doc_tokens", F.inline("pieces"))
+    found = map_text(docs, text_col, [id_col], added, make, SLICE).select(id_col, "doc_tokens", F.inline("pieces"))
     return found.select(id_col, "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else []))
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.flat_text import SPACE, FlatTexts, mixed, windows
-from starmart.llm.storage import map_text, small_slices
-from starmart.session import ship_package
+from starmart.llm.storage import map_text, prepare_workers, small_slices
 
 BUCKETS = 1 << 16
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -33,7 +32,7 @@ def grams(texts: FlatTexts) -> tuple[np.ndarray, np.ndarray]:
 
 def gram_counts(docs: DataFrame, trusted: str, text_col: str) -> DataFrame:
     """Occurrences of every bucket in all texts and in those where ``trusted`` is true."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def count(batches):
         every, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)

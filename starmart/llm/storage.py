@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +26,33 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package known to Python workers, and hand them texts in batches of 2000 rows.
+
+    Spark's default of 10,000 rows suits numbers; as texts they fill hundreds of MB on either side. Another
+    setting than the default stays.
+    """
+    ship_package(spark)
+    if spark.conf.get(ROWS_PER_BATCH) == "10000":
+        spark.conf.set(ROWS_PER_BATCH, "2000")
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks, and the C library keeps what large arrays have freed;
+    on an executor that memory is missing for the shuffles that follow.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def small_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 500_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``max_bytes`` of text in each slice.
 
     A longer text makes a slice of its own; no text is split.
@@ -40,6 +67,7 @@ def small_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int
             size += int(n)
         if start < batch.num_rows:
             yield batch.slice(start)
+    return_memory()
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -56,18 +84,20 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         rest = table.slice(cuts[-1]) if len(cuts) else table
     if rest is not None and rest.num_rows > 1:
         yield rest
+    return_memory()
 
 
 def map_text(
-    df: DataFrame, text_col: str, keep: list[str], added: str, make: Callable[[], Callable[[pa.Array], list]]
+    df: DataFrame, text_col: str, keep: list[str], added: str, make: Callable[[], Callable[[pa.Array], list]], max_bytes: int = 500_000
 ) -> DataFrame:
     """The columns ``keep`` of ``df`` plus columns computed from whole texts in Arrow batches.
 
     ``added`` declares the new columns (``"name type, ..."``); one of them replaces a kept
     column of the same name. ``make`` is called once per task and returns a function from a
-    text column, NULL read as empty, to one list or array per new column.
+    text column, NULL read as empty, to one list or array per new column. It gets about
+    ``max_bytes`` of text at a time.
     """
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     new = T.StructType.fromDDL(added)
     names = [c for c in keep if c not in new.names]
     text = "text_of_row"
@@ -81,7 +111,7 @@ def map_text(
 
         compute = make()
         types = [to_arrow_type(f.dataType) for f in new.fields]
-        for part in small_slices(batches, text):
+        for part in small_slices(batches, text, max_bytes):
             columns = [pa.array(c, t) for c, t in zip(compute(part.column(text)), types)]
             yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), *columns], names=schema.names)
 

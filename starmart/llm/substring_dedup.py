@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.flat_text import FlatTexts, mixed, windows
-from starmart.llm.storage import map_text, small_slices, stored
-from starmart.session import ship_package
+from starmart.llm.storage import map_text, prepare_workers, small_slices, stored
 
 WIDTH, HASHES = 5, 3
 FACTORS = np.random.default_rng(97).integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -141,7 +140,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     named = others.select("_id").union(others.select("source")).distinct().withColumnRenamed("_id", "_n")
     texts = docs.select(F.col(id_col).alias("_t"), F.col(text_col).alias("text")).join(named.hint("shuffle_hash"), F.col("_t") == F.col("_n"), "left_semi")
     texts = stored(texts, "substring_dedup")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = copies.schema
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +191,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: flo
     found = repeated_passages(docs, min_words, similarity, id_col, text_col)
     spans = found.groupBy(F.col(id_col).alias("_p")).agg(F.collect_set(F.struct("first_word", "n_words")).alias("_spans"))
     joined = docs.join(stored(spans, "substring_dedup").hint("shuffle_hash"), F.col(id_col) == F.col("_p"), "left")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.udf("string", useArrow=True)
     def cut(text: str | None, spans: list | None) -> str | None:

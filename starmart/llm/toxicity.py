@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.storage import map_text, small_slices, stored
-from starmart.session import ship_package
+from starmart.llm.storage import map_text, prepare_workers, small_slices, stored
 
 # Letters that a digit or sign often stands for.
 LOOKALIKES = {
@@ -47,7 +46,7 @@ def letter_codes(text: str) -> np.ndarray:
 
 def letter_model(docs: DataFrame, text_col: str) -> np.ndarray:
     """Log-probabilities of a letter after two others, counted over all texts."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LETTERS**3, np.int64)
@@ -152,7 +151,7 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, max_labelled: int = 20
     counted over all texts. Without labels of both kinds every score is one half.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     model = ToxicWords(letter_model(docs, text_col))
     # The limit bounds the broadcast.
     drawn = labels.where("toxic in (0, 1)").select(F.col(id_col).alias("_id"), F.col("toxic").cast("int").alias("toxic"))

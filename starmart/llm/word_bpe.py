@@ -53,9 +53,10 @@ class WordBpe(PairMerges):
 _LOADED: dict[str, WordBpe] = {}
 
 
-def loaded(spec: str) -> WordBpe:
+def loaded(spec: str, remembered: int) -> WordBpe:
     """The vocabulary of ``spec``, built once in each Python worker."""
     key = hashlib.sha256(spec.encode()).hexdigest()
     if key not in _LOADED:
         _LOADED[key] = WordBpe(spec)
+    _LOADED[key].remembered = remembered
     return _LOADED[key]
