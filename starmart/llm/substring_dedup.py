@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -92,21 +93,30 @@ def sketch_windows(docs: DataFrame, id_col: str, text_col: str, least: int) -> D
 
 
 def repeated_runs(matched: np.ndarray, least: int, similarity: float) -> list[tuple[int, int]]:
-    """Stretches of at least ``least`` shingles that occur in the other text, as starts and ends.
+    """The longest stretches of at least ``least`` shingles that occur in the other text, as starts and ends.
 
-    Stretches parted by one changed word count as one passage while the similarity of the
-    two passages stays high enough.
+    Of n shingles m may match if m / (2n - m), the similarity of two passages of that size, is
+    high enough; it doesn't matter where the changed words stand. After the longest stretch,
+    what lies before and behind it is searched again.
     """
-    edges = np.flatnonzero(np.diff(np.r_[0, matched.astype(np.int8), 0]))
-    runs: list[list[int]] = []
-    for a, b in edges.reshape(-1, 2).tolist():
-        if runs and a - runs[-1][1] <= WIDTH:
-            same, size = runs[-1][2] + b - a, b - runs[-1][0]
-            if same >= similarity * (2 * size - same):
-                runs[-1][1:] = [b, same]
-                continue
-        runs.append([a, b, b - a])
-    return [(a, b) for a, b, _ in runs if b - a >= least]
+    same, union = Fraction(similarity).limit_denominator(1000).as_integer_ratio()
+    gain, loss = union - same, 2 * same
+    total = np.r_[0, np.cumsum(np.where(matched, gain, -loss))]
+    runs, parts = [], [(0, len(matched))]
+    while parts:
+        low, high = parts.pop()
+        starts = low + np.flatnonzero(matched[low:high])
+        if len(starts) * (gain + loss) < least * loss:
+            continue
+        # A stretch is similar enough if the sum doesn't fall from its start to its end.
+        highest = np.maximum.accumulate(total[starts + 1][::-1])[::-1]
+        ends = starts[np.searchsorted(-highest, -total[starts], "right") - 1] + 1
+        best = np.argmax(ends - starts)
+        first, end = int(starts[best]), int(ends[best])
+        if end - first >= least:
+            runs.append((first, end))
+            parts += [(low, first), (end, high)]
+    return sorted(runs)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

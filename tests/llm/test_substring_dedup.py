@@ -1,6 +1,6 @@
 import numpy as np
 
-from starmart.llm.substring_dedup import compact_windows, drop_repeated_passages, repeated_passages, without_passages
+from starmart.llm.substring_dedup import compact_windows, drop_repeated_passages, repeated_passages, repeated_runs, without_passages
 
 
 def test_compact_windows_are_the_wide_nodes_of_the_trees():
@@ -18,6 +18,20 @@ def test_compact_windows_are_the_wide_nodes_of_the_trees():
     assert set(zip(*(x.tolist() for x in compact_windows(values, text, 20)))) == expected
 
 
+def test_stretches_depend_on_similarity_not_on_the_gap():
+    # Two neighbouring words changed in the middle of 100.
+    matched = np.ones(96, bool)
+    matched[45:51] = False
+    assert repeated_runs(matched, 46, 0.8) == [(0, 96)]
+    # A short stretch between two changes lowers the similarity only for a moment.
+    matched = np.repeat([True, False, True, False, True], [30, 5, 2, 5, 60])
+    assert repeated_runs(matched, 46, 0.8) == [(0, 102)]
+    apart = np.repeat([False, True, False, True, False], [9, 50, 60, 46, 9])
+    assert repeated_runs(apart, 46, 0.8) == [(9, 59), (119, 165)]
+    assert repeated_runs(apart, 47, 1.0) == [(9, 59)]
+    assert repeated_runs(np.zeros(0, bool), 46, 0.8) == []
+
+
 def words(start, n):
     return " ".join(f"w{start + i}" for i in range(n))
 
