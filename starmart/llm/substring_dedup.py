@@ -14,16 +14,20 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.llm.flat_text import FlatTexts, mixed, windows
-from starmart.llm.storage import map_text, prepare_workers, small_slices, stored
+from starmart.llm.storage import map_text, prepare_workers, small_slices, sorted_groups, stored
 
 WIDTH, HASHES = 5, 3
 FACTORS = np.random.default_rng(97).integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 #: Places in a slice of texts fit into the low bits of a hash; a window is followed this far to each side.
 PLACE_BITS, REACH = np.uint64(28), 4096
+#: So many windows of one signature are compared with so many others at a time.
+BLOCK = 1024
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -119,39 +123,147 @@ def repeated_runs(matched: np.ndarray, least: int, similarity: float) -> list[tu
     return sorted(runs)
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Passages of at least ``min_words`` words that an earlier document (by id) holds too.
+def surroundings(windows_of: DataFrame, docs: DataFrame, reach: int, id_col: str, text_col: str) -> DataFrame:
+    """``reach`` shingles to each side of each window's centre (``_id``, ``sign``, ``place``, ``seeks``), 0 where the text ends.
 
-    One row per passage: the document, ``first_word`` (from 0), ``n_words`` and ``source_id``,
-    the earlier document. Words are compared with A-Z lower-cased; near-duplicate passages
-    share 5-word shingles with the given Jaccard similarity. Texts that are NULL or shorter
-    have none. Rows that share an id count as one document with several texts.
+    Windows of one document and signature with the same surroundings become one.
+    """
+    per_text = windows_of.groupBy("_id").agg(F.collect_list("sign").alias("signs"), F.collect_list("place").alias("places"), F.collect_list("seeks").alias("seeks"))
+    texts = docs.select(F.col(id_col).alias("_t"), F.col(text_col).alias("text")).where("text is not null")
+    given = texts.join(per_text.hint("shuffle_hash"), F.col("_t") == F.col("_id")).select("_id", "text", "signs", "places", "seeks")
+    schema = T.StructType([given.schema["_id"], *T.StructType.fromDDL("sign long, seeks boolean, around array<int>").fields])
+    prepare_workers(docs.sparkSession)
 
-    All windows with one signature meet the first of them, not each other. A pair of documents
-    goes on to the comparison of whole texts if windows of two hashes agree and overlap.
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_slices(batches, "text"):
+            found, _, of = _shingle_places(part.column("text"))
+            counts = np.diff(np.searchsorted(of, np.arange(part.num_rows + 1)))
+            row = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("signs")).to_numpy())
+            sign, place, seeks = (part.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("signs", "places", "seeks"))
+            first = np.r_[0, np.cumsum(counts)][row]
+            # Of several texts with one id, only some hold the window.
+            held = np.flatnonzero(place < counts[row])
+            centre = found[(first + place)[held]]
+            held = held[np.any([mixed(centre + np.uint64(i)).view(np.int64) == sign[held] for i in range(HASHES)], axis=0)]
+            held = held[np.argsort(~seeks[held], kind="stable")]
+            for some in np.split(held, range(2000, len(held), 2000)):
+                at = place[some][:, None] + np.arange(-reach, reach + 1)
+                inside = (at >= 0) & (at < counts[row[some]][:, None])
+                around = np.where(inside, (found[np.where(inside, first[some][:, None] + at, 0)] >> np.uint64(34)).astype(np.int32) + 1, 0).astype(np.int32)
+                key = mixed((around.astype(np.uint64) * mixed(np.arange(1, 2 * reach + 2, dtype=np.uint64))).sum(axis=1) + mixed(sign[some].view(np.uint64) + row[some].astype(np.uint64)))
+                _, one = np.unique(key, return_index=True)
+                lists = pa.ListArray.from_arrays(np.arange(len(one) + 1, dtype=np.int32) * around.shape[1], around[one].ravel())
+                chosen = some[one]
+                yield pa.RecordBatch.from_arrays([part.column("_id").take(pa.array(row[chosen])), pa.array(sign[chosen]), pa.array(seeks[chosen]), lists], names=schema.names)
+
+    return given.mapInArrow(look, schema)
+
+
+def holders_in_blocks(least: int, similarity: float):
+    """For a task: pairs of a document that seeks and an earlier one, from rows sorted by signature and pair of blocks.
+
+    A seeking window is compared with the surroundings of all earlier documents' windows. Of those
+    that share a passage with it, as many are taken as add something to what the others share.
     """
-    least = min_words - WIDTH + 1
-    sketches = stored(sketch_windows(docs, id_col, text_col, least).withColumnRenamed(id_col, "_id"), "substring_dedup")
-    rows = sketches.select("_id", F.inline(F.arrays_zip("signs", "spans"))).toDF("_id", "sign", "span")
-    firsts = rows.groupBy("sign").agg(F.min(F.struct("_id", "span")).alias("first"), F.max("_id").alias("_last"))
-    firsts = firsts.where("first._id != _last").select(F.col("sign").alias("_sign"), F.col("first._id").alias("source"), F.col("first.span").alias("other"))
-    met = rows.join(firsts, (F.col("sign") == F.col("_sign")) & (F.col("_id") > F.col("source")))
-    reach = lambda side: F.least(*(F.shiftright(c, side).bitwiseAND(0xFFFF) for c in ("span", "other")))
-    agree = met.where(reach(16) + reach(0) + 1 >= least)
-    pairs = agree.groupBy("_id", "source").agg(F.count_distinct("sign").alias("agree")).where("agree > 1").select("_id", "source")
-    facts = sketches.select(F.col("_id").alias("_k"), "n_words", "whole")
-    of_source = facts.select(F.col("_k").alias("_s"), F.col("whole").alias("_whole"))
-    known = stored(pairs.join(facts, F.col("_id") == F.col("_k")).join(of_source, F.col("source") == F.col("_s")), "substring_dedup")
-    copies = known.where("whole = _whole").select("_id", F.lit(0).cast("long").alias("first_word"), "n_words", "source")
-    # A copy needs no other comparison than with the text it copies.
-    copied = copies.select(F.col("_id").alias("_c")).distinct()
-    others = stored(known.join(copied, F.col("_id") == F.col("_c"), "left_anti").select("_id", "source"), "substring_dedup")
 
-    named = others.select("_id").union(others.select("source")).distinct().withColumnRenamed("_id", "_n")
+    share = 2 * similarity / (1 + similarity)
+    few = least * share - 1e-6
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["sign", "low", "high"]):
+            around = np.asarray(group["around"].combine_chunks().flatten()).reshape(group.num_rows, -1)
+            names, code = np.unique(around, return_inverse=True)
+            code = code.reshape(around.shape).astype(np.int32)
+            # What a window shares with any other lies in what it shares with all of them together.
+            common = (np.bincount(code.ravel()) > 1)[code] & (around != 0)
+            shared = np.flatnonzero(common.sum(axis=1) >= few)
+            _, one, kind = np.unique(np.packbits(common[shared], axis=1), axis=0, return_index=True, return_inverse=True)
+            long = np.array([bool(repeated_runs(common[k], least, similarity)) for k in shared[one]], bool)
+            shared = shared[long[kind.ravel()]]
+            if len(shared) < 2:
+                continue
+            group, around, code = group.take(pa.array(shared)), around[shared], code[shared]
+            ids, pairs = group["_id"].combine_chunks(), set()
+            _, rank = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)
+            seeks, holds = (group[c].to_numpy() for c in ("seeker", "holder"))
+            holders = np.flatnonzero(holds)
+            holders = holders[np.argsort(rank[holders], kind="stable")]
+            ranks, where, weight = rank[holders], np.full(len(names), -1), np.zeros(len(names), np.uint8)
+            held = code[holders]
+            for i in np.flatnonzero(seeks):
+                # At most so many of the window's shingles can match; most holders go here.
+                own, times = np.unique(code[i][around[i] != 0], return_counts=True)
+                weight[own] = times
+                most = weight[held[: np.searchsorted(ranks, rank[i])]].sum(axis=1, dtype=np.int32)
+                weight[own] = 0
+                earlier = holders[np.flatnonzero(most >= few)]
+                if not len(earlier):
+                    continue
+                where[code[i]] = np.arange(around.shape[1])
+                hits, same = where[code[earlier]], where[code[i]]
+                where[code[i]] = -1
+                matched = np.zeros((len(earlier), around.shape[1] + 1), bool)
+                matched[np.arange(len(earlier))[:, None], hits] = True
+                matched = matched[:, same] & (around[i] != 0)
+                # The running sum of repeated_runs, for all holders at once.
+                total = np.cumsum(np.where(matched, 1 - share, -share), axis=1)
+                total = np.c_[np.zeros(len(total)), total]
+                enough = np.flatnonzero((total[:, least:] >= np.minimum.accumulate(total[:, :-least], axis=1) - 1e-6).any(axis=1))
+                if not len(enough):
+                    continue
+                # Of holders that share the same places the earliest is enough.
+                _, one = np.unique(np.packbits(matched[enough], axis=1), axis=0, return_index=True)
+                enough = enough[np.sort(one)]
+                covered = np.zeros(around.shape[1], bool)
+                for k in enough[np.argsort(-matched[enough].sum(axis=1), kind="stable")]:
+                    if (matched[k] & ~covered).any():
+                        for a, b in repeated_runs(matched[k], least, similarity):
+                            if not covered[a:b].all():
+                                covered[a:b] = True
+                                pairs.add((int(i), int(earlier[k])))
+            if pairs:
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(x)) for x in zip(*sorted(pairs))], names=["_id", "source"])
+
+    return look
+
+
+def other_holders(met: DataFrame, found: DataFrame, docs: DataFrame, least: int, similarity: float, id_col: str, text_col: str) -> DataFrame:
+    """Pairs of documents that share a passage which the first holder of its signature doesn't have.
+
+    ``met`` has the windows of every shared signature, ``found`` the passages known so far. A
+    window outside of these seeks among all windows of its signature.
+    """
+    passages = found.groupBy(F.col("_id").alias("_p")).agg(F.collect_set(F.struct("first_word", "n_words")).alias("spans"))
+    place = F.shiftright("span", 32)
+    known = F.exists("spans", lambda s: (s["first_word"] <= F.col("place")) & (F.col("place") < s["first_word"] + s["n_words"]))
+    # With two windows the only pair is done.
+    placed = met.where("n > 2").select("_id", "sign", "source", place.alias("place")).join(passages.hint("shuffle_hash"), F.col("_id") == F.col("_p"), "left")
+    seeks = (F.col("_id") > F.col("source")) & ~F.coalesce(known, F.lit(False))
+    placed = stored(placed.select("_id", "sign", "place", seeks.alias("seeks")), "substring_dedup")
+    open_signs = placed.where("seeks").select(F.col("sign").alias("_sign")).distinct()
+    left = placed.join(open_signs, F.col("sign") == F.col("_sign"), "left_semi")
+    around = stored(surroundings(left, docs, least * 3 // 2, id_col, text_col), "substring_dedup")
+
+    count = lambda condition: F.ceil(F.count_if(condition) / BLOCK).cast("int")
+    sizes = around.groupBy(F.col("sign").alias("_sign")).agg(count(F.col("seeks")).alias("lows"), count(F.lit(True)).alias("highs")).where("lows > 0")
+    sized = around.join(sizes, F.col("sign") == F.col("_sign"))
+    own = lambda blocks: F.pmod(F.xxhash64("_id", "around"), F.col(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    role = lambda seeker: (F.lit(seeker).alias("seeker"), F.lit(not seeker).alias("holder"))
+    seekers = sized.where("seeks").select("_id", "sign", "around", own("lows").alias("low"), every("highs").alias("high"), *role(True))
+    holders = sized.select("_id", "sign", "around", every("lows").alias("low"), own("highs").alias("high"), *role(False))
+    dealt = seekers.union(holders).repartition("sign", "low", "high").sortWithinPartitions("sign", "low", "high")
+    pairs = T.StructType([met.schema["_id"], T.StructField("source", met.schema["_id"].dataType)])
+    return dealt.mapInArrow(holders_in_blocks(least, similarity), pairs).distinct()
+
+
+def compared(pairs: DataFrame, docs: DataFrame, least: int, similarity: float, id_col: str, text_col: str) -> DataFrame:
+    """The passages that ``_id`` shares with ``source``, from the whole texts of each pair."""
+    named = pairs.select("_id").union(pairs.select("source")).distinct().withColumnRenamed("_id", "_n")
     texts = docs.select(F.col(id_col).alias("_t"), F.col(text_col).alias("text")).join(named.hint("shuffle_hash"), F.col("_t") == F.col("_n"), "left_semi")
     texts = stored(texts, "substring_dedup")
     prepare_workers(docs.sparkSession)
-    schema = copies.schema
+    schema = T.StructType([pairs.schema["_id"], *T.StructType.fromDDL("first_word long, n_words long").fields, pairs.schema["source"]])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_slices(batches, "text"):
@@ -167,10 +279,44 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
                 row, first, n = (pa.array(c, pa.int64()) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays([part.column("_id").take(row), first, n, part.column("source").take(row)], names=schema.names)
 
-    both = others.join(texts, F.col("_id") == F.col("_t")).select("_id", "source", "text")
+    both = pairs.join(texts, F.col("_id") == F.col("_t")).select("_id", "source", "text")
     both = both.join(texts.select(F.col("_t").alias("_o"), F.col("text").alias("source_text")), F.col("source") == F.col("_o"))
-    near = both.select("_id", "source", "text", "source_text").mapInArrow(compare, schema)
-    return copies.union(near).toDF(id_col, "first_word", "n_words", "source_id")
+    return both.select("_id", "source", "text", "source_text").mapInArrow(compare, schema)
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Passages of at least ``min_words`` words that an earlier document (by id) holds too.
+
+    One row per passage: the document, ``first_word`` (from 0), ``n_words`` and ``source_id``,
+    the earlier document. Words are compared with A-Z lower-cased; near-duplicate passages
+    share 5-word shingles with the given Jaccard similarity. Texts that are NULL or shorter
+    have none. Rows that share an id count as one document with several texts.
+
+    All windows with one signature meet the first of them. A pair of documents goes on to the
+    comparison of whole texts if windows of two hashes agree and overlap. Windows that lie in
+    none of the passages found so meet all earlier windows of their signature.
+    """
+    least = min_words - WIDTH + 1
+    sketches = stored(sketch_windows(docs, id_col, text_col, least).withColumnRenamed(id_col, "_id"), "substring_dedup")
+    rows = sketches.select("_id", F.inline(F.arrays_zip("signs", "spans"))).toDF("_id", "sign", "span")
+    firsts = rows.groupBy("sign").agg(F.min(F.struct("_id", "span")).alias("first"), F.max("_id").alias("_last"), F.count(F.lit(1)).alias("n"))
+    firsts = firsts.where("first._id != _last").select(F.col("sign").alias("_sign"), F.col("first._id").alias("source"), F.col("first.span").alias("other"), "n")
+    met = stored(rows.join(firsts, F.col("sign") == F.col("_sign")).drop("_sign"), "substring_dedup")
+    reach = lambda side: F.least(*(F.shiftright(c, side).bitwiseAND(0xFFFF) for c in ("span", "other")))
+    agree = met.where((F.col("_id") > F.col("source")) & (reach(16) + reach(0) + 1 >= least))
+    pairs = agree.groupBy("_id", "source").agg(F.count_distinct("sign").alias("agree")).where("agree > 1").select("_id", "source")
+    facts = sketches.select(F.col("_id").alias("_k"), "n_words", "whole")
+    of_source = facts.select(F.col("_k").alias("_s"), F.col("whole").alias("_whole"))
+    known = stored(pairs.join(facts, F.col("_id") == F.col("_k")).join(of_source, F.col("source") == F.col("_s")), "substring_dedup")
+    copies = known.where("whole = _whole").select("_id", F.lit(0).cast("long").alias("first_word"), "n_words", "source")
+    # A copy needs no other comparison than with the text it copies.
+    copied = copies.select(F.col("_id").alias("_c")).distinct()
+    others = stored(known.join(copied, F.col("_id") == F.col("_c"), "left_anti").select("_id", "source"), "substring_dedup")
+
+    found = stored(copies.union(compared(others, docs, least, similarity, id_col, text_col)), "substring_dedup")
+    more = other_holders(met, found, docs, least, similarity, id_col, text_col)
+    more = stored(more.join(others.hint("shuffle_hash"), ["_id", "source"], "left_anti"), "substring_dedup")
+    return found.union(compared(more, docs, least, similarity, id_col, text_col)).toDF(id_col, "first_word", "n_words", "source_id")
 
 
 def _shingle_places(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

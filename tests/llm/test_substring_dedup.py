@@ -54,6 +54,22 @@ def test_passages_are_found_and_cut(spark):
     assert shared.split()[40] not in texts[3].split()
 
 
+def test_exact_repeats_behind_a_first_holder_of_a_variant(spark):
+    """Thirty passages of 50 words: the first document changes four words of each, two later ones hold them exactly."""
+    rows = []
+    for k in range(30):
+        passage = words(100_000 * k, 50).split()
+        variant = [f"{w}x" if i in (9, 19, 29, 39) else w for i, w in enumerate(passage[:50])]
+        # Half of the variants keep 30 words in a row.
+        variant = variant if k % 2 else [f"{w}x" if i in (4, 9, 40, 45) else w for i, w in enumerate(passage)]
+        for n, text in enumerate((variant, passage, passage)):
+            around = 100_000 * k + 1000 * (n + 1)
+            rows.append((100 * n + k, f"{words(around, 60)} {' '.join(text)} {words(around + 100, 60)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["first_word"], r["n_words"], r["source_id"]) for r in repeated_passages(docs).collect()}
+    assert found == {(200 + k, 60, 50, 100 + k) for k in range(30)}
+
+
 def test_odd_documents(odd_documents, no_documents):
     found = {(r["doc_id"], r["source_id"]) for r in repeated_passages(odd_documents).collect()}
     assert found == {(2, 1), (11, 1), (7, 6)}
