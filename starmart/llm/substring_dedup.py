@@ -290,13 +290,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     One row per passage: the document, ``first_word`` (from 0), ``n_words`` and ``source_id``,
     the earlier document. Words are compared with A-Z lower-cased; near-duplicate passages
     share 5-word shingles with the given Jaccard similarity. Texts that are NULL or shorter
-    have none. Rows that share an id count as one document with several texts.
+    have none, nor do rows without an id, and no other row has them as its source. Rows that
+    share an id count as one document with several texts.
 
     All windows with one signature meet the first of them. A pair of documents goes on to the
     comparison of whole texts if windows of two hashes agree and overlap. Windows that lie in
     none of the passages found so meet all earlier windows of their signature.
     """
     least = min_words - WIDTH + 1
+    docs = docs.where(F.col(id_col).isNotNull())
     sketches = stored(sketch_windows(docs, id_col, text_col, least).withColumnRenamed(id_col, "_id"), "substring_dedup")
     rows = sketches.select("_id", F.inline(F.arrays_zip("signs", "spans"))).toDF("_id", "sign", "span")
     firsts = rows.groupBy("sign").agg(F.min(F.struct("_id", "span")).alias("first"), F.max("_id").alias("_last"), F.count(F.lit(1)).alias("n"))

@@ -82,3 +82,8 @@ def test_odd_documents(odd_documents, no_documents):
 def test_overlapping_cuts():
     assert without_passages("a b  c d e", [(1, 2), (2, 2)]) == "a  e"
     assert without_passages("a b", [(0, 2)]) == ""
+
+
+def test_rows_without_an_id_hide_no_passage(spark):
+    docs = spark.createDataFrame([(None, words(0, 60)), (1, words(0, 60)), (2, words(0, 60))], "doc_id long, text string")
+    assert [tuple(r) for r in repeated_passages(docs).collect()] == [(2, 0, 60, 1)]
