@@ -31,7 +31,7 @@ def best_paths(messages: DataFrame, branches: int) -> DataFrame:
     """
     nodes = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("sum"))
     known = messages.select(F.col("tree").alias("t"), F.col("node").alias("n"))
-    same = lambda table, column: (F.col("tree") == table["t"]) & (F.col(column) == table["n"])
+    same = lambda table, column: F.col("tree").eqNullSafe(table["t"]) & (F.col(column) == table["n"])
     linked = nodes.join(known, same(known, "parent"), "left").select("tree", "node", F.col("n").alias("up"), "sum", F.lit(1).alias("depth"))
     level = stored(linked, "reply_trees")
     done, active, steps = level.where("up is null"), level.where("up is not null"), []
@@ -63,8 +63,8 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has ``tree``, ``node`` (unique in its tree), ``parent``, ``role``, ``text``
     and ``score``. ``segments`` holds the conversation in consecutive pieces, with ``loss``
     true on the texts of the assistant alone; ``formatted`` is all pieces joined. A NULL
-    text or role counts as empty, and a line break in a role becomes a space. No messages
-    give no rows.
+    text or role counts as empty, and a line break in a role becomes a space. Messages whose
+    ``tree`` is NULL form one tree. No messages give no rows.
     """
     paths = best_paths(messages, branches)
     said = messages.select(F.col("tree").alias("t"), F.col("node").alias("n"), "role", "text")
@@ -75,7 +75,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
         piece(escaped(F.coalesce("text", F.lit(""))), role == "assistant"),
         piece(F.lit(END), F.lit(False)),
     )
-    turns = paths.join(said, (F.col("tree") == F.col("t")) & (F.col("node") == F.col("n"))).select("tree", "branch", "depth", turn.alias("turn"))
+    turns = paths.join(said, F.col("tree").eqNullSafe(F.col("t")) & (F.col("node") == F.col("n"))).select("tree", "branch", "depth", turn.alias("turn"))
     joined = turns.groupBy("tree", "branch").agg(F.sort_array(F.collect_list(F.struct("depth", "turn"))).alias("turns"))
     segments = joined.select("tree", "branch", F.flatten(F.col("turns.turn")).alias("segments"))
     return segments.withColumn("formatted", F.array_join(F.col("segments.text"), ""))

@@ -34,3 +34,10 @@ def test_long_threads(spark):
     rows = spark.range(300).selectExpr("id % 2 as conv_id", "id as turn", "'user' as role", "cast(id as string) as text")
     found = format_conversations(as_threads(rows)).select(read_turns(F.col("formatted"))["text"].alias("said")).collect()
     assert sorted(r["said"] for r in found) == [[str(i) for i in range(k, 300, 2)] for k in (0, 1)]
+
+
+def test_turns_without_a_conversation_id_form_one_conversation(spark):
+    # Made-up turns.
+    rows = [(None, 1, "user", "hello"), (None, 2, "assistant", "good day"), (7, 1, "user", "hi")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    assert {(r["conv_id"], r["n_turns"], r["loss_chars"]) for r in conversation_digests(turns).collect()} == {(None, 2, 8), (7, 1, 0)}
