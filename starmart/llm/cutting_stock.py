@@ -29,34 +29,80 @@ def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[
     return pattern, float(worth[capacity])
 
 
-def solve_patterns(sizes: np.ndarray, counts: np.ndarray, capacity: int, gap: float, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+def first_patterns(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> np.ndarray:
+    """One pattern per size (as columns) that together cover ``counts`` well, to start from.
+
+    Each is filled from the largest size that is left, and used until one of its sizes runs
+    out. Later patterns lack that size, so the columns are independent.
+    """
+    left, patterns = counts.astype(float), np.zeros((len(sizes), len(sizes)), np.int64)
+    alive = np.ones(len(sizes), bool)
+    while alive.any():
+        pattern, space = np.zeros(len(sizes), np.int64), capacity
+        for i in np.flatnonzero(alive)[::-1]:
+            pattern[i] = min(space // sizes[i], max(1, int(left[i])))
+            space -= int(pattern[i] * sizes[i])
+        held = np.flatnonzero(pattern)
+        times = left[held] / pattern[held]
+        out = held[int(np.argmin(times))]
+        left[held] -= times.min() * pattern[held]
+        patterns[:, out], alive[out], left[out] = pattern, False, 0
+    return patterns
+
+
+def inverse_of(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by row elimination.
+
+    Threaded linear algebra can hang in a process that also holds a Spark driver, so the
+    solver keeps to element-wise operations.
+    """
+    n = len(matrix)
+    work = np.concatenate([matrix.astype(float), np.eye(n)], axis=1)
+    for i in range(n):
+        best = i + int(np.argmax(np.abs(work[i:, i])))
+        work[[i, best]] = work[[best, i]]
+        work[i] /= work[i, i]
+        factors = work[:, i].copy()
+        factors[i] = 0
+        rows = np.flatnonzero(factors)
+        work[rows] -= factors[rows, None] * work[i]
+    return work[:, n:]
+
+
+def solve_patterns(sizes: np.ndarray, counts: np.ndarray, capacity: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (one per row) and how often to use each, as a fraction, to cover ``counts``.
 
     Each round a knapsack under the current prices finds the pattern that most improves the
-    program. It ends when no solution can be better by more than the share ``gap``, or
-    after ``rounds``: any state is a valid covering.
+    program, and a lower bound of the bins that any solution needs. It ends when no
+    solution can save a whole bin, or after ``rounds``: any state is a valid covering.
     """
     demand = counts.astype(float)
-    patterns = np.diag(capacity // sizes)
-    inverse = np.diag(1.0 / np.diag(patterns))
+    patterns = first_patterns(sizes, counts, capacity)
+    inverse = inverse_of(patterns)
+    least = float((sizes * counts).sum() / capacity)
     for i in range(rounds):
+        uses = (inverse * demand).sum(axis=1)
+        if uses.sum() <= np.ceil(least - 1e-6) + 1e-6:
+            break
         pattern, worth = best_pattern(inverse.sum(axis=0), sizes, capacity)
-        if worth <= 1 + gap:
+        least = max(least, uses.sum() / worth)
+        if worth <= 1 + 1e-9:
             break
-        enters, uses = inverse @ pattern, inverse @ demand
+        held = np.flatnonzero(pattern)
+        enters = (inverse[:, held] * pattern[held]).sum(axis=1)
         with np.errstate(divide="ignore", invalid="ignore"):
             leaves = int(np.argmin(np.where(enters > 1e-9, uses / enters, np.inf)))
         patterns[:, leaves] = pattern
         if i % 200 == 199:
-            inverse = np.linalg.inv(patterns)
+            inverse = inverse_of(patterns)
         else:
             row = inverse[leaves] / enters[leaves]
             inverse -= np.outer(enters, row)
             inverse[leaves] = row
-    return patterns.T, np.maximum(inverse @ demand, 0)
+    return patterns.T, np.maximum((inverse * demand).sum(axis=1), 0)
 
 
-def pack_histogram(sizes: np.ndarray, counts: np.ndarray, capacity: int, gap: float = 1e-3, rounds: int = 3000) -> list[tuple[int, np.ndarray]]:
+def pack_histogram(sizes: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = 3000) -> list[tuple[int, np.ndarray]]:
     """Bins as (number of equal bins, pieces of each size in one); every piece lies in exactly one.
 
     ``sizes`` ascend, each at most ``capacity``. The fractional uses of the patterns are
@@ -65,7 +111,7 @@ def pack_histogram(sizes: np.ndarray, counts: np.ndarray, capacity: int, gap: fl
     if not len(sizes):
         return []
     left, bins = counts.astype(np.int64).copy(), []
-    patterns, uses = solve_patterns(sizes, counts, capacity, gap, rounds)
+    patterns, uses = solve_patterns(sizes, counts, capacity, rounds)
     for pattern, use in zip(patterns, uses):
         held = pattern > 0
         times = int(min(use + 1e-9, (left[held] // pattern[held]).min())) if held.any() else 0

@@ -6,7 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from starmart.llm.byte_bpe import read_spec
-from starmart.llm.cutting_stock import pack_histogram
+from starmart.llm.cutting_stock import inverse_of, pack_histogram
 from starmart.llm.packing import pack_documents
 
 
@@ -20,6 +20,16 @@ def test_every_piece_is_in_one_bin_and_few_bins_are_used():
         assert sum(times for times, _ in bins) <= 1.02 * (sizes * counts).sum() / 128 + slack
 
 
+def test_patterns_are_found_that_filling_from_the_largest_misses():
+    """Six of each size fit exactly in six bins, but only as one of each."""
+    sizes, counts = np.array([20, 34, 46]), np.array([6, 6, 6])
+    assert sum(times for times, _ in pack_histogram(sizes, counts, 100)) == 6
+    sizes, counts = np.array([26, 27, 33, 40, 41]), np.array([300, 300, 300, 300, 300])
+    assert sum(times for times, _ in pack_histogram(sizes, counts, 100)) <= 540
+    matrix = np.random.default_rng(2).integers(0, 4, (40, 40)) + np.eye(40, dtype=int)
+    assert np.allclose(inverse_of(matrix) @ matrix, np.eye(40))
+
+
 def test_tokens_are_packed_without_gaps(odd_documents, no_documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
