@@ -1,4 +1,4 @@
-"""Ingestion of the raw sources from headered CSV text, checked against the sources they were written from."""
+"""Ingestion from headered CSV text: with declared types, checked against the sources it was written from, or with discovered ones."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.audit import multiset_mismatch
 from starmart.sources.csv import read_raw_csv
+from starmart.sources.discovery import read_discovered_csv
+from starmart.sources.parquet import write_table
 
 
 def csv_roundtrip_audit(spark: SparkSession, expected: Mapping[str, DataFrame], csv_root: str) -> DataFrame:
@@ -27,3 +29,17 @@ def csv_roundtrip_audit(spark: SparkSession, expected: Mapping[str, DataFrame],
         for name in expected
     ]
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def load_undeclared_csv(spark: SparkSession, files: Mapping[str, str], out_dir: str) -> DataFrame:
+    """Store each CSV of ``files`` (table name to path) as a Parquet table below ``out_dir``, with the types its values fit.
+
+    Returns a row per table and column: its number of values and the kind found
+    (``integer``, ``decimal``, ``timestamp`` or ``text``). A value that can't be loaded fails the job.
+    """
+    report = []
+    for name, path in files.items():
+        table, found = read_discovered_csv(spark, path)
+        write_table(table, f"{out_dir.rstrip('/')}/{name}")
+        report += [(name, column.name, column.n_values, column.kind) for column in found]
+    return spark.createDataFrame(report, "table_name string, column_name string, n_values bigint, found_type string")

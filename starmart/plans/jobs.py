@@ -58,6 +58,32 @@ def star_schema_build(spark: SparkSession, root: str) -> DataFrame:
     return row_counts(read_tables(spark, out_dir, STAR_TABLES))
 
 
+def star_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every stored sale with what the dimensions say about it; NULL where a dimension has no row for it."""
+    fact = tables["fact_sales"].select("order_id", "customer_id", "product_id", "seller_id", "purchased_at", "price", "order_paid", "installments")
+    customers = tables["dim_customer"].select("customer_id", "person_id", F.col("postal_code").alias("customer_postal_code"))
+    sellers = tables["dim_seller"].select("seller_id", F.col("postal_code").alias("seller_postal_code"))
+    times = tables["dim_time"].select(F.col("ts").alias("purchased_at"), "day_type")
+    joined = fact.join(customers, "customer_id", "left").join(tables["dim_product"].select("product_id", "category"), "product_id", "left")
+    joined = joined.join(sellers, "seller_id", "left").join(times, "purchased_at", "left")
+    return joined.select(
+        "order_id", "product_id", "purchased_at", "price", "order_paid", "installments",
+        "person_id", "customer_postal_code", "category", "seller_postal_code", "day_type",
+    )
+
+
+def star_from_csv(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """Build the star schema from the CSV files that the manifest in ``raw_dir`` names, and read it back joined.
+
+    All five tables in ``out_dir`` are replaced, and so is ``row_counts``, which reports their
+    sizes. A missing file or column fails the job before anything is written.
+    """
+    write_star(spark, raw_dir, out_dir)
+    stored = read_tables(spark, out_dir, STAR_TABLES)
+    write_table(row_counts(stored), f"{out_dir}/row_counts")
+    return star_lines(stored)
+
+
 # ---- report exports
 
 

@@ -72,6 +72,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
     )
 
 
+def csv_columns(spark: SparkSession, path: str, multiline: bool = False) -> list[str]:
+    """The column names in the header of the CSV at ``path``."""
+    return spark.read.options(**_COMMON).option("multiLine", str(multiline)).csv(path).columns
+
+
 def read_raw_csv(spark: SparkSession, root: str, names=None, strict: bool = True) -> dict[str, DataFrame]:
     """The raw sources from ``{root}/{name}.csv`` (file or folder) with declared types."""
     names = list(names or RAW_SCHEMAS)
@@ -107,7 +112,7 @@ def read_listed_csv(spark: SparkSession, root: str, manifest: Mapping[str, str],
         raise FileNotFoundError(f"the manifest in {root} lists no {name}")
     path, schema = f"{root.rstrip('/')}/{manifest[name]}", RAW_SCHEMAS[name]
     multiline = name in MULTILINE_SOURCES
-    header = spark.read.options(**_COMMON).option("multiLine", str(multiline)).csv(path).columns
+    header = csv_columns(spark, path, multiline)
     missing = [c for c in schema.names if c not in header]
     if missing:
         raise SchemaMismatch(f"{name}: missing columns {missing}")
