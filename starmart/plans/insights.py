@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import customers, segments, service, star
+from starmart.operators import baskets, customers, history, places, segments, service, star
 from starmart.operators.sales import customer_profile
 from starmart.plans.base import dim_customer, dim_product, lines, source
+from starmart.plans.jobs import write_star
 from starmart.session import new_work_dir
 from starmart.sources.parquet import read_tables, write_table
 
@@ -38,12 +39,18 @@ def review_word_scores(spark: SparkSession, root: str) -> DataFrame:
     return service.review_word_scores(source(spark, root, "order_reviews"))
 
 
+def store_places(spark: SparkSession, root: str, star_dir: str) -> DataFrame:
+    """Store the place of every postal prefix as ``dim_place`` beside the star tables in ``star_dir``, and read it back."""
+    write_table(service.postal_places(source(spark, root, "geolocation")), f"{star_dir}/dim_place")
+    return read_tables(spark, star_dir, ["dim_place"])["dim_place"]
+
+
 def customer_geo_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Postal prefixes with their places, which are stored as a dimension of their own."""
-    out_dir = new_work_dir(spark, "star")
-    write_table(service.postal_places(source(spark, root, "geolocation")), f"{out_dir}/dim_place")
-    places = read_tables(spark, out_dir, ["dim_place"])["dim_place"]
-    return service.geo_coverage(source(spark, root, "shop_customers"), source(spark, root, "sellers"), places)
+    """Build the star schema with its places; report which postal prefixes have one."""
+    star_dir = new_work_dir(spark, "star")
+    write_star(spark, root, star_dir)
+    located = store_places(spark, root, star_dir)
+    return service.geo_coverage(source(spark, root, "shop_customers"), source(spark, root, "sellers"), located)
 
 
 def shipping_lanes(spark: SparkSession, root: str) -> DataFrame:
@@ -60,10 +67,44 @@ def category_affinity(spark: SparkSession, root: str) -> DataFrame:
     return service.category_affinity(lines(spark, root), dim_product(spark, root))
 
 
-def city_name_cleanup(spark: SparkSession, root: str) -> DataFrame:
+def _named_cities(spark: SparkSession, root: str) -> DataFrame:
+    """State and city of every customer, seller and geolocation row."""
     columns = {"shop_customers": "customer", "sellers": "seller", "geolocation": "geolocation"}
     named = [source(spark, root, name).select(F.col(f"{p}_state").alias("state"), F.col(f"{p}_city").alias("city")) for name, p in columns.items()]
-    return service.city_name_cleanup(reduce(DataFrame.union, named))
+    return reduce(DataFrame.union, named)
+
+
+def city_name_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    return service.city_name_cleanup(_named_cities(spark, root))
+
+
+def misspelt_city_names(spark: SparkSession, root: str) -> DataFrame:
+    return service.misspelt_city_names(_named_cities(spark, root))
+
+
+def return_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return service.return_rate_by_product(source(spark, root, "order_items"), source(spark, root, "shop_orders"), dim_product(spark, root))
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return history.revenue_forecast(lines(spark, root), dim_product(spark, root))
+
+
+def price_before_sale(spark: SparkSession, root: str) -> DataFrame:
+    return history.price_before_sale(lines(spark, root))
+
+
+def seller_revenue_break(spark: SparkSession, root: str) -> DataFrame:
+    return history.seller_revenue_break(lines(spark, root))
+
+
+def nearest_sellers(spark: SparkSession, root: str) -> DataFrame:
+    located = service.postal_places(source(spark, root, "geolocation"))
+    return places.nearest_sellers(source(spark, root, "shop_customers"), source(spark, root, "sellers"), located)
+
+
+def product_bundles(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.product_bundles(lines(spark, root))
 
 
 def segment_new_customers(spark: SparkSession, root: str) -> DataFrame:
