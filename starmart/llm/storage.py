@@ -23,7 +23,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = f"{new_work_dir(df.sparkSession, purpose)}/table"
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table._stored_at = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`stored` has made, once nothing reads them any more."""
+    for table in tables:
+        path = table.__dict__.pop("_stored_at")
+        folder = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
