@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import star
-from starmart.plans.batch_log import BatchLog, project
+from starmart.plans.batches import BatchTables, project
 from starmart.sources.parquet import write_table
 from starmart.sources.schemas import RAW_SCHEMAS
 
@@ -27,21 +27,20 @@ class FactStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.log = BatchLog(spark, f"{self.root}/received", {n: project(RAW_SCHEMAS[n], cols) for n, cols in RECEIVED.items()})
+        self.received = BatchTables(spark, f"{self.root}/received", {n: project(RAW_SCHEMAS[n], cols) for n, cols in RECEIVED.items()})
 
-    def merge(self, batch_id, orders: DataFrame, items: DataFrame, payments: DataFrame | None = None, stream: str | None = None) -> bool:
-        """Take up one batch; False if ``batch_id`` was merged before (see :meth:`BatchLog.append`)."""
-        if payments is None:
-            payments = self.spark.createDataFrame([], self.log.schemas["order_payments"])
-        return self.log.append(batch_id, {"shop_orders": orders, "order_items": items, "order_payments": payments}, stream)
+    def merge(self, batch_id, orders: DataFrame, items: DataFrame, payments: DataFrame | None = None) -> None:
+        """Take up one batch; a batch with the same id is replaced."""
+        arrived = {"shop_orders": orders, "order_items": items, "order_payments": payments}
+        self.received.write(batch_id, {name: rows for name, rows in arrived.items() if rows is not None})
 
     def lines(self) -> DataFrame:
         """Delivered lines, without payment columns."""
-        return star.delivered_lines(self.log.rows("order_items"), self.log.rows("shop_orders"))
+        return star.delivered_lines(self.received.rows("order_items"), self.received.rows("shop_orders"))
 
     def read(self) -> DataFrame:
         """The fact over everything received so far."""
-        return star.fact_sales(*(self.log.rows(n) for n in ("order_items", "shop_orders", "order_payments")))
+        return star.fact_sales(*(self.received.rows(n) for n in ("order_items", "shop_orders", "order_payments")))
 
     def write_fact(self, path: str) -> DataFrame:
         """Store the present fact as a plain Parquet table, in place of an earlier one; returns it as stored."""
@@ -49,9 +48,6 @@ class FactStore:
         write_table(fact, path)
         return self.spark.read.schema(fact.schema).parquet(path)
 
-    def compact(self) -> bool:
-        return self.log.compact()
-
 
 class CustomerDimensionStore:
     """The customer dimension, always equal to ``dim_customer`` over every batch received.
@@ -60,25 +56,15 @@ class CustomerDimensionStore:
     its own survivors before it is written, and the survivors are reduced again when read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = 8):
-        self.compact_every = compact_every
+    def __init__(self, spark: SparkSession, root: str):
         columns = ("customer_id", *star.CUSTOMER_SURVIVOR_ORDER)
-        self.log = BatchLog(spark, root, {"survivors": project(RAW_SCHEMAS["shop_customers"], columns)})
-
-    @staticmethod
-    def _survivors(customers: DataFrame) -> DataFrame:
-        names = {"person_id": "customer_unique_id", "city": "customer_city", "state": "customer_state", "postal_code": "customer_zip_code_prefix"}
-        return star.dim_customer(customers).select("customer_id", *(F.col(c).alias(name) for c, name in names.items()))
+        self.received = BatchTables(spark, root, {"survivors": project(RAW_SCHEMAS["shop_customers"], columns)})
 
     def read(self) -> DataFrame:
-        return star.dim_customer(self.log.rows("survivors"))
-
-    def merge(self, batch_id, customers: DataFrame) -> bool:
-        """Take up one batch of customer rows; False if ``batch_id`` was merged before."""
-        added = self.log.append(batch_id, {"survivors": self._survivors(customers)})
-        if added and self.compact_every and len(self.log.applied()) % self.compact_every == 0:
-            self.compact()
-        return added
+        return star.dim_customer(self.received.rows("survivors"))
 
-    def compact(self) -> bool:
-        return self.log.compact({"survivors": self._survivors})
+    def merge(self, batch_id, customers: DataFrame) -> None:
+        """Take up one batch of customer rows; a batch with the same id is replaced."""
+        names = {"person_id": "customer_unique_id", "city": "customer_city", "state": "customer_state", "postal_code": "customer_zip_code_prefix"}
+        survivors = star.dim_customer(customers).select("customer_id", *(F.col(c).alias(name) for c, name in names.items()))
+        self.received.write(batch_id, {"survivors": survivors})

@@ -1,7 +1,7 @@
 """Keep the delivered-sales fact and its reports current over arriving files.
 
 Two streams share their saved progress's rules: Spark's checkpoint says which files were
-read, and the tables they fill skip a micro-batch that comes again after a stop. Nothing is
+read, and a micro-batch that comes again after a stop replaces itself. Nothing is
 dropped for lateness, and no Python runs in the tasks.
 
 * :func:`run_fact_stream` stores orders, lines and payments as they arrive; the fact is
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from starmart.functions.money import finish_measures, merge_measures
 from starmart.operators import sales
 from starmart.operators.star import DELIVERED
-from starmart.plans.batch_log import BatchLog
+from starmart.plans.batches import BatchTables
 from starmart.plans.stores import RECEIVED, FactStore
 from starmart.sources.parquet import current_run, publish, read_text, write_table
 from starmart.sources.schemas import RAW_SCHEMAS
@@ -63,8 +63,7 @@ def run_fact_stream(spark: SparkSession, landing: Mapping[str, str], store_root:
     def apply(batch: DataFrame, number: int, stream: str) -> None:
         batch = batch.persist()
         try:
-            arrived = {name: batch.where(F.col("source") == name) for name in landing}
-            store.merge(number, arrived["shop_orders"], arrived["order_items"], arrived.get("order_payments"), stream)
+            store.received.write_from_stream(number, {name: batch.where(F.col("source") == name) for name in landing}, stream)
         finally:
             batch.unpersist()
 
@@ -89,7 +88,7 @@ class OrderTotals:
     """The newest sales figures of each order, as a stream has counted them."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.log = BatchLog(spark, root, {"totals": ORDER_TOTALS})
+        self.received = BatchTables(spark, root, {"totals": ORDER_TOTALS})
 
     @staticmethod
     def newest(rows: DataFrame) -> DataFrame:
@@ -98,10 +97,7 @@ class OrderTotals:
 
     def sold(self) -> DataFrame:
         """Delivered orders that have lines."""
-        return self.newest(self.log.rows("totals")).where("delivered and n_lines > 0")
-
-    def compact(self) -> bool:
-        return self.log.compact({"totals": self.newest})
+        return self.newest(self.received.rows("totals")).where("delivered and n_lines > 0")
 
     def customer_profile(self) -> DataFrame:
         return self.sold().groupBy("customer_id").agg(*merge_measures()).select("customer_id", *finish_measures())
@@ -135,9 +131,7 @@ def run_order_totals_stream(spark: SparkSession, landing: Mapping[str, str], roo
     )
 
     def apply(batch: DataFrame, number: int, stream: str) -> None:
-        if not totals.log.append(number, {"totals": batch.withColumn("batch", F.lit(number).cast("long"))}, stream):
-            # A batch that comes again must still run, or its state isn't saved.
-            batch.write.format("noop").mode("overwrite").save()
+        totals.received.write_from_stream(number, {"totals": batch.withColumn("batch", F.lit(number).cast("long"))}, stream)
 
     run_available(counted, "update", apply, checkpoint)
     return totals

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from fixtures import catalog
 from starmart.operators import sales, star
-from starmart.plans.batch_log import BatchLog
+from starmart.plans.batches import BatchTables
 from starmart.plans.stores import RECEIVED, CustomerDimensionStore, FactStore
 from starmart.streaming import fact_stream, status_stream
 
@@ -38,60 +38,32 @@ def test_fact_store_merges_in_any_arrival_order(spark, cat, tmp_dir):
     ]
     store = FactStore(spark, tmp_dir)
     for k in range(3):
-        assert store.merge(f"b{k}", orders[k], items[k], payments[k])
+        store.merge(f"b{k}", orders[k], items[k], payments[k])
         store.read().collect()
-    assert not store.merge("b1", orders[1], items[1], payments[1])
-    assert as_set(store.read()) == expected
-    assert store.compact() and not store.compact()
+    store.merge("b1", orders[1], items[1], payments[1])
     assert as_set(store.read()) == expected
 
 
-def test_fact_store_stopped_batch_is_invisible(spark, cat, tmp_dir):
+def test_a_batch_that_stopped_part_way_replaces_itself(spark, cat, tmp_dir):
     store = FactStore(spark, tmp_dir)
-    none = {name: cat[name].limit(0) for name in RECEIVED}
-    store.merge("b0", cat["shop_orders"], none["order_items"], cat["order_payments"])
-    # Rows that a batch has written before it stopped.
-    store.log._write({name: cat[name] for name in RECEIVED})
-    assert store.read().count() == 0
-    store.merge("b1", none["shop_orders"], cat["order_items"], none["order_payments"])
-    assert as_set(store.read()) == as_set(star.fact_sales(cat["order_items"], cat["shop_orders"], cat["order_payments"]))
-
-
-def test_two_writers_keep_both_batches(spark, cat, tmp_dir, monkeypatch):
-    """The second writer commits between the first one's reading and writing of the ledger."""
-    first, second = FactStore(spark, tmp_dir), FactStore(spark, tmp_dir)
     orders, items, payments = (cat[name] for name in RECEIVED)
-    plain = first.log._write
-
-    def write_while_another_commits(tables):
-        assert second.merge("other", orders, items.limit(0), payments.limit(0))
-        return plain(tables)
-
-    monkeypatch.setattr(first.log, "_write", write_while_another_commits)
-    load, seen = first.log._state, []
-
-    def stale_once():
-        seen.append(load() if len(seen) != 1 else (0, {"batches": [], "folders": [], "stream": None}))
-        return seen[-1]
-
-    monkeypatch.setattr(first.log, "_state", stale_once)
-    assert first.merge("mine", orders.limit(0), items, payments)
-    assert second.log.applied() == ["other", "mine"]
-    assert as_set(second.read()) == as_set(star.fact_sales(items, orders, payments))
+    assert store.read().count() == 0
+    store.merge("b0", orders.where("order_id = 'o1'"), items)
+    store.merge("b0", orders, items, payments)
+    assert as_set(store.read()) == as_set(star.fact_sales(items, orders, payments))
+    store.merge("b0", orders.limit(0), items, payments)
+    assert store.read().count() == 0
 
 
-@pytest.mark.parametrize("compact_every", [None, 1, 2])
-def test_customer_dimension_store(spark, cat, tmp_dir, compact_every):
+def test_customer_dimension_store(spark, cat, tmp_dir):
     rows = cat["shop_customers"]
-    store = CustomerDimensionStore(spark, tmp_dir, compact_every=compact_every)
+    store = CustomerDimensionStore(spark, tmp_dir)
     first = rows.where("customer_city <> 'alpha'")
     second = rows.where("customer_city = 'alpha'")
-    assert store.merge(0, first)
+    store.merge(0, first)
     assert as_set(store.read()) == as_set(star.dim_customer(first))
-    assert store.merge(1, second)
-    assert not store.merge(1, second)
-    assert as_set(store.read()) == as_set(star.dim_customer(rows))
-    store.compact()
+    store.merge(1, second)
+    store.merge(1, second)
     assert as_set(store.read()) == as_set(star.dim_customer(rows))
 
 
@@ -118,7 +90,6 @@ def test_fact_stream_with_stop_and_resume(spark, cat, tmp_dir):
     store = run()
     payments = cat["order_payments"].unionByName(cat["order_payments"].where("order_id = 'o1'"))
     assert as_set(store.read()) == as_set(star.fact_sales(cat["order_items"], cat["shop_orders"], payments))
-    store.compact()
     assert as_set(store.write_fact(f"{tmp_dir}/fact")) == as_set(store.read())
 
 
@@ -133,23 +104,21 @@ def test_order_totals_after_a_stop_between_the_two_commits(spark, cat, tmp_dir,
     run = lambda: fact_stream.run_order_totals_stream(spark, landing_paths(tmp_dir), f"{tmp_dir}/totals", f"{tmp_dir}/ckpt")
     lines = star.delivered_lines(cat["order_items"], cat["shop_orders"])
     _land(spark, cat, f"{tmp_dir}/landing", "p0", ["o1", "o2", "o9"])
-    append = BatchLog.append
+    write = BatchTables.write
 
-    def append_then_stop(self, *batch):
-        append(self, *batch)
+    def write_then_stop(self, *batch):
+        write(self, *batch)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(BatchLog, "append", append_then_stop)
+        patched.setattr(BatchTables, "write", write_then_stop)
         with pytest.raises(StreamingQueryException):
             run()
-    known = run().log.applied()
-    assert len(known) == 1
+    batches = lambda totals: sorted(r[0] for r in totals.received.rows("totals").select("batch").distinct().collect())
+    assert batches(run()) == [0]
     _land(spark, cat, f"{tmp_dir}/landing", "p1", ["o3", "o4", "o5", "o6", "o7"])
     totals = run()
-    assert totals.log.applied() == [0, 1]
-    check_totals(totals, lines)
-    assert totals.compact()
+    assert batches(totals) == [0, 1]
     check_totals(totals, lines)
 
 
