@@ -136,7 +136,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_col: str
 
     Vectors are linked when their cosine is at least ``least``. Vectors that are NULL, zero
     or hold NULL or non-finite components, and vectors of different lengths, are never
-    linked. Ids are whole numbers.
+    linked, nor are vectors without an id; these have no component either. Ids are whole numbers.
 
     Equal vectors are joined first and count with their number. Each vector is projected
     to 8 dimensions in several tables and meets those whose own or neighbouring cell of the
@@ -146,7 +146,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_col: str
     spark = vectors.sparkSession
     prepare_workers(spark)
     given = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    sets = stored(given.where(usable(F.col("vector"))).groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight")), "embeddings")
+    comparable = F.col("id").isNotNull() & usable(F.col("vector"))
+    sets = stored(given.where(comparable).groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight")), "embeddings")
     schema = T.StructType([*sets.schema.fields, T.StructField("cells", T.ArrayType(T.LongType()))])
     rows = stored(sets.mapInArrow(_with_cells, schema), "embeddings")
     placed = rows.withColumn("cell", F.explode(F.array_distinct("cells")))
@@ -168,7 +169,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_col: str
         (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("_links"),
         F.coalesce("component", "id").alias("_component"),
     )
-    out = given.join(ends, usable(F.col("vector")) & (F.col("vector") == F.col("_vector")), "left")
+    out = given.join(ends, comparable & (F.col("vector") == F.col("_vector")), "left")
     component = F.coalesce("_component", "id")
     return out.select(F.col("id").alias(id_col), F.coalesce("_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("id") == component).alias("kept"))
 

@@ -13,6 +13,16 @@ def line_keys(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
 
 
+def boilerplate_pages(pages: Column, ratio: float, min_pages: int) -> Column:
+    """On how many of a site's ``pages`` a line must be to count as boilerplate.
+
+    That is more than ``ratio`` of them. As a few pages can share a line by chance, it is also
+    ``min_pages``, or three quarters of a site that is too small for that, and two at least.
+    """
+    few = F.greatest(F.least(F.ceil(pages * 0.75), F.lit(min_pages)), F.lit(2))
+    return F.greatest(few, F.floor(pages * ratio) + 1)
+
+
 def boilerplate_lines(pages: DataFrame, site: str, text_col: str, ratio: float, min_pages: int) -> DataFrame:
     """Per site the hashes of its boilerplate lines, as one array.
 
@@ -23,7 +33,7 @@ def boilerplate_lines(pages: DataFrame, site: str, text_col: str, ratio: float,
     totals = pages.groupBy(site_key).agg(F.count(F.lit(1)).alias("_pages"))
     lines = pages.select(site_key, F.explode(F.array_distinct(line_keys(F.col(text_col)))).alias("_line"))
     counted = lines.where("_line is not null").groupBy("_site", "_line").agg(F.count(F.lit(1)).alias("_with"))
-    common = counted.where(F.col("_with") >= min_pages).join(totals, "_site").where(F.col("_with") > ratio * F.col("_pages"))
+    common = counted.where("_with > 1").join(totals, "_site").where(F.col("_with") >= boilerplate_pages(F.col("_pages"), ratio, min_pages))
     return common.groupBy("_site").agg(F.collect_list("_line").alias("_common"))
 
 
@@ -32,8 +42,8 @@ def drop_site_lines(
 ) -> DataFrame:
     """``pages`` without the lines found on more than ``ratio`` of their site's pages.
 
-    Lines are compared without surrounding white space; blank lines stay. A line on fewer
-    than ``min_pages`` pages always stays. Pages without a site form one site of their
+    Lines are compared without surrounding white space; blank lines stay. A line must also be on
+    ``min_pages`` pages, or on three quarters of a smaller site's and two at least. Pages without a site form one site of their
     own; a NULL text stays NULL. Every row and column is kept. Only hashes are counted and
     shuffled; the text is read a second time, beside the small table of common lines.
     """

@@ -37,3 +37,10 @@ def test_links_equal_brute_force(spark):
     found = near_duplicate_vectors(table)
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in found.collect()} == expected
     assert near_duplicate_vectors(table.where("false")).count() == 0
+
+
+def test_vectors_without_an_id_and_extra_columns(spark):
+    rows = [(None, [1.0, 0.0]), (None, [1.0, 0.0]), (3, [1.0, 0.01]), (4, [1.0, 0.0]), (5, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "1 as id", "2 as vector", "3 as kept", "4 as cell")
+    found = sorted((tuple(r) for r in near_duplicate_vectors(table).collect()), key=repr)
+    assert found == [(3, 1, 3, True), (4, 1, 3, False), (5, 0, 5, True), (None, 0, None, None), (None, 0, None, None)]

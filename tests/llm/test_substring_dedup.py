@@ -70,6 +70,28 @@ def test_exact_repeats_behind_a_first_holder_of_a_variant(spark):
     assert found == {(200 + k, 60, 50, 100 + k) for k in range(30)}
 
 
+def test_most_passages_that_exist_are_found(spark):
+    """Made-up documents that hold one of 60 passages with up to one word in 50 changed, some behind stronger variants."""
+    rng = np.random.default_rng(11)
+    rows, sets = [], []
+    for k in range(60):
+        for copy in range(6):
+            passage = words(100_000 * k, 55).split()
+            for at in rng.choice(55, size=1 if copy % 2 else rng.integers(0, 5), replace=False):
+                passage[at] = f"x{copy}_{at}"
+            around = 100_000 * k + 1000 * (copy + 1)
+            rows.append((1000 * copy + k, f"{words(around, 40)} {' '.join(passage)} {words(around + 100, 40)}"))
+            sets.append((1000 * copy + k, [" ".join(passage[i : i + 5]) for i in range(51)]))
+    expected = set()
+    for i, mine in sets:
+        for j, theirs in sets:
+            if j < i and j % 1000 == i % 1000 and repeated_runs(np.isin(mine, theirs), 46, 0.8):
+                expected.add(i)
+    found = {r["doc_id"] for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found <= expected and len(expected) > 150
+    assert len(found) >= 0.95 * len(expected)
+
+
 def test_odd_documents(odd_documents, no_documents):
     found = {(r["doc_id"], r["source_id"]) for r in repeated_passages(odd_documents).collect()}
     assert found == {(2, 1), (11, 1), (7, 6)}
