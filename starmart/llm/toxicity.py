@@ -25,6 +25,8 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c",
 }
+#: The signs among them with the first, and with the last, of their letters.
+SIGNS = [str.maketrans({sign: letters[i] for sign, letters in LOOKALIKES.items() if not sign.isdigit()}) for i in (0, -1)]
 #: Natural logs of the channel: a sign for a letter; a sign, or a digit, put between letters;
 #: a letter said twice, or once more.
 SWAPPED, SIGN, DIGIT, TWICE, AGAIN = -2.0, -3.0, -8.0, -3.0, -0.3
@@ -32,10 +34,12 @@ LETTERS = 64
 CODES = np.zeros(0x250, np.int64)
 for _i, _c in enumerate("abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿßœąćęłńśźż"[: LETTERS - 1]):
     CODES[ord(_c)] = _i + 1
-# White space and other signs around a word; a sign that stands for a letter stays at the edge.
-EDGES = re.compile(r"^[^\w@$]+|(?:([^\w])\1+|[^\w@$])+$")
-DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[\d_]|.*[^\w'’-]|.*(\w)\1\1)", re.S)
-SPACED = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
+# Signs around a word; one that may stand for its first or last letter stays.
+EDGES = re.compile(r"^[^\w@$!|(+€]+|(?:([^\w])\1+|[^\w@$])+$")
+# Words with a letter and with a digit or sign, a letter said twice, or single letters between hyphens.
+DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[\d_]|.*[^\w'’-]|.*(\w)\1\1|[^\W\d_]*([^\W\d_])\2[^\W\d_]*$|.*(?<![^\W_]{2})(?:[^\W_]['’-]){2})", re.S)
+# Four single characters or more with blanks between them.
+SPACED = re.compile(r"(?<!\S)[\w@$!|(+€](?: {1,3}[\w@$!|(+€]){3,}(?!\S)")
 
 
 def letter_codes(text: str) -> np.ndarray:
@@ -65,16 +69,21 @@ def letter_model(docs: DataFrame, text_col: str) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
+def meanings(word: str, i: int) -> list[tuple[str, float]]:
+    """What the character at ``i`` may stand for: a letter or nothing, each with its cost."""
+    char = word[i]
+    if not char.isalpha():
+        return [*((c, SWAPPED) for c in LOOKALIKES.get(char, "")), ("", DIGIT if char.isdigit() else SIGN)]
+    if i and char == word[i - 1]:
+        return [(char, 0.0), ("", AGAIN if i > 1 and char == word[i - 2] else TWICE)]
+    return [(char, 0.0)]
+
+
 def restored(word: str, model: np.ndarray) -> str:
     """The most likely plain word behind ``word``, by Viterbi search over what each character may mean."""
     best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    for i, char in enumerate(word):
-        if char.isalpha():
-            choices = [(char, 0.0)]
-            if i and char == word[i - 1]:
-                choices.append(("", AGAIN if i > 1 and char == word[i - 2] else TWICE))
-        else:
-            choices = [*((c, SWAPPED) for c in LOOKALIKES.get(char, "")), ("", DIGIT if char.isdigit() else SIGN)]
+    for i in range(len(word)):
+        choices = meanings(word, i)
         following: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, text) in best.items():
             for c, cost in choices:
@@ -106,18 +115,36 @@ class ToxicWords:
         self.toxic: dict[str, float] = {}
 
     def words(self, text: str) -> list[str]:
-        """Lower-cased words, each run of single letters also as one word."""
-        return [*text.lower().split(), *(run.replace(" ", "") for run in SPACED.findall(text.lower()))]
+        """Lower-cased words, each run of single letters also as one word, with and without its ends.
+
+        A short word of its own, such as an article, may stand beside the letters.
+        """
+        text = text.lower()
+        runs = [run.replace(" ", "") for run in SPACED.findall(text)]
+        return [*text.split(), *(part for run in runs for part in (run, run[1:], run[:-1]))]
 
     def plain(self, word: str) -> str:
         core = EDGES.sub("", word)
         return restored(core, self.letters) if DISGUISED.match(core) else core
 
+    def readings(self, word: str) -> list[str]:
+        """The plain word; also with every sign that looks like a letter taken for one.
+
+        A bracket before a word looks the same as one for a c, and the letter model can't always tell.
+        """
+        core = EDGES.sub("", word)
+        taken = {core.translate(table) for table in SIGNS} - {core}
+        return [self.plain(word), *(self.plain(reading) for reading in sorted(taken))]
+
+    def weight(self, word: str) -> float:
+        """The most that any reading of ``word`` weighs, by its most special known beginning."""
+        return max(next((self.weights[f] for f in beginnings(reading) if f in self.weights), 0.0) for reading in self.readings(word))
+
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > self.remembered:
             self.known, self.toxic = set(), {}
         for word in words:
-            weight = next((self.weights[f] for f in beginnings(self.plain(word)) if f in self.weights), 0.0)
+            weight = self.weight(word)
             if weight > self.least:
                 self.toxic[word] = weight
         self.known |= words

@@ -1,9 +1,29 @@
 import os
+from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.toxicity import learn_toxic_words, score_texts
+from starmart.llm.toxicity import LETTERS, learn_toxic_words, letter_codes, meanings, restored, score_texts
+
+
+def test_search_equals_trying_all_readings():
+    """Made-up strings of letters, digits and signs under a random letter model."""
+    rng = np.random.default_rng(8)
+    model = np.log(rng.dirichlet(np.full(LETTERS, 0.3), (LETTERS, LETTERS)) + 1e-6)
+
+    def worth(reading):
+        text = "".join(c for c, _ in reading)
+        codes = [0, 0, *letter_codes(text), 0]
+        return sum(cost for _, cost in reading) + sum(model[a, b, c] for a, b, c in zip(codes, codes[1:], codes[2:]))
+
+    for _ in range(300):
+        word = "".join(rng.choice(list("aabcilost10!$(|-"), rng.integers(1, 9)))
+        best = max(product(*(meanings(word, i) for i in range(len(word)))), key=worth)
+        found = restored(word, model)
+        same = [worth(r) for r in product(*(meanings(word, i) for i in range(len(word)))) if "".join(c for c, _ in r) == found]
+        assert max(same) == pytest.approx(worth(best))
 
 
 def test_held_out_labels(spark):
@@ -19,6 +39,11 @@ def test_held_out_labels(spark):
     assert caught >= 0.9 * sum(r["toxic"] for r in scored)
     assert caught >= 0.9 * sum(r["score"] >= 0.3 for r in scored)
     assert [model.plain(w) for w in ("m0r0n", "p@thetic", "i.d.i.o.t", "scuuuuum", "$tupid,")] == ["moron", "pathetic", "idiot", "scum", "stupid"]
+    disguises = {"m-o-r-o-n": "moron", "cllown": "clown", "(the": "the", "well-known": "well-known"}
+    assert {w: model.plain(w) for w in disguises} == disguises
+    assert "idiot" in model.readings("!diot") and "clown" in model.readings("(lown") and model.weight("!diot") == model.weight("idiot") > 2
+    spaced = {reading for text in ("such a c l o w n", "an i d ! o t  here", "m  o r  o n") for w in model.words(text) for reading in model.readings(w)}
+    assert {"clown", "idiot", "moron"} <= spaced
     assert model.score("the house is of the i d i o t and the m0r0n") > 0.5 > model.score("the house is of the man and the sea")
 
 
