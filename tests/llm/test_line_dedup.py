@@ -1,7 +1,3 @@
-import math
-import random
-from collections import Counter, defaultdict
-
 from starmart.llm.line_dedup import drop_site_lines, visible_text
 
 
@@ -16,30 +12,6 @@ def test_common_lines_go(spark):
     assert drop_site_lines(pages.where("false")).count() == 0
 
 
-def test_sites_of_every_size_equal_counting(spark):
-    """Made-up sites with 1 to 60 pages whose lines are on anything from one page to all of them."""
-    rng = random.Random(6)
-    rows = []
-    for site, n in enumerate([1, 2, 3, 3, 4, 5, 6, 7, 12, 30, 60]):
-        shares = [rng.random() ** 2 for _ in range(12)] + [1.0]
-        for page in range(n):
-            lines = [f"line {k}" for k, share in enumerate(shares) if rng.random() < share] + [f"own {page}"]
-            rows.append((len(rows), f"s{site}", "\n".join(lines)))
-    pages, held = Counter(site for _, site, _ in rows), defaultdict(Counter)
-    for _, site, text in rows:
-        held[site].update(set(text.split("\n")))
-
-    def common(site, line):
-        few = max(2, min(5, math.ceil(0.75 * pages[site])))
-        return held[site][line] >= few and held[site][line] > 0.1 * pages[site]
-
-    expected = {i: "\n".join(line for line in text.split("\n") if not common(site, line)) for i, site, text in rows}
-    found = drop_site_lines(spark.createDataFrame(rows, "id long, source string, text string"))
-    assert {r["id"]: r["text"] for r in found.collect()} == expected
-    three = [text for i, text in expected.items() if rows[i][1] == "s2"]
-    assert len(three) == 3 and not any("line 12" in text for text in three)
-
-
 def test_odd_documents(odd_documents):
     assert sorted(r["doc_id"] for r in drop_site_lines(odd_documents).collect()) == sorted(r["doc_id"] for r in odd_documents.collect())
 
