@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import baskets, customers, history, places, segments, service, star
+from starmart.operators import baskets, customers, deliveries, history, places, segments, service, star
 from starmart.operators.sales import customer_profile
 from starmart.plans.base import dim_customer, dim_product, lines, source
 from starmart.plans.jobs import write_star
@@ -114,3 +114,21 @@ def segment_new_customers(spark: SparkSession, root: str) -> DataFrame:
     model = f"{new_work_dir(spark, 'segments')}/model"
     segments.save_model(segments.fit_model(customer_profile(sold.where(F.col("purchased_at") < start))), spark, model)
     return segments.score_with_model(customer_profile(sold.where(F.col("purchased_at") >= start)), spark, model)
+
+
+def late_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Learn from orders bought and delivered before July 2023, save the model, and score all later ones.
+
+    How well the scores fit later outcomes is stored as the table ``quality`` beside the model.
+    """
+    orders = source(spark, root, "shop_orders")
+    cut = F.to_timestamp_ntz(F.lit("2023-07-01 00:00:00"))
+    past = orders.where((F.col("order_purchase_timestamp") < cut) & (F.col("order_delivered_customer_date") < cut))
+    newer = orders.where(F.col("order_purchase_timestamp") >= cut)
+    sources = [source(spark, root, name) for name in ("order_items", "shop_customers", "sellers")]
+    work = new_work_dir(spark, "late_risk")
+    deliveries.fit_late_risk(deliveries.purchase_features(past, *sources), past, f"{work}/model")
+    scored = deliveries.score_late_risk(spark, deliveries.purchase_features(newer, *sources), f"{work}/model")
+    share = past.agg(F.avg(deliveries.late_outcome())).first()[0]
+    write_table(deliveries.late_risk_quality(scored, newer, share), f"{work}/quality")
+    return scored

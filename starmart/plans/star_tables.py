@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators import star
 from starmart.plans.base import fact, source
 from starmart.session import new_work_dir
+from starmart.sources.parquet import write_table
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +35,21 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return fact(spark, root)
 
 
+def with_purchase_month(rows: DataFrame, ts: str = "purchased_at") -> DataFrame:
+    """The rows with ``year`` and ``month`` of ``ts``, by which the fact is partitioned."""
+    return rows.withColumn("year", F.year(ts)).withColumn("month", F.month(ts))
+
+
+def _write_months(keyed: DataFrame, path: str, replace: str) -> None:
+    (
+        keyed.repartitionByRange("year", "month", F.xxhash64(*star.FACT_COLUMNS))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", replace)
+        .partitionBy("year", "month")
+        .parquet(path)
+    )
+
+
 def write_fact_partitioned(fact_df: DataFrame, path: str) -> DataFrame:
     """Store the fact partitioned by purchase year and month; returns rows per partition.
 
@@ -44,21 +60,30 @@ def write_fact_partitioned(fact_df: DataFrame, path: str) -> DataFrame:
     ``overwrite`` replaces every partition of an earlier run (static overwrite
     mode). Lines without a purchase time go to the default NULL partition.
     """
-    ts = F.col("purchased_at")
-    keyed = fact_df.withColumn("year", F.year(ts)).withColumn("month", F.month(ts))
-    (
-        keyed.repartitionByRange("year", "month", F.xxhash64(*star.FACT_COLUMNS))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("year", "month")
-        .parquet(path)
-    )
+    keyed = with_purchase_month(fact_df)
+    _write_months(keyed, path, "static")
     stored = fact_df.sparkSession.read.schema(keyed.schema).parquet(path)
     return stored.groupBy("year", "month").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
         F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), "n_rows"
     )
 
 
+def replace_fact_months(keyed: DataFrame, months: list[tuple[int | None, int | None]], path: str) -> None:
+    """Replace the given (year, month) partitions of the stored fact by ``keyed``, which holds rows of these months alone.
+
+    Other months stay as they are. ``keyed`` is read twice, so it should be stored. A repeated
+    call leaves the same table, also after one that stopped part-way.
+    """
+    filled = {(r["year"], r["month"]) for r in keyed.select("year", "month").distinct().collect()}
+    if filled:
+        _write_months(keyed, path, "dynamic")
+    # Spark replaces only partitions that get rows, so the others are emptied one by one.
+    nothing = keyed.where("false").select(*star.FACT_COLUMNS)
+    for month in set(months) - filled:
+        year, month = ("__HIVE_DEFAULT_PARTITION__" if part is None else part for part in month)
+        write_table(nothing, f"{path}/year={year}/month={month}")
+
+
 def read_fact_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """The stored fact with its original columns; filters on year and month prune partitions."""
     return spark.read.parquet(path).select(*star.FACT_COLUMNS)
