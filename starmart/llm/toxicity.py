@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,13 @@ DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[\d_]|.*[^\w'’-]|.*(\w)\1\1|[^\W\d
 # Four single characters or more with blanks between them.
 SPACED = re.compile(r"(?<!\S)[\w@$!|(+€](?: {1,3}[\w@$!|(+€]){3,}(?!\S)")
 
+REPEATED = re.compile(r"(.)\1+", re.S)
+
+
+def squeezed(word: str) -> str:
+    """The word with each run of one letter as a single letter; all readings of a word of letters alone share it."""
+    return REPEATED.sub(r"\1", word)
+
 
 def letter_codes(text: str) -> np.ndarray:
     """The number of each character's letter, 0 for all that isn't one."""
@@ -140,10 +148,28 @@ class ToxicWords:
         """The most that any reading of ``word`` weighs, by its most special known beginning."""
         return max(next((self.weights[f] for f in beginnings(reading) if f in self.weights), 0.0) for reading in self.readings(word))
 
+    @cached_property
+    def counting(self) -> set[str]:
+        """The squeezed form of every beginning that weighs enough to count."""
+        return {squeezed(f) for f, weight in self.weights.items() if weight > self.least}
+
+    def harmless(self, word: str) -> bool:
+        """Whether no reading of ``word`` can weigh enough to count, told without a search.
+
+        Only for words of letters: all that a search may do to them is to drop repeated letters.
+        """
+        core = word if word.isalpha() else EDGES.sub("", word)
+        if not core.isalpha():
+            return False
+        short = squeezed(core)
+        return self.counting.isdisjoint([short + "$", *(short[:n] for n in range(1, 10))])
+
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > self.remembered:
             self.known, self.toxic = set(), {}
         for word in words:
+            if self.harmless(word):
+                continue
             weight = self.weight(word)
             if weight > self.least:
                 self.toxic[word] = weight

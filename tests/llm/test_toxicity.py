@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.toxicity import LETTERS, learn_toxic_words, letter_codes, meanings, restored, score_texts
+from starmart.llm.toxicity import LETTERS, ToxicWords, beginnings, learn_toxic_words, letter_codes, meanings, restored, score_texts
 
 
 def test_search_equals_trying_all_readings():
@@ -26,6 +26,17 @@ def test_search_equals_trying_all_readings():
         assert max(same) == pytest.approx(worth(best))
 
 
+def test_only_words_without_weight_are_skipped():
+    """Made-up words of few letters, so that many have repeated letters and share beginnings."""
+    rng = np.random.default_rng(5)
+    words = {"".join(rng.choice(list("abcd"), rng.integers(1, 13))) + end for _ in range(3000) for end in ("", "!", "1", "...")}
+    model = ToxicWords(np.log(rng.dirichlet(np.full(LETTERS, 0.3), (LETTERS, LETTERS)) + 1e-6))
+    features = sorted({f for w in words if w.isalpha() for f in beginnings(w)})
+    model.weights = dict(zip(features, rng.normal(-1, 1.5, len(features))))
+    skipped = {w for w in words if model.harmless(w)}
+    assert len(skipped) > 100 and all(model.weight(w) <= model.least for w in skipped)
+
+
 def test_held_out_labels(spark):
     """Learnt from three quarters of the labels, scored on the rest, and on made-up disguises of the learnt words."""
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
